@@ -1,13 +1,53 @@
-"""Publishing what the web pages load."""
+"""Reporting on the prediction store, and publishing what the web pages load."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.operators import dashboard
+from staywatch.models import calibration, segments
+from staywatch.operators import customers, dashboard, evaluation, reports, sketches
 from staywatch.sources import files
 from staywatch.sources.predictions import read_predictions
 from staywatch.sources.tables import publish
 
+# Everything that can be answered from the store alone.
+REPORTS = {
+    "headline_figures": reports.headline_figures,
+    "leaver_profiles": reports.leaver_profiles,
+    "stayer_profiles": reports.stayer_profiles,
+    "leaver_scores": reports.leaver_scores,
+    "stayer_scores": reports.stayer_scores,
+    "leave_probabilities": reports.leave_probabilities,
+    "preview_predictions": reports.most_recent,
+    "distinct_states": reports.distinct_states,
+    "leavers_by_state": reports.leavers_by_state,
+    "stayers_by_state": reports.stayers_by_state,
+    "state_overview": reports.state_overview,
+    "rate_by_state": reports.rate_by_state,
+    "rate_by_intl_plan": reports.rate_by_intl_plan,
+    "rate_by_service_calls": reports.rate_by_service_calls,
+    "rate_by_account_length": reports.rate_by_account_length,
+    "auto_buckets": reports.rate_by_feature_ranges,
+    "leave_rate_subtotals": reports.rate_subtotals,
+    "daily_leave_trend": reports.daily_trend,
+    "top_risk_by_state": customers.top_risk_by_state,
+    "charges_at_risk": customers.charges_at_risk,
+    "prediction_changes": customers.prediction_changes,
+    "leaver_segments": segments.leaver_segments,
+    "approx_customers_by_state": sketches.customers_by_state,
+    "approx_risk_quantiles": sketches.risk_quantiles,
+    "stored_accuracy": evaluation.confusion,
+    "stored_score_auc": evaluation.auc_by_state,
+    "threshold_sweep": evaluation.threshold_sweep,
+    "lift_by_decile": evaluation.lift_by_decile,
+    "probability_calibration": evaluation.calibration,
+    "recalibrate_scores": calibration.recalibration,
+}
+
+
+def report(spark: SparkSession, name: str, store: str) -> DataFrame:
+    """Answer one of the reports from a prediction store."""
+    return REPORTS[name](read_predictions(spark, store))
+
 
 def refresh_dashboard(spark: SparkSession, store: str, report: str) -> DataFrame:
     """Compute the four charts from one snapshot of the store, and replace the report table with them."""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staywatch.models import experiments
 from staywatch.models.classifiers import TrainedModel, all_classifiers, fit_models, require_free
 from staywatch.models.comparison import judge
+from staywatch.models.registry import Registry
 from staywatch.operators.cleaning import usable_rows
 from staywatch.operators.splitting import TEST, TRAIN, side, with_side
 from staywatch.session import small_frame
@@ -59,3 +60,8 @@ def tune(spark: SparkSession, subscribers: str, model: str) -> DataFrame:
     results, best = experiments.tune_forest(usable_rows(Table(spark, subscribers).read()))
     best.save(spark, model)
     return results
+
+
+def deploy(spark: SparkSession, model: str, registry: str) -> None:
+    """Deploy a saved model. Scorers that follow the registry use it from their next batch on."""
+    Registry(spark, registry).deploy(model)

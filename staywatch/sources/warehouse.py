@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staywatch import schemas
 
-_SCHEMAS = {
+TABLES = {
     "subscribers": schemas.SUBSCRIBER,
     "training_csv": schemas.CSV_LINE,
     "scoring_csv": schemas.CSV_LINE,
@@ -24,4 +24,4 @@ def table_path(warehouse: str, name: str) -> str:
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A table of the warehouse, under its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(warehouse, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(warehouse, name))
