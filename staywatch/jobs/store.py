@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from staywatch.models.registry import load_model
 from staywatch.operators.cleaning import scorable_rows
 from staywatch.operators.customers import unscored
+from staywatch.operators.ordering import with_leading_hash
 from staywatch.sources import predictions
 from staywatch.sources.predictions import open_store, store_table
-from staywatch.sources.tables import Table, publish
+from staywatch.sources.tables import Table
 
 # These say when a row was written and not what it holds, so copies differ in them.
 _WRITE_DETAILS = ("stored_at", "doc_id", "stored_day")
@@ -66,16 +67,19 @@ def compact(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Write a store without the copies that replayed batches left in it.
 
     Rows are copies if they are equal, exactly as stored, in all but id and time. The earliest one is kept
-    with all its columns, and gets the number of ``copies`` and their ``last_stored_at``.
+    with all its columns, and gets the number of ``copies`` and their ``last_stored_at``. The output may be
+    the store itself.
     """
     stored = open_store(spark, store).read()
     if "copies" not in stored.columns:
         stored = stored.withColumns({"copies": F.lit(1), "last_stored_at": F.col("stored_at")})
     details = [name for name in _WRITE_DETAILS if name in stored.columns]
     content = stored.drop(*details, "copies", "last_stored_at").columns
-    merged = stored.groupBy(*content).agg(
+    merged = stored.groupBy(*with_leading_hash(content)).agg(
         F.min(F.struct(*details)).alias("first"),
-        F.sum("copies").alias("copies"),
-        F.max("last_stored_at").alias("last_stored_at"),
+        F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
+        F.max(F.coalesce("last_stored_at", "stored_at")).alias("last_stored_at"),
     )
-    return publish(merged.select("*", "first.*").select(*stored.columns), output)
+    table = store_table(spark, output) if "stored_day" in details else Table(spark, output)
+    table.replace(merged.select("*", "first.*").select(*stored.columns))
+    return table.read()

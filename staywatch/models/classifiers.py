@@ -2,8 +2,7 @@
 
 import math
 import posixpath
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
@@ -20,6 +19,7 @@ from staywatch.operators.splitting import SEED
 from staywatch.schemas import FEATURES
 from staywatch.session import side_by_side
 from staywatch.sources import files
+from staywatch.sources.workspace import checkpointed
 
 # A fit takes hundreds of passes. Below this many rows, a partition costs more to schedule than to compute.
 _LEAST_PARTITION_ROWS = 25_000
@@ -114,17 +114,13 @@ def require_free(spark: SparkSession, location: str) -> None:
         raise FileExistsError(f"{location} exists already, and a model is never overwritten")
 
 
-@contextmanager
-def held_for_fitting(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows cached for many passes, in no more partitions than their number is worth."""
-    count = rows.count()
-    if count == 0:
-        raise ValueError("there are no usable rows to learn from")
-    held = rows.coalesce(math.ceil(count / _LEAST_PARTITION_ROWS)).persist()
-    try:
-        yield held
-    finally:
-        held.unpersist()
+def ready_for_fitting(rows: DataFrame) -> DataFrame:
+    """The rows checkpointed for many passes, in no more partitions than their number is worth.
+
+    Every pass then ships a short lineage to its tasks. And a lost partition comes back with the same rows
+    in the same order, so bootstrap samples stay what they were.
+    """
+    return checkpointed(rows.coalesce(max(1, math.ceil(rows.count() / _LEAST_PARTITION_ROWS))))
 
 
 def nominal(values: int) -> dict:
@@ -140,16 +136,17 @@ def two_class_label() -> Column:
 def fit_models(
     train: DataFrame, classifiers: Mapping[str, Estimator], features: Sequence[str] = FEATURES
 ) -> dict[str, TrainedModel]:
-    """Learn one scale from the rows, then fit the classifiers side by side on the same cached vectors.
+    """Learn one scale from the rows, then fit the classifiers side by side on the same vectors.
 
-    ``train`` should be read from storage, so that a lost partition comes back with the same rows in the
-    same order and the bootstrap samples stay what they were.
+    ``train`` is read several times, so it should come straight from storage.
     """
+    if train.isEmpty():
+        raise ValueError("there are no usable rows to learn from")
     assembler = VectorAssembler(inputCols=list(features), outputCol=_RAW, handleInvalid="keep")
-    with held_for_fitting(assembler.transform(train).select(_RAW, two_class_label())) as raw:
-        scaler = StandardScaler(withMean=False, withStd=True, inputCol=_RAW, outputCol=VECTOR).fit(raw)
-        vectors = scaler.transform(raw)
-        fitted = side_by_side(train.sparkSession, lambda each: each.fit(vectors), classifiers.values())
+    raw = assembler.transform(train)
+    scaler = StandardScaler(withMean=False, withStd=True, inputCol=_RAW, outputCol=VECTOR).fit(raw)
+    vectors = ready_for_fitting(scaler.transform(raw).select(VECTOR, two_class_label()))
+    fitted = side_by_side(train.sparkSession, lambda each: each.fit(vectors), classifiers.values())
     return {
         name: TrainedModel(name, PipelineModel([assembler, scaler, classifier]))
         for name, classifier in zip(classifiers, fitted)

@@ -70,11 +70,10 @@ class Forest(Model):
         shares = [_descent(tree, lambda at, leaf: double_literal(leaf.leave_share)) for tree in self.trees]
         # The lambda also keeps this step out of whole-stage code generation. That would put all trees into
         # one method, too long for the JVM to compile, and run about five times slower.
-        is_known = f"forall(`{features}`, value -> value IS NOT NULL)"
-        mean = F.expr(f"IF({is_known}, {_sum(shares)} / {len(shares)}, NULL)")
-        scored = _with_slots(rows, features).withColumn("_mean", mean)
-        scored = with_column_once(scored, "p_leave", F.col("_mean")).drop("_mean", *_SLOTS)
-        return scored.withColumn("prediction", predicted_class())
+        mean = F.expr(f"IF(exists(array(_known), known -> known), {_sum(shares)} / {len(shares)}, NULL)")
+        slots = _with_slots(rows, features).withColumn("_known", F.col(features).isNotNull())
+        scored = with_column_once(slots.withColumn("_mean", mean), "p_leave", F.col("_mean"))
+        return scored.drop("_known", "_mean", *_SLOTS).withColumn("prediction", predicted_class())
 
     def with_contributions(self, rows: DataFrame) -> DataFrame:
         """Add ``contributions`` to rows of finite raw features: by slot, how far each moved the score.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import all_finite
 from staywatch.functions.outcomes import leaves
-from staywatch.models.classifiers import held_for_fitting
+from staywatch.models.classifiers import ready_for_fitting
 from staywatch.operators.customers import latest_predictions
 from staywatch.operators.scaling import FeatureScale
 from staywatch.operators.splitting import SEED
@@ -29,12 +29,13 @@ def leaver_segments(predictions: DataFrame, segments: int = 5) -> DataFrame:
     """
     current = latest_predictions(predictions, *USAGE).where(leaves() & all_finite(USAGE))
     leavers = materialized(current.select("customer_id", "doc_id", *USAGE))
-    if leavers.isEmpty():
+    scale = FeatureScale.fit(leavers, USAGE)
+    if not any(scale.deviations):
+        # There are no two different points, which k-means can't handle.
         return leavers.selectExpr("customer_id", "doc_id", "0 AS segment", "0D AS distance")
-    points = FeatureScale.fit(leavers, USAGE).apply(leavers).withColumn("point", array_to_vector("features"))
+    points = scale.apply(leavers).withColumn("point", array_to_vector("features"))
     clustering = KMeans(k=segments, maxIter=50, tol=0.001, seed=SEED, featuresCol="point", predictionCol="segment")
-    with held_for_fitting(points.select("point")) as held:
-        assigned = clustering.fit(held).transform(points)
+    assigned = clustering.fit(ready_for_fitting(points.select("point"))).transform(points)
     axes = [F.col("features")[axis] for axis in range(len(USAGE))]
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, axes)).alias("mean"))
     squares = [(value - F.col("mean")[axis]) ** 2 for axis, value in enumerate(axes)]

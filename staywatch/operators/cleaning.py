@@ -59,7 +59,7 @@ def scorable_rows(rows: DataFrame) -> DataFrame:
 
 def sound_rows(rows: DataFrame) -> DataFrame:
     """The distinct rows without a null, NaN or infinity. A misspelled label gives a null ``label_index``."""
-    return scorable_rows(drop_incomplete(rows))
+    return scorable_rows(drop_incomplete(rows.drop("label_index")))
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:

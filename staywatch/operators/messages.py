@@ -1,5 +1,6 @@
 """The messages on the topic: UTF-8 JSON objects of the attributes, ``features`` and ``label_index``."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -58,11 +59,13 @@ def _member(name: str) -> Column:
 def feature_fault() -> Column:
     """Why a decoded message can't be scored on the features that it carries; null if it can."""
     features = F.col("features")
+    # The overlap is null, not false, if an element is null.
+    has_gap = F.coalesce(F.arrays_overlap(features, F.lit([math.nan, math.inf, -math.inf])), F.lit(True))
     return (
         F.when(F.col("malformed"), "malformed")
         .when(features.isNull(), "no_features")
         .when(F.size(features) != len(FEATURES), "wrong_length")
-        .when(F.exists(features, lambda value: value.isNull() | (F.abs(value) >= float("inf"))), "bad_feature")
+        .when(has_gap, "bad_feature")
     )
 
 

@@ -14,10 +14,20 @@ from staywatch.operators.skew import HOT_KEY_ROWS, hot_key_test
 from staywatch.sources.workspace import checkpointed
 
 
+def with_leading_hash(key: Sequence[str]) -> list[Column | str]:
+    """The same grouping, led by the key's hash if it has several columns.
+
+    Picking a whole row from each group makes Spark sort by the key, and its fast sort looks only at the
+    first column. A hash there settles nearly every comparison.
+    """
+    return [F.xxhash64(*key).alias("_hash"), *key] if len(key) > 1 else [*key]
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in ``order``. Each task reduces its own rows first, so hot keys are cheap."""
     others = [name for name in rows.columns if name not in key]
-    kept = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
+    last_row = F.max_by(F.struct(*others), F.struct(*order))
+    kept = rows.groupBy(*with_leading_hash(key)).agg(last_row.alias("_row"))
     return kept.select(*key, "_row.*").select(*rows.columns)
 
 

@@ -10,22 +10,31 @@ from staywatch.functions.outcomes import is_probability, leaves, stored_p_leave
 from staywatch.functions.vectors import slot_name, slot_values
 from staywatch.schemas import FEATURES
 
+# Sketches are merged in this many groups first, so no task has to merge those of all other tasks.
+_MERGE_GROUPS = 256
 
-def feature_cuts(
-    rows: DataFrame, names: Sequence[str] = FEATURES, parts: int = 10, accuracy: int = 4000
-) -> DataFrame:
-    """Values that cut each feature's N finite values into equal parts, within N/accuracy positions."""
-    shares = [cut_no / parts for cut_no in range(1, parts)]
-    values = rows.select(slot_values(names)).where(all_finite(["value"]))
-    sketched = values.groupBy("slot").agg(
-        F.count("*").alias("total"), F.percentile_approx("value", shares, accuracy).alias("cuts")
+
+def feature_cuts(rows: DataFrame, names: Sequence[str] = FEATURES, parts: int = 10, size: int = 12_000) -> DataFrame:
+    """Values that cut each feature's finite values into equal parts.
+
+    With KLL sketches of the default ``size``, a cut's position is typically within 0.01% of the exact one.
+    """
+    shares = F.lit([cut_no / parts for cut_no in range(1, parts)])
+    grouped = rows.select(*names, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+    values = grouped.select("group", slot_values(names)).where(all_finite(["value"]))
+    partial = values.groupBy("slot", "group").agg(
+        F.count("*").alias("total"), F.kll_sketch_agg_double(F.col("value").cast("double"), size).alias("sketch")
     )
-    cuts = sketched.select("slot", "total", F.posexplode("cuts").alias("position", "cut_value"))
+    merged = partial.groupBy("slot").agg(
+        F.sum("total").alias("total"), F.kll_merge_agg_double("sketch", size).alias("sketch")
+    )
+    quantiles = F.kll_sketch_get_quantile_double("sketch", shares)
+    cuts = merged.select("slot", "total", F.posexplode(quantiles).alias("position", "cut_value"))
     return cuts.select(
         slot_name("slot", names).alias("feature"),
         (F.col("position") + 1).alias("cut_no"),
         "total",
-        F.col("cut_value").cast("double"),
+        "cut_value",
     )
 
 
@@ -50,7 +59,10 @@ def customers_by_state(predictions: DataFrame, precision: int = 14) -> DataFrame
         F.count("*").alias("total"),
         *(F.hll_sketch_agg(ids, precision).alias(name) for name, ids in counted.items()),
     )
-    store = states.agg(F.sum("total").alias("total"), *(F.hll_union_agg(name).alias(name) for name in counted))
+    store = states.agg(
+        F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
+        *(F.hll_union_agg(name).alias(name) for name in counted),
+    )
     sketches = states.withColumn("overall", F.lit(False)).unionByName(
         store.withColumn("overall", F.lit(True)), allowMissingColumns=True
     )

@@ -19,6 +19,15 @@ _CELLS = schema_of(**dict.fromkeys(CSV_ROW.names, STRING))
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 _FILE_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
+# For writing a whole line as one cell. The only special characters are line breaks, which no line holds.
+_VERBATIM = {
+    "sep": "\r",
+    "quote": "\n",
+    "comment": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """The typed data rows of a CSV file, or of all files under a folder."""
@@ -64,9 +73,7 @@ def write_csv(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     """
     header = ",".join(CSV_ROW.names)
     pieces = lines.where(is_data_line()).select(*partition_by, F.col("line_text").alias(header))
-    # A whole line is written as one cell. No line holds a line break, so nothing is ever quoted.
-    verbatim = {"sep": "\r", "quote": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    pieces.write.options(**verbatim).partitionBy(*partition_by).csv(folder, header=True)
+    pieces.write.options(**_VERBATIM).partitionBy(*partition_by).csv(folder, header=True)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -51,14 +51,18 @@ class Table:
                 files.write_text(self.spark, posixpath.join(draft, _SCHEMA_FILE), schema.json())
 
     def append(self, rows: DataFrame, commit: str | None = None) -> None:
-        """Add all of the rows or none. A write with the name of an earlier one does nothing."""
+        """Add all of the rows or none. A write with the name of an earlier one does nothing.
+
+        Columns of the table that the rows lack read as null.
+        """
         if commit and self.has(commit):
             return
         self.create(rows.schema)
         version = self._version()
-        expected, given = self._schema(version).simpleString(), rows.schema.simpleString()
-        if given != expected:
-            raise ValueError(f"{self.location} holds {expected}, not {given}")
+        known = {field.simpleString() for field in self._schema(version)}
+        unknown = [field.simpleString() for field in rows.schema if field.simpleString() not in known]
+        if unknown:
+            raise ValueError(f"{self.location} holds no {', '.join(unknown)}")
         with files.staged(self.spark, posixpath.join(self._folder(version), _commit_folder(commit))) as draft:
             rows.write.parquet(draft, partitionBy=self.partition_by)
 
@@ -126,6 +130,10 @@ class ConnectorTable:
         """The rows that the source holds."""
         return self.spark.read.format(self.source_format).options(**self.options).load()
 
+    def has(self, commit: str) -> bool:
+        """Always false."""
+        return False
+
     def create(self, schema: StructType) -> None:
         """Nothing to do: the source creates the table with its first rows."""
 

@@ -77,8 +77,17 @@ def score_distinct_messages(
     marks = {"digest": F.unhex(F.sha2("payload", 256)), "salt": F.pmod("record_id", F.lit(_RESEND_SALTS))}
     marked = scorable.withColumns(marks).drop("payload")
     distinct = marked.dropDuplicates(["customer_id", "digest", "salt"]).dropDuplicates(["customer_id", "digest"])
+    store_scores = _storing_scores(spark, model, store)
+
+    def handle(batch: DataFrame, commit: str) -> None:
+        if open_store(spark, store).has(commit):
+            # A replayed batch is stored already, but the state only learns its digests when it is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            store_scores(batch, commit)
+
     with configured(spark, _STATE_ON_DISK):
-        return for_each_batch(distinct, _storing_scores(spark, model, store), checkpoint, every)
+        return for_each_batch(distinct, handle, checkpoint, every)
 
 
 def _storing_scores(

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from staywatch.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, BIGINT, CSV_ROW, FEATURES
@@ -18,7 +19,7 @@ INFINITY = float("inf")
 START = datetime(2025, 4, 1, tzinfo=timezone.utc)
 HEADER = ",".join(CSV_ROW.names)
 
-STATES = ["AA"] * 8 + ["BB", "BB", "aa", " AA", "null", "", "Ñ", "Ñ", "Ａ", "\U0001d49c", "A, b", "a\\b"]
+STATES = ["AA"] * 8 + ["BB", "BB", "aa", " AA", "null", "", "Ñ", "Ñ", "Ａ", "\U0001d49c", "A, b", "a\\b", "#1"]
 NUMBER_TEXTS = ["", "n/a", "12,5", "7.0", "+7", "007", "1e2", "NaN", "Infinity", "-Infinity", "9" * 20, "１２"]
 
 
@@ -55,6 +56,24 @@ def document(doc_id: int, p_leave: float = 0.25, minute: float = 0, row: dict |
     return stored | {"probability": [1 - p_leave, p_leave]} | changes
 
 
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows under the schema of one of the warehouse's tables."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), TABLES[name])
+
+
+def learnable_subscribers(number: int = 600, seed: int = 3) -> list[dict]:
+    """Distinct subscribers who leave exactly when they called customer service more than three times."""
+    dice = random.Random(seed)
+    people = (_person(dice, 1) | {"customer_id": customer_id} for customer_id in range(number))
+    calls = (float(dice.choice([0, 1, 2, 2, 5, 6])) for _ in range(number))
+    return [row | {"customer_service_calls": n, "churn": str(n > 3)} for row, n in zip(people, calls)]
+
+
+def write_csv_file(file: Path, rows: list[dict]) -> None:
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("\n".join([HEADER, *map(csv_line, rows)]) + "\n", encoding="utf-8")
+
+
 def write_table(location: str | Path, name: str, rows: list[dict], files: int = 1) -> None:
     """Add rows, under the schema of one of the warehouse's tables, to a folder of Parquet files."""
     folder = Path(location)
