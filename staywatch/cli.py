@@ -27,9 +27,11 @@ COMMANDS: dict[str, Callable] = {
     "train": training.train,
     "select-best": training.select_best,
     "tune": training.tune,
+    "export-forest": training.export_forest,
     "deploy": training.deploy,
     "score-files": scoring.score_files,
     "score-subscribers": scoring.score_subscribers,
+    "explain": scoring.explain_subscribers,
     "publish": scoring.publish_files,
     "load-store": store.load_documents,
     "catch-up": store.catch_up,
@@ -74,6 +76,7 @@ _HELP = {
     "report": "report table",
     "scale": "table of standard deviations",
     "scores": "table of current scores",
+    "since": "use only the rows stored on or after this UTC day, such as 2025-03-01",
     "source": "what to read",
     "store": "prediction store: a folder or mongodb://HOST/DATABASE.COLLECTION",
     "subscribers": "subscriber table",
@@ -123,4 +126,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
-        (publish(result, save) if save else result).show(show, truncate=40)
+        (publish(result, save) if save else result).show(show, truncate=100)

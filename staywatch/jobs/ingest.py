@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.operators import auditing
-from staywatch.sources.csv_files import read_csv, read_lines
+from staywatch.sources.csv_files import read_csv, read_headers, read_lines
 from staywatch.sources.tables import publish
-from staywatch.sources.workspace import materialized
 
 
 def load_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -15,12 +14,12 @@ def load_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def check_csv_headers(spark: SparkSession, source: str) -> DataFrame:
     """Show which of the CSV files under ``source`` have a header that doesn't match the schema."""
-    return auditing.check_headers(read_lines(spark, source))
+    return auditing.check_headers(read_headers(spark, source))
 
 
 def audit_csv(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
     """Clean the CSV files under ``source`` and account for every dropped row, file by file."""
-    return audit_lines(materialized(read_lines(spark, source)), output, quarantine)
+    return audit_lines(read_lines(spark, source), output, quarantine)
 
 
 def audit_lines(lines: DataFrame, output: str, quarantine: str) -> DataFrame:

@@ -10,7 +10,8 @@ from staywatch.operators.scaling import FeatureScale, scale_by_own_spread
 from staywatch.operators.splitting import TEST, TRAIN, side, with_side
 from staywatch.schemas import FEATURES
 from staywatch.sources.csv_files import read_csv
-from staywatch.sources.tables import Table, publish
+from staywatch.sources.subscribers import read_subscribers
+from staywatch.sources.tables import publish
 from staywatch.sources.workspace import materialized
 
 
@@ -28,7 +29,7 @@ def apply_codes(spark: SparkSession, source: str, codes: str) -> DataFrame:
 
 def scale_subscribers(spark: SparkSession, subscribers: str, scale: str) -> DataFrame:
     """Scale the usable subscribers' features to unit deviation, and save the deviations at ``scale``."""
-    usable = usable_rows(Table(spark, subscribers).read())
+    usable = usable_rows(read_subscribers(spark, subscribers))
     scaled, learned = scale_by_own_spread(usable.select("customer_id", "label_index", *FEATURES))
     learned.save(spark, scale)
     return scaled.drop(*FEATURES)
@@ -39,7 +40,7 @@ def write_model_input(spark: SparkSession, subscribers: str, train: str, test: s
 
     Returns both tables together, with ``side`` and with ``features`` as an array.
     """
-    usable = with_side(usable_rows(Table(spark, subscribers).read()))
+    usable = with_side(usable_rows(read_subscribers(spark, subscribers)))
     rows = materialized(usable.select("customer_id", "label_index", "side", *FEATURES))
     vector = array_to_vector(FeatureScale.fit(side(rows, TRAIN)).scaled()).alias("features")
 

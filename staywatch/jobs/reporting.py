@@ -1,5 +1,7 @@
 """Reporting on the prediction store, and publishing what the web pages load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,9 @@ REPORTS = {
 }
 
 
-def report(spark: SparkSession, name: str, store: str) -> DataFrame:
+def report(spark: SparkSession, name: str, store: str, since: str | None = None) -> DataFrame:
     """Answer one of the reports from a prediction store."""
-    return REPORTS[name](read_predictions(spark, store))
+    return REPORTS[name](read_predictions(spark, store, date.fromisoformat(since) if since else None))
 
 
 def refresh_dashboard(spark: SparkSession, store: str, report: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.models.explanation import explain_leavers
+from staywatch.models.forest import Forest
 from staywatch.models.registry import load_model
 from staywatch.operators import messages
 from staywatch.operators.cleaning import scorable_rows, sound_rows
 from staywatch.operators.scaling import scale_by_own_spread
 from staywatch.sources.csv_files import read_csv
-from staywatch.sources.tables import Table, publish
+from staywatch.sources.subscribers import read_subscribers
+from staywatch.sources.tables import publish
 from staywatch.sources.topics import open_topic
 
 
@@ -29,10 +32,18 @@ def score_files(spark: SparkSession, source: str, model: str, output: str, own_s
 
 def score_subscribers(spark: SparkSession, subscribers: str, model: str, output: str) -> DataFrame:
     """Score every distinct subscriber row with finite features under the model's saved scale."""
-    rows = scorable_rows(Table(spark, subscribers).read())
+    rows = scorable_rows(read_subscribers(spark, subscribers))
     return publish(_with_p_stay(load_model(spark, model).score(rows)), output)
 
 
+def explain_subscribers(spark: SparkSession, subscribers: str, model: str, output: str) -> DataFrame:
+    """Write the subscribers who are predicted to leave, each with what every feature added to the score."""
+    forest = load_model(spark, model)
+    if not isinstance(forest, Forest):
+        raise ValueError(f"only forest tables can be explained; export {model} first")
+    return publish(explain_leavers(forest, scorable_rows(read_subscribers(spark, subscribers))), output)
+
+
 def publish_files(spark: SparkSession, source: str, topic: str) -> None:
     """Clean CSV files, scale them by their own spread and publish one JSON message per row to a topic."""
     open_topic(spark, topic).publish(messages.encode(_prepared(spark, source)))

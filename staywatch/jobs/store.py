@@ -9,10 +9,11 @@ from staywatch.operators.customers import unscored
 from staywatch.operators.ordering import with_leading_hash
 from staywatch.sources import predictions
 from staywatch.sources.predictions import open_store, store_table
+from staywatch.sources.subscribers import read_subscribers
 from staywatch.sources.tables import Table
 
 # These say when a row was written and not what it holds, so copies differ in them.
-_WRITE_DETAILS = ("stored_at", "doc_id", "stored_day")
+_WRITE_DETAILS = ("stored_at", "doc_id", "stored_day", "stored_month")
 
 
 def load_documents(spark: SparkSession, source: str, store: str) -> DataFrame:
@@ -33,7 +34,7 @@ def catch_up(spark: SparkSession, subscribers: str, model: str, store: str) -> D
     table = store_table(spark, store)
     stored = table.read()
     scorer = load_model(spark, model)
-    scored = scorer.score(scorable_rows(unscored(Table(spark, subscribers).read(), stored)))
+    scored = scorer.score(scorable_rows(unscored(read_subscribers(spark, subscribers), stored)))
     first_id = stored.agg(F.coalesce(F.max("doc_id") + 1, F.lit(0))).first()[0]
     table.append(predictions.from_scored(scored, F.monotonically_increasing_id() + first_id, scorer.name))
     return table.read().where(F.col("doc_id") >= first_id)
@@ -80,6 +81,6 @@ def compact(spark: SparkSession, store: str, output: str) -> DataFrame:
         F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
         F.max(F.coalesce("last_stored_at", "stored_at")).alias("last_stored_at"),
     )
-    table = store_table(spark, output) if "stored_day" in details else Table(spark, output)
+    table = store_table(spark, output) if "stored_month" in details else Table(spark, output)
     table.replace(merged.select("*", "first.*").select(*stored.columns))
     return table.read()

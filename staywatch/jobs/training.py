@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.models import experiments
-from staywatch.models.classifiers import TrainedModel, all_classifiers, fit_models, require_free
+from staywatch.models.classifiers import TrainedModel, all_classifiers, fit_models
 from staywatch.models.comparison import judge
+from staywatch.models.export import write_forest_tables
 from staywatch.models.registry import Registry
 from staywatch.operators.cleaning import usable_rows
 from staywatch.operators.splitting import TEST, TRAIN, side, with_side
 from staywatch.session import small_frame
 from staywatch.sources.csv_files import read_csv
-from staywatch.sources.tables import Table
+from staywatch.sources.files import require_free
+from staywatch.sources.subscribers import read_subscribers
 from staywatch.sources.workspace import materialized
 
 
@@ -40,7 +42,7 @@ def select_best(spark: SparkSession, subscribers: str, model: str) -> DataFrame:
     Ties go to the forest, then the boosted trees. The saved copy is loaded and measured again as a check.
     """
     require_free(spark, model)
-    rows = materialized(with_side(usable_rows(Table(spark, subscribers).read())))
+    rows = materialized(with_side(usable_rows(read_subscribers(spark, subscribers))))
     models = fit_models(side(rows, TRAIN), all_classifiers())
     test = judge(models, side(rows, TEST))
     best = test.best
@@ -57,11 +59,16 @@ def select_best(spark: SparkSession, subscribers: str, model: str) -> DataFrame:
 def tune(spark: SparkSession, subscribers: str, model: str) -> DataFrame:
     """Search forest sizes and depths on a validation set of the subscriber table, and save the best forest."""
     require_free(spark, model)
-    results, best = experiments.tune_forest(usable_rows(Table(spark, subscribers).read()))
+    results, best = experiments.tune_forest(usable_rows(read_subscribers(spark, subscribers)))
     best.save(spark, model)
     return results
 
 
+def export_forest(spark: SparkSession, model: str, output: str) -> DataFrame:
+    """Write a trained forest as forest tables in a new folder, and show the address under which it loads."""
+    return small_frame(spark, [(write_forest_tables(spark, model, output),)], "address string")
+
+
 def deploy(spark: SparkSession, model: str, registry: str) -> None:
     """Deploy a saved model. Scorers that follow the registry use it from their next batch on."""
     Registry(spark, registry).deploy(model)

@@ -5,7 +5,7 @@ import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,12 +72,11 @@ class TrainedModel(Model):
 
     @classmethod
     def load(cls, location: str) -> "TrainedModel":
-        """The saved model, whichever kind it is, named after its folder."""
-        return cls(posixpath.basename(location.rstrip("/")), PipelineModel.load(location))
+        """The saved model, whichever classifier it holds."""
+        return cls(name_of(location), PipelineModel.load(location))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Save the model whole or not at all, and never over another one."""
-        require_free(spark, location)
         with files.staged(spark, location) as draft:
             self.pipeline.save(draft)
 
@@ -89,9 +88,33 @@ class TrainedModel(Model):
         return classify(self.classifier, self.vectors(rows), all_finite(self.assembler.getInputCols()))
 
     def score_features(self, rows: DataFrame, features: str = "features") -> DataFrame:
-        stand_in = F.array_repeat(F.lit(0.0), len(self.assembler.getInputCols()))
-        vectors = rows.withColumn(VECTOR, array_to_vector(F.coalesce(features, stand_in)))
-        return classify(self.classifier, vectors, F.col(features).isNotNull())
+        return _classify_arrays(self.classifier, rows, features)
+
+
+class BareForest(Model):
+    """A Spark ML random forest that was saved on its own. Without a scale it can score only scaled features."""
+
+    def __init__(self, location: str):
+        self.name = name_of(location)
+        loaded = RandomForestClassificationModel.load(location).setFeaturesCol(VECTOR)
+        self.classifier = loaded.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(_PROBABILITIES)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        raise LookupError(f"the forest {self.name!r} was saved without its scale, so it can't score raw features")
+
+    def score_features(self, rows: DataFrame, features: str = "features") -> DataFrame:
+        return _classify_arrays(self.classifier, rows, features)
+
+
+def name_of(location: str) -> str:
+    """A saved model is named after its folder."""
+    return posixpath.basename(location.rstrip("/"))
+
+
+def _classify_arrays(classifier: Transformer, rows: DataFrame, features: str) -> DataFrame:
+    stand_in = F.array_repeat(F.lit(0.0), classifier.numFeatures)
+    vectors = rows.withColumn(VECTOR, array_to_vector(F.coalesce(features, stand_in)))
+    return classify(classifier, vectors, F.col(features).isNotNull())
 
 
 def classify(classifier: Transformer, vectors: DataFrame, is_scorable: Column | bool = True) -> DataFrame:
@@ -108,12 +131,6 @@ def classify(classifier: Transformer, vectors: DataFrame, is_scorable: Column |
     )
 
 
-def require_free(spark: SparkSession, location: str) -> None:
-    """Fail if a model can't be saved there. Jobs ask before they spend time on training."""
-    if files.exists(spark, location):
-        raise FileExistsError(f"{location} exists already, and a model is never overwritten")
-
-
 def ready_for_fitting(rows: DataFrame) -> DataFrame:
     """The rows checkpointed for many passes, in no more partitions than their number is worth.
 

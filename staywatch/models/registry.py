@@ -2,7 +2,7 @@
 
 A model's address is one of:
 
-* the folder of a saved Spark ML pipeline;
+* the folder of a saved Spark ML pipeline, or of a Spark ML random forest on its own;
 * ``<folder>#<name>`` for a forest in a folder of forest tables;
 * the folder of a registry, which stands for the model deployed there at the time.
 """
@@ -14,7 +14,7 @@ from functools import lru_cache
 from pyspark.sql import SparkSession
 
 from staywatch.models.base import Model
-from staywatch.models.classifiers import TrainedModel
+from staywatch.models.classifiers import BareForest, TrainedModel
 from staywatch.models.forest import Forest
 from staywatch.sources import files
 
@@ -52,7 +52,13 @@ def _resolved(spark: SparkSession, address: str) -> str:
 def load_model(spark: SparkSession, address: str) -> Model:
     """The model at an address, ready to score. Nothing is fitted."""
     folder, _, name = _resolved(spark, address).partition("#")
-    return Forest(spark, folder, name) if name else TrainedModel.load(folder)
+    if name:
+        return Forest(spark, folder, name)
+    if files.exists(spark, posixpath.join(folder, "stages")):
+        return TrainedModel.load(folder)
+    if files.exists(spark, posixpath.join(folder, "metadata")):
+        return BareForest(folder)
+    raise LookupError(f"no model is saved or deployed at {address}")
 
 
 def follow_model(spark: SparkSession, address: str) -> Callable[[], Model]:

@@ -14,6 +14,7 @@ from staywatch.functions.numbers import all_finite, whole_part
 from staywatch.functions.outcomes import leave_flag
 from staywatch.functions.vectors import slot_values
 from staywatch.operators.ordering import with_total_before
+from staywatch.session import small_frame
 from staywatch.sources.workspace import checkpointed, materialized
 
 BUCKETS = 10
@@ -71,14 +72,18 @@ def _walk(counts: DataFrame, buckets: int) -> DataFrame:
 
 
 def _leap(counts: DataFrame, buckets: int) -> DataFrame:
-    """The same ends for a histogram of any size: each is the value that holds the row one step further on."""
+    """The same ends for a histogram of any size: each is the value that holds the row one step further on.
+
+    The running totals are stored in order, so looking up one row per column reads very little of them.
+    """
     ranked = with_total_before(counts, ["slot"], ["value"], F.col("total"), "below")
-    ladder = materialized(ranked.select("slot", "value", "below", F.expr("below + total AS through")))
-    progress = counts.groupBy("slot").agg(_step(buckets))
-    progress = progress.select("slot", "step", F.col("step").alias("goal"), _no_ends(counts))
+    ladder = materialized(ranked.selectExpr("slot", "value", "below", "below + total AS through"))
+    steps = dict(counts.groupBy("slot").agg(_step(buckets)).collect())
+    goals, ends = steps, {slot: [] for slot in steps}
     for _ in range(buckets - 1):
-        reached = ladder.join(F.broadcast(progress), "slot").where("below < goal AND goal <= through")
-        moved = progress.join(F.broadcast(reached.select("slot", "value", "through")), "slot", "left")
-        ends = F.array_compact(F.array_append("ends", F.col("value"))).alias("ends")
-        progress = checkpointed(moved.select("slot", "step", F.expr("through + step AS goal"), ends))
-    return progress.select("slot", "ends")
+        holds_goal = (f"(slot = {slot} AND below < {goal} AND through >= {goal})" for slot, goal in goals.items())
+        reached = ladder.where(" OR ".join(holds_goal) or "false").collect()
+        goals = {end.slot: end.through + steps[end.slot] for end in reached}
+        for end in reached:
+            ends[end.slot].append(end.value)
+    return small_frame(counts.sparkSession, ends.items(), counts.select("slot", _no_ends(counts)).schema)

@@ -3,8 +3,6 @@
 Columns beyond the 20 subscriber fields, such as ``customer_id``, pass through and count like any other.
 """
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +11,6 @@ from staywatch.functions.outcomes import LEFT_LABEL, STAYED_LABEL, label_index
 from staywatch.schemas import FEATURES
 
 
-def normalize_names(rows: DataFrame) -> DataFrame:
-    """Lower-case the column names and turn their spaces into underscores."""
-    names = [name.lower().replace(" ", "_") for name in rows.columns]
-    clashes = sorted(name for name, count in Counter(names).items() if count > 1)
-    if clashes:
-        raise ValueError(f"several columns would be named {', '.join(clashes)}")
-    return rows.toDF(*names)
-
-
 def rename_label(rows: DataFrame) -> DataFrame:
     """Call the outcome column ``label``."""
     return rows.withColumnRenamed("churn", "label")

@@ -85,5 +85,7 @@ def _with_carry(
         combine("_summary").over(_earlier(group, ["_slice"])).alias("_carry"),
     ).where(F.col("_carry").isNotNull())
     # Only the first group of a slice can have begun earlier, so this is at most one row per partition.
-    joined = sliced.join(F.broadcast(carries), "_slice", "left")
+    carries = F.broadcast(carries)
+    # Windows would hash the slices, and put several of them into the same task.
+    joined = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice").join(carries, "_slice", "left")
     return joined.withColumn("_carry", F.when(F.struct(*group) == F.col("_group"), F.col("_carry")))

@@ -1,8 +1,6 @@
 """Keeping a key that holds a large share of the rows from landing in one task."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +36,13 @@ def lookup_join(
     are. So the rows of a hot key are salted by the task that read them, and its lookup row is copied to
     every salt. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    # Structs compare nulls as equal. The hash comes first because sorting is fast only on the first column.
+    on = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    left, right = rows.withColumns(on), lookup.withColumns(on)
     is_hot = hot_key_test(rows, keys, hot_rows)
-    if is_hot is not None:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        keys = [*keys, "_salt"]
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()))
-    return rows.join(lookup.withColumnsRenamed(theirs), same_key, how).drop("_salt", *theirs.values())
+    if is_hot is None:
+        return left.join(right.drop(*keys), [*on], how).drop(*on)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return left.join(right.drop(*keys), [*on, "_salt"], how).drop(*on, "_salt")

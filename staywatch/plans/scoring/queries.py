@@ -22,6 +22,13 @@ def score_subscriber_files(spark: SparkSession, warehouse: str) -> DataFrame:
     return scored.select(*ATTRIBUTES, "label", "label_index", "p_stay", "p_leave", "prediction")
 
 
+def score_batch(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The distinct rows of the scoring files, labelled or not, scored by the live forest under its saved scale."""
+    source, model = inputs.csv_folder(spark, warehouse, "scoring_csv"), inputs.forest_address(warehouse)
+    scored = scoring.score_files(spark, source, model, Workspace(spark) / "scored")
+    return scored.select(*ATTRIBUTES, "label", "label_index", "p_stay", "p_leave", "prediction")
+
+
 def score_with_saved_scale(spark: SparkSession, warehouse: str) -> DataFrame:
     """The whole subscriber base as scored by the live forest under its training-time scale."""
     subscribers, model = table_path(warehouse, "subscribers"), inputs.forest_address(warehouse)

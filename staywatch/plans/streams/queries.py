@@ -27,6 +27,8 @@ from staywatch.streaming.batches import catch_up, running
 # When the candidate forest takes over from the live one.
 ROLLOVER_AT = datetime(2025, 4, 4, tzinfo=timezone.utc)
 
+_POLL = "100 milliseconds"
+
 
 def _stored_records(spark: SparkSession, store: str) -> DataFrame:
     return Table(spark, store).read().withColumnRenamed("doc_id", "record_id")
@@ -114,7 +116,7 @@ def stream_model_rollover(spark: SparkSession, warehouse: str, at: datetime = RO
     replay = Replay.of_topic(spark, warehouse, split_at=at)
     registry = Registry(spark, work / "registry")
     places = (replay.source, registry.folder, work / "store", work / "rejects", work / "checkpoint")
-    with running(scoring.score_topic(spark, *places, every="0 seconds")) as scorer:
+    with running(scoring.score_topic(spark, *places, every=_POLL)) as scorer:
         for wave, name in enumerate(["live", "candidate"]):
             registry.deploy(forest_address(warehouse, name))
             replay.deliver(wave)
@@ -165,7 +167,7 @@ def stream_retrain_and_promote(spark: SparkSession, warehouse: str) -> DataFrame
     scorer_places = (replay.source, registry.folder, work / "store", work / "rejects", work / "scorer")
     subscribers = table_path(warehouse, "subscribers")
     trainer_places = (replay.source, subscribers, registry.folder, work / "training", work / "trainer")
-    with running(scoring.score_topic(spark, *scorer_places, every="0 seconds", from_attributes=True)) as scorer:
+    with running(scoring.score_topic(spark, *scorer_places, every=_POLL, from_attributes=True)) as scorer:
         for wave in range(replay.waves):
             replay.deliver(wave)
             catch_up(scorer)

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from staywatch.functions.outcomes import leaves
 from staywatch.jobs import scoring, training
 from staywatch.models import experiments
+from staywatch.models.comparison import head_to_head
+from staywatch.models.export import write_forest_tables
+from staywatch.models.registry import load_model
 from staywatch.operators.reports import leaver_counts, with_leave_rate
 from staywatch.plans import inputs
 from staywatch.schemas import ATTRIBUTES
@@ -65,6 +68,21 @@ def train_gbt(spark: SparkSession, warehouse: str) -> DataFrame:
     return _scored_by(spark, warehouse, "gbt", "p_leave")
 
 
+def score_holdout(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each held-out subscriber with the predictions of all three classifiers, to see where they part ways."""
+    predicted = experiments.holdout_predictions(inputs.usable_subscribers(spark, warehouse))
+    return predicted.select("customer_id", "label_index", "svm", "forest", "gbt")
+
+
+def export_trained_forest(spark: SparkSession, warehouse: str) -> DataFrame:
+    """A forest fitted on the training files and exported as tables, against the live one on the subscribers."""
+    work = Workspace(spark)
+    training.train(spark, inputs.csv_folder(spark, warehouse, "training_csv"), work / "fresh", forest_only=True)
+    exported = load_model(spark, write_forest_tables(spark, work / "fresh", work / "tables"))
+    live = load_model(spark, inputs.forest_address(warehouse))
+    return head_to_head(exported, live, inputs.usable_subscribers(spark, warehouse))
+
+
 def train_forest_with_categories(spark: SparkSession, warehouse: str) -> DataFrame:
     """Whether state and the two plans make the forest more accurate."""
     return experiments.categories_trial(inputs.usable_subscribers(spark, warehouse))

@@ -7,6 +7,7 @@ INT = T.IntegerType()
 BIGINT = T.LongType()
 DOUBLE = T.DoubleType()
 DOUBLES = T.ArrayType(DOUBLE)
+DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 
 
@@ -78,7 +79,8 @@ PREDICTION_DOCUMENT = schema_of(
 PREDICTION = schema_of(
     doc_id=BIGINT,
     stored_at=TIMESTAMP,
-    stored_day=T.DateType(),
+    stored_day=DATE,
+    stored_month=DATE,
     customer_id=BIGINT,
     **ATTRIBUTE_TYPES,
     label_index=DOUBLE,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staywatch.functions.numbers import read_numbers
 from staywatch.functions.vectors import with_column_once
 from staywatch.schemas import CSV_LINE, CSV_ROW, FEATURES, STRING, schema_of
+from staywatch.sources.workspace import materialized
 
 _CELLS = schema_of(**dict.fromkeys(CSV_ROW.names, STRING))
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
@@ -79,21 +80,29 @@ def write_csv(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The files under a location as a line table, with their full paths as ``file_name``.
 
-    Lines are numbered inside each block of a file and then moved up by the size of the blocks before it,
+    Lines are counted inside each block of a file and then moved up by the sizes of the blocks before it,
     so no task has to see a whole file. ``line_id`` follows file name, then line.
     """
-    text = spark.read.text(location, recursiveFileLookup=True).select(
+    text = materialized(_read_text(spark, location))
+    block = ["file_name", "block"]
+    blocks = text.groupBy(*block).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    so_far = {"line_no": Window.partitionBy("file_name").orderBy("block"), "line_id": Window.orderBy(*block)}
+    shifts = blocks.withColumns({name: F.sum("lines").over(each) - F.col("last") for name, each in so_far.items()})
+    numbered = text.join(shifts, block).withColumns({name: F.col(name) + F.col("position") for name in so_far})
+    return numbered.select(*CSV_LINE.names)
+
+
+def read_headers(spark: SparkSession, location: str) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of the first line of each file under a location."""
+    first_blocks = _read_text(spark, location).where(F.col("block") == 0).groupBy("file_name")
+    return first_blocks.agg(F.lit(1).alias("line_no"), F.min_by("line_text", "position").alias("line_text"))
+
+
+def _read_text(spark: SparkSession, location: str) -> DataFrame:
+    """Lines with their file, their block of it, and a ``position`` that rises by one within a block."""
+    return spark.read.text(location, recursiveFileLookup=True).select(
         _unescaped(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    block = ["file_name", "block"]
-    blocks = text.groupBy(*block).count()
-    before = {
-        "line_no": F.sum("count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("count"),
-        "line_id": F.sum("count").over(Window.orderBy(*block)) - F.col("count"),
-    }
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("position"))
-    numbered = text.join(blocks.withColumns(before), block)
-    return numbered.withColumns({name: F.col(name) + in_block for name in before}).select(*CSV_LINE.names)

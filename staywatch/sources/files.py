@@ -22,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def require_free(spark: SparkSession, location: str) -> None:
+    """Fail if a file or folder is there."""
+    if exists(spark, location):
+        raise FileExistsError(f"{location} exists already and won't be overwritten")
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
     literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
     system, path = _open(spark, posixpath.join(literal, pattern))
@@ -69,9 +75,8 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, never onto an existing one."""
+    require_free(spark, target)
     system, path = _open(spark, target)
-    if system.exists(path):
-        raise FileExistsError(f"{target} exists already")
     system.mkdirs(path.getParent())
     if not system.rename(_open(spark, source)[1], path):
         raise OSError(f"could not rename {source} to {target}")
@@ -83,6 +88,7 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
 
     What a failed block leaves behind starts with an underscore, so Spark's readers skip it.
     """
+    require_free(spark, target)
     draft = posixpath.join(posixpath.dirname(target.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
     yield draft
     move(spark, draft, target)

@@ -1,5 +1,7 @@
 """The prediction store, which the scorers append to and the reports read."""
 
+from datetime import date, datetime, time, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from staywatch.sources.tables import ConnectorTable, Table
 
 
 def store_table(spark: SparkSession, location: str) -> Table:
-    """A store in a folder, partitioned by the day on which its rows were stored."""
-    return Table(spark, location, partition_by=["stored_day"])
+    """A store in a folder, partitioned by month. Within a month, Parquet's statistics tell the days apart."""
+    return Table(spark, location, partition_by=["stored_month"])
 
 
 def open_store(spark: SparkSession, address: str) -> Table | ConnectorTable:
@@ -26,9 +28,14 @@ def typed(predictions: DataFrame) -> DataFrame:
     return predictions.withColumns(read_numbers(predictions.columns))
 
 
-def read_predictions(spark: SparkSession, address: str) -> DataFrame:
-    """The typed rows of a store, whether it holds its numbers as numbers or as text."""
-    return typed(open_store(spark, address).read())
+def read_predictions(spark: SparkSession, address: str, since: date | None = None) -> DataFrame:
+    """The typed rows of a store, whether it holds numbers or text; optionally only those from a UTC day on."""
+    stored = open_store(spark, address).read()
+    if since:
+        stored = stored.where(F.col("stored_at") >= datetime.combine(since, time.min, timezone.utc))
+        if "stored_month" in stored.columns:
+            stored = stored.where(F.col("stored_month") >= since.replace(day=1))
+    return typed(stored)
 
 
 def from_documents(documents: DataFrame) -> DataFrame:
@@ -60,4 +67,5 @@ def from_scored(scored: DataFrame, doc_id: Column, model_name: str) -> DataFrame
 
 def _as_store_rows(rows: DataFrame) -> DataFrame:
     """Exactly the store's columns, with null in those that the rows lack."""
-    return rows.withColumn("stored_day", utc_day("stored_at")).to(PREDICTION)
+    day = utc_day("stored_at")
+    return rows.withColumns({"stored_day": day, "stored_month": F.trunc(day, "month")}).to(PREDICTION)

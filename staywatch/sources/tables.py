@@ -2,7 +2,8 @@
 
 Each write goes to a hidden folder and is renamed to ``<location>/version=<n>/commit=<name>`` when it is
 complete. Appending adds a commit to the newest version and replacing starts the next version, so nothing
-is ever overwritten and a reader keeps the files it started with. A table has one writer at a time.
+is ever overwritten and a reader keeps the files it started with. A table is meant to have one writer at
+a time; a write that finds it was overtaken fails rather than hide the other writer's rows.
 """
 
 import json
@@ -65,14 +66,19 @@ class Table:
             raise ValueError(f"{self.location} holds no {', '.join(unknown)}")
         with files.staged(self.spark, posixpath.join(self._folder(version), _commit_folder(commit))) as draft:
             rows.write.parquet(draft, partitionBy=self.partition_by)
+            if self._version() != version:
+                raise RuntimeError(f"{self.location} was replaced while rows were being appended")
 
     def replace(self, rows: DataFrame, commit: str | None = None) -> None:
         """Switch to new content in one step. The rows may be computed from the table itself."""
         if commit and self.has(commit):
             return
+        commits = self.commit_count()
         with files.staged(self.spark, self._folder(self._next_version())) as draft:
             files.write_text(self.spark, posixpath.join(draft, _SCHEMA_FILE), rows.schema.json())
             rows.write.parquet(posixpath.join(draft, _commit_folder(commit)), partitionBy=self.partition_by)
+            if self.commit_count() != commits:
+                raise RuntimeError(f"{self.location} was appended to while it was being replaced")
 
     def commit_count(self) -> int:
         """How many writes make up the current content."""

@@ -50,15 +50,21 @@ class FolderTopic:
         reader = self.spark.readStream.schema(RECORD).options(**self.options)
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
-    def _deliveries(self) -> int:
-        return files.count_matching(self.spark, self.folder, files.VISIBLE)
+    def _deliveries(self) -> list[str]:
+        return files.matching(self.spark, self.folder, "delivery-*")
 
     def _next_delivery(self) -> str:
-        return posixpath.join(self.folder, f"delivery-{self._deliveries():08d}")
+        number = max((int(name.removeprefix("delivery-")) + 1 for name in self._deliveries()), default=0)
+        return posixpath.join(self.folder, f"delivery-{number:08d}")
 
     def _next_record_id(self) -> int:
-        last = self.read().agg(F.max("record_id")).first()[0] if self._deliveries() else None
-        return 0 if last is None else last + 1
+        """Ids rise from delivery to delivery, so only the newest one that holds records is read."""
+        for name in reversed(self._deliveries()):
+            delivery = self.spark.read.schema(RECORD).parquet(posixpath.join(self.folder, name))
+            last = delivery.agg(F.max("record_id")).first()[0]
+            if last is not None:
+                return last + 1
+        return 0
 
 
 class KafkaTopic:

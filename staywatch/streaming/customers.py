@@ -13,6 +13,7 @@ from staywatch.schemas import BIGINT, DOUBLE, TIMESTAMP, schema_of
 from staywatch.sources.predictions import read_predictions
 from staywatch.sources.tables import Table
 from staywatch.sources.topics import open_topic
+from staywatch.sources.workspace import checkpointed
 from staywatch.streaming.batches import cached, for_each_batch
 
 ALERT = schema_of(record_id=BIGINT, customer_id=BIGINT, sent_at=TIMESTAMP, p_leave=DOUBLE, baseline_doc_id=BIGINT)
@@ -88,7 +89,8 @@ def new_leavers(leavers: DataFrame, predictions: DataFrame, broadcast_ids: int =
     A batch is small beside the store, so the store is first narrowed to the batch's customers where it lies.
     """
     if leavers.count() <= broadcast_ids:
-        predictions = predictions.join(F.broadcast(leavers.select("customer_id")), "customer_id", "left_semi")
+        in_batch = F.broadcast(leavers.select("customer_id"))
+        predictions = checkpointed(history(predictions).join(in_batch, "customer_id", "left_semi"))
     turned = with_baseline(leavers, predictions).where(stays("baseline.prediction"))
     return turned.withColumn("baseline_doc_id", F.col("baseline.doc_id")).select(*ALERT.names)
 

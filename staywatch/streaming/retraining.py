@@ -18,6 +18,7 @@ from staywatch.operators.cleaning import usable_rows
 from staywatch.operators.splitting import TEST, TRAIN, TRAIN_TEST, random_part, side
 from staywatch.schemas import BIGINT, DOUBLE, FEATURES, INT, STRING, schema_of
 from staywatch.session import small_frame
+from staywatch.sources.subscribers import read_subscribers
 from staywatch.sources.tables import Table
 from staywatch.sources.topics import open_topic
 from staywatch.sources.workspace import checkpointed
@@ -56,7 +57,7 @@ class Retrainer:
     def __init__(self, spark: SparkSession, subscribers: str, registry: str, folder: str):
         self.spark = spark
         self.folder = folder
-        self.subscribers = Table(spark, subscribers)
+        self.subscribers = subscribers
         self.registry = Registry(spark, registry)
         self.live = follow_model(spark, registry)
         self.messages = Table(spark, posixpath.join(folder, "examples"))
@@ -79,7 +80,7 @@ class Retrainer:
 
     def _challenge(self, attempt: int, seen: DataFrame, least_gain: float) -> dict:
         """Train on subscribers and messages, and judge on held-out messages: they show today's usage."""
-        known = examples(usable_rows(self.subscribers.read())).unionByName(seen)
+        known = examples(usable_rows(read_subscribers(self.spark, self.subscribers))).unionByName(seen)
         train = checkpointed(side(known, TRAIN).distinct())
         live, challenger = self.live(), fit_model(train)
         holdout = judge({"live": live, "challenger": challenger}, side(seen, TEST).distinct())

@@ -1,7 +1,10 @@
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from staywatch.jobs import scoring, training
 from staywatch.models import classifiers
 from staywatch.models import forest as forests
 from staywatch.models.comparison import Holdout, judge
@@ -12,7 +15,7 @@ from staywatch.operators.scaling import FeatureScale
 from staywatch.plans import inputs
 from staywatch.schemas import FEATURES
 from tests.comparing import assert_same_rows, tuples
-from tests.warehouses import INFINITY, NAN, frame, learnable_subscribers, subscriber
+from tests.warehouses import INFINITY, NAN, frame, learnable_subscribers, subscriber, write_table
 
 KINDS = ["forest", "gbt", "svm"]
 UNSCORABLE = [subscriber(customer_id=-1, total_day_charge=value) for value in (None, NAN, INFINITY)]
@@ -70,6 +73,35 @@ def test_scaled_features_give_the_predictions_of_raw_ones(fitted, train, unseen,
     assert_same_rows(from_features.select("customer_id", "prediction"), expected)
 
 
+def test_an_exported_forest_scores_as_the_fitted_one_and_can_be_explained(spark, at, fitted, unseen):
+    fitted["forest"].save(spark, at("model"))
+    address = training.export_forest(spark, at("model"), at("tables")).first().address
+    assert_same_rows(load_model(spark, address).score(unseen), fitted["forest"].score(unseen))
+    write_table(at("subscribers"), "subscribers", [subscriber(), subscriber(customer_service_calls=6.0)])
+    explained = scoring.explain_subscribers(spark, at("subscribers"), address, at("explained"))
+    assert tuples(explained.select("top_feature")) == [("customer_service_calls",)]
+
+
+def test_only_forests_can_be_exported_or_explained(spark, at, fitted):
+    fitted["svm"].save(spark, at("model"))
+    with pytest.raises(ValueError, match="random forest"):
+        training.export_forest(spark, at("model"), at("tables"))
+    with pytest.raises(ValueError, match="forest tables"):
+        scoring.explain_subscribers(spark, at("subscribers"), at("model"), at("explained"))
+
+
+def test_a_forest_saved_without_a_pipeline_scores_scaled_features_only(spark, at, train):
+    rows = FeatureScale.fit(train).apply(train)
+    vectors = rows.withColumn("features", array_to_vector("features"))
+    plain = RandomForestClassifier(labelCol="label_index", numTrees=3, seed=1).fit(vectors)
+    plain.save(at("forest"))
+    loaded = load_model(spark, at("forest"))
+    expected = plain.transform(vectors).select("customer_id", vector_to_array("probability")[1], "prediction")
+    assert_same_rows(loaded.score_features(rows).select("customer_id", "p_leave", "prediction"), expected)
+    with pytest.raises(LookupError, match="without its scale"):
+        loaded.score(rows)
+
+
 def test_rows_of_one_class_give_a_constant_model_and_none_an_error(train, unseen):
     model = classifiers.fit_model(train.where("label_index = 0"))
     assert set(tuples(model.score(unseen).select("p_leave", "prediction"))) == {(0.0, 0.0)}
@@ -106,6 +138,8 @@ def test_unknown_and_oversized_forests_are_refused(spark, empty_warehouse, monke
 
 def test_followers_reload_only_after_a_deployment(spark, at, empty_warehouse):
     registry, deployed = Registry(spark, at("registry")), follow_model(spark, at("registry"))
+    with pytest.raises(LookupError, match="no model"):
+        deployed()
     registry.deploy(f"{empty_warehouse}#live")
     first = deployed()
     with pytest.raises(LookupError):

@@ -15,6 +15,7 @@ from staywatch.operators.splitting import with_side
 from staywatch.plans.preparation import queries
 from staywatch.schemas import FEATURES
 from staywatch.session import small_frame
+from staywatch.sources.subscribers import normalize_names
 from staywatch.sources.tables import Table
 from tests import warehouses
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -50,9 +51,9 @@ def test_each_kind_of_cleaning_keeps_its_rows_and_settles(spark, step, kept):
 
 def test_names_are_normalised_unless_they_clash(spark):
     rows = spark.range(1).selectExpr("id AS `Total Day Minutes`", "id AS State")
-    assert cleaning.normalize_names(rows).columns == ["total_day_minutes", "state"]
+    assert normalize_names(rows).columns == ["total_day_minutes", "state"]
     with pytest.raises(ValueError, match="total_day_minutes"):
-        cleaning.normalize_names(rows.withColumn("total_day minutes", F.lit(1)))
+        normalize_names(rows.withColumn("total_day minutes", F.lit(1)))
 
 
 def test_scaling_divides_without_centring_and_zeroes_constants(spark):

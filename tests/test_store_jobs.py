@@ -76,6 +76,14 @@ def test_reports_are_the_same_on_documents_and_on_the_typed_store(spark, awkward
         assert_same_rows(*(reporting.report(spark, name, each) for each in stores))
 
 
+def test_a_report_can_start_at_a_utc_day(spark, at):
+    minutes = [-1, 0, 24 * 60 - 1, 24 * 60, 40 * 24 * 60]
+    write_table(at("documents"), "prediction_docs", [document(minute, minute=minute) for minute in minutes])
+    store.load_documents(spark, at("documents"), at("store"))
+    for location in (at("documents"), at("store")):
+        assert reporting.report(spark, "headline_figures", location, since="2025-04-02").first().total_clients == 2
+
+
 def test_a_dashboard_refresh_replaces_the_report(spark, at):
     write_table(at("documents"), "prediction_docs", [document(1)])
     reporting.refresh_dashboard(spark, at("documents"), at("report"))

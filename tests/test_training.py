@@ -8,6 +8,7 @@ import pytest
 from staywatch.jobs import training
 from staywatch.models import experiments
 from staywatch.operators.cleaning import usable_rows
+from staywatch.plans.preparation.queries import train_test_split
 from staywatch.plans.training import queries
 from tests import warehouses
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -86,6 +87,23 @@ def test_each_classifier_scores_both_sides(spark, learnable_warehouse, query, sc
     assert accuracy([row for row in rows if row.side == "test"]) > 0.95
 
 
+def test_holdout_predictions_cover_exactly_the_test_side(spark, learnable_warehouse):
+    rows = queries.score_holdout(spark, learnable_warehouse).collect()
+    test = train_test_split(spark, learnable_warehouse).where("side = 'test'")
+    assert_same_rows([row[:2] for row in rows], test.drop("side"))
+    for model in ("svm", "forest", "gbt"):
+        assert fmean(row[model] == row.label_index for row in rows) > 0.95
+
+
+def test_an_exported_forest_beats_the_majority_on_subscribers_it_never_saw(spark, sample_warehouse):
+    fresh, live = queries.export_trained_forest(spark, sample_warehouse).orderBy("model_name").collect()
+    ((usable, stayers),) = tuples(
+        run_sql("SELECT count(*), sum(1 - label_index) FROM ({{usable_subscribers}})", sample_warehouse)
+    )
+    assert fresh.judged == live.judged == usable and fresh.correct > stayers
+    assert fresh.correct - live.correct == fresh.only_correct - live.only_correct
+
+
 def test_the_last_point_of_the_curve_is_the_loss_of_the_whole_model(spark, awkward_warehouse):
     curve = queries.boosting_round_curve(spark, awkward_warehouse).orderBy("round_no").collect()
     scored = queries.train_gbt(spark, awkward_warehouse).collect()

@@ -125,9 +125,12 @@ def _stump(calls: float) -> list[dict]:
 
 
 def _tree(dice: random.Random, depth: int) -> list[dict]:
+    """A full tree whose left children lean to staying and right ones to leaving, so both classes occur."""
+
     def node(at: int) -> dict:
-        counts = {"stay": dice.uniform(0.1, 9), "leave": dice.uniform(0.1, 9)}
-        split = (dice.randrange(len(FEATURES)), dice.randrange(9) / 2, 2 * at + 1, 2 * at + 2)
+        lean = dice.uniform(0, 4) * (-1) ** at if at else 0.1
+        counts = {"stay": 4 - lean, "leave": 4 + lean}
+        split = (dice.randrange(len(FEATURES)), dice.randrange(7) / 2, 2 * at + 1, 2 * at + 2)
         return _node(*split, **counts) if at < 2**depth - 1 else _node(**counts)
 
     return [node(at) for at in range(2 ** (depth + 1) - 1)]
