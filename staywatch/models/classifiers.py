@@ -21,8 +21,10 @@ from staywatch.session import side_by_side
 from staywatch.sources import files
 from staywatch.sources.workspace import checkpointed
 
-# A fit takes hundreds of passes. Below this many rows, a partition costs more to schedule than to compute.
+# A fit takes hundreds of passes over cached rows. A smaller partition than this costs more to schedule than to
+# compute, and a larger one is hard to keep in memory.
 _LEAST_PARTITION_ROWS = 25_000
+_MOST_PARTITION_ROWS = 1_000_000
 
 _RAW, VECTOR, _MARGINS, _PROBABILITIES = "_raw", "_vector", "_margins", "_probabilities"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": "label_index", "predictionCol": ""}
@@ -132,12 +134,16 @@ def classify(classifier: Transformer, vectors: DataFrame, is_scorable: Column |
 
 
 def ready_for_fitting(rows: DataFrame) -> DataFrame:
-    """The rows checkpointed for many passes, in no more partitions than their number is worth.
+    """The rows checkpointed for many passes, in partitions of a size that suits them.
 
     Every pass then ships a short lineage to its tasks. And a lost partition comes back with the same rows
     in the same order, so bootstrap samples stay what they were.
     """
-    return checkpointed(rows.coalesce(max(1, math.ceil(rows.count() / _LEAST_PARTITION_ROWS))))
+    count = max(1, rows.count())
+    fewest, most = math.ceil(count / _MOST_PARTITION_ROWS), math.ceil(count / _LEAST_PARTITION_ROWS)
+    if fewest > 1 and rows.rdd.getNumPartitions() < fewest:
+        return checkpointed(rows.repartition(fewest))
+    return checkpointed(rows.coalesce(most))
 
 
 def nominal(values: int) -> dict:

@@ -1,6 +1,5 @@
 """Queries whose results are approximate or fitted, checked against exact calculations."""
 
-import random
 from bisect import bisect_left, bisect_right
 
 import numpy as np

@@ -102,6 +102,14 @@ def test_a_forest_saved_without_a_pipeline_scores_scaled_features_only(spark, at
         loaded.score(rows)
 
 
+@pytest.mark.parametrize(("given", "expected"), [(1, 2), (3, 3), (50, 5)])
+def test_partitions_for_fitting_are_neither_tiny_nor_huge(spark, monkeypatch, given, expected):
+    monkeypatch.setattr(classifiers, "_LEAST_PARTITION_ROWS", 20)
+    monkeypatch.setattr(classifiers, "_MOST_PARTITION_ROWS", 50)
+    ready = classifiers.ready_for_fitting(spark.range(0, 100, numPartitions=given))
+    assert (ready.rdd.getNumPartitions(), ready.count()) == (expected, 100)
+
+
 def test_rows_of_one_class_give_a_constant_model_and_none_an_error(train, unseen):
     model = classifiers.fit_model(train.where("label_index = 0"))
     assert set(tuples(model.score(unseen).select("p_leave", "prediction"))) == {(0.0, 0.0)}

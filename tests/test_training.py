@@ -52,7 +52,8 @@ def test_the_most_accurate_model_is_the_saved_one(spark, learnable_warehouse):
     results = queries.select_best_model(spark, learnable_warehouse).collect()
     (chosen,) = [result for result in results if result.chosen]
     assert chosen.accuracy == chosen.reloaded_accuracy == max(result.accuracy for result in results) > 0.95
-    assert [(other.usable_rows, other.reloaded_accuracy) for other in results if not other.chosen] == [(USABLE, None)] * 2
+    assert [other.reloaded_accuracy for other in results if not other.chosen] == [None, None]
+    assert {result.usable_rows for result in results} == {USABLE}
 
 
 def test_a_reloaded_forest_scores_new_files_with_and_without_labels(spark, sample_warehouse):
