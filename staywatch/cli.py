@@ -78,6 +78,7 @@ _HELP = {
     "scores": "table of current scores",
     "since": "use only the rows stored on or after this UTC day, such as 2025-03-01",
     "source": "what to read",
+    "state_partitions": "partitions of the state, fixed at the first start; by default as many as for a shuffle",
     "store": "prediction store: a folder or mongodb://HOST/DATABASE.COLLECTION",
     "subscribers": "subscriber table",
     "test": "table of test rows",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import all_finite
 from staywatch.functions.outcomes import predicted_class
-from staywatch.functions.vectors import with_column_once
+from staywatch.functions.projection import with_column_once
 from staywatch.models.base import Model
 from staywatch.operators.splitting import SEED
 from staywatch.schemas import FEATURES

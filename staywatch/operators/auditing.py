@@ -33,7 +33,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 def kept_rows(lines: DataFrame) -> DataFrame:
     """The distinct complete data rows, typed, each with the lowest ``line_id`` on which it stands."""
-    rows = parse_lines(lines)
+    rows = parse_lines(lines, "line_id")
     complete = rows.where(is_complete(rows.select(*CSV_ROW.names)))
     return complete.groupBy(*CSV_ROW.names).agg(F.min("line_id").alias("line_id"))
 
@@ -44,7 +44,7 @@ def dropped_lines(lines: DataFrame, kept: DataFrame) -> DataFrame:
     They are found by the unique ``line_id`` and not by content, so a row with very many copies is no hot
     key, and only the dropped lines are parsed again.
     """
-    rows = parse_lines(lines.join(kept.select("line_id"), "line_id", "left_anti"))
+    rows = parse_lines(lines.join(kept.select("line_id"), "line_id", "left_anti"), *CSV_LINE.names)
     reason = F.when(is_complete(rows.select(*CSV_ROW.names)), REPEATED).otherwise(INCOMPLETE)
     return rows.select(*CSV_LINE.names, reason.alias("reason"))
 

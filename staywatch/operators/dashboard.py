@@ -89,6 +89,7 @@ def json_objects(entries: DataFrame, entries_per_object: int = ENTRIES_PER_OBJEC
     names = small_frame(entries.sparkSession, zip(REPORT_MAPS), "report string")
     padded = entries.unionByName(names, allowMissingColumns=True)
     pages = whole_part(F.count("*") + entries_per_object - 1, F.lit(entries_per_object)).alias("pages")
+    # One row per report.
     sized = padded.join(F.broadcast(entries.groupBy("report").agg(pages)), "report", "left")
     is_entry = F.col("entry_key").isNotNull()
     page = F.when(is_entry, F.pmod(F.xxhash64("entry_key"), "pages")).otherwise(0)

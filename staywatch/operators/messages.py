@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import all_finite
-from staywatch.functions.vectors import with_column_once
+from staywatch.functions.projection import with_column_once
 from staywatch.schemas import ATTRIBUTES, DOUBLES, FEATURES, NUMBER_TYPES, STRING, schema_of
 
 MEMBERS = (*ATTRIBUTES, "features", "label_index")

@@ -76,6 +76,7 @@ def drift(base: DataFrame, topic: DataFrame, names: Sequence[str] = FEATURES, bi
         F.count_if("in_base").alias("base"), F.count_if(~F.col("in_base")).alias("topic")
     )
     ranked = with_total_before(counts, ["slot"], ["value"], F.col("base"), "base_below")
+    # One row per feature, so it can be broadcast.
     sizes = ranked.groupBy("slot").agg(*(F.sum(side).alias(f"{side}_rows") for side in sides))
     cuts_below = whole_part(F.col("base_below") * bins, F.greatest("base_rows", F.lit(1)))
     binned = (

@@ -1,8 +1,12 @@
-"""Approximate summaries. Each task keeps a sketch of fixed size, so only sketches are shuffled."""
+"""Approximate summaries.
+
+Each task keeps sketches of a fixed size, and only those are shuffled. They are merged in two steps, so that no task
+has to merge a sketch from every other task.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import all_finite
@@ -10,42 +14,24 @@ from staywatch.functions.outcomes import is_probability, leaves, stored_p_leave
 from staywatch.functions.vectors import slot_name, slot_values
 from staywatch.schemas import FEATURES
 
-# Sketches are merged in this many groups first, so no task has to merge those of all other tasks.
-_MERGE_GROUPS = 256
+_SHARDS = 256
 
 
 def feature_cuts(rows: DataFrame, names: Sequence[str] = FEATURES, parts: int = 10, size: int = 12_000) -> DataFrame:
-    """Values that cut each feature's finite values into equal parts.
-
-    With KLL sketches of the default ``size``, a cut's position is typically within 0.01% of the exact one.
-    """
-    shares = F.lit([cut_no / parts for cut_no in range(1, parts)])
-    grouped = rows.select(*names, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-    values = grouped.select("group", slot_values(names)).where(all_finite(["value"]))
-    partial = values.groupBy("slot", "group").agg(
-        F.count("*").alias("total"), F.kll_sketch_agg_double(F.col("value").cast("double"), size).alias("sketch")
-    )
-    merged = partial.groupBy("slot").agg(
-        F.sum("total").alias("total"), F.kll_merge_agg_double("sketch", size).alias("sketch")
-    )
-    quantiles = F.kll_sketch_get_quantile_double("sketch", shares)
-    cuts = merged.select("slot", "total", F.posexplode(quantiles).alias("position", "cut_value"))
-    return cuts.select(
-        slot_name("slot", names).alias("feature"),
-        (F.col("position") + 1).alias("cut_no"),
-        "total",
-        "cut_value",
-    )
+    """Values that cut each feature's finite values into equal parts; by default, well within 0.1% of them."""
+    values = rows.select(slot_values(names)).where(all_finite(["value"]))
+    sketched = _quantiles(values, "slot", "value", [cut_no / parts for cut_no in range(1, parts)], size)
+    cuts = sketched.select("slot", "total", F.posexplode("quantiles").alias("position", "cut_value"))
+    cut_no = (F.col("position") + 1).alias("cut_no")
+    return cuts.select(slot_name("slot", names).alias("feature"), cut_no, "total", "cut_value")
 
 
-def risk_quantiles(predictions: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """The median, 90th and 99th percentile of each state's N leave probabilities, within N/accuracy."""
+def risk_quantiles(predictions: DataFrame, size: int = 2500) -> DataFrame:
+    """The median, 90th and 99th percentile of each state's scores; by default, well within 0.5% of its rows."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     scores = predictions.select("state", stored_p_leave()).where(is_probability())
-    quantiles = F.percentile_approx("p_leave", list(shares.values()), accuracy)
-    return scores.groupBy("state").agg(
-        F.count("*").alias("total"), *(quantiles[at].alias(name) for at, name in enumerate(shares))
-    )
+    sketched = _quantiles(scores, "state", "p_leave", list(shares.values()), size)
+    return sketched.select("state", "total", *(F.col("quantiles")[at].alias(name) for at, name in enumerate(shares)))
 
 
 def customers_by_state(predictions: DataFrame, precision: int = 14) -> DataFrame:
@@ -55,16 +41,23 @@ def customers_by_state(predictions: DataFrame, precision: int = 14) -> DataFrame
     states' sketches are merged for the overall row, so the store is read once.
     """
     counted = {"customers": F.col("customer_id"), "leaver_customers": F.when(leaves(), F.col("customer_id"))}
-    states = predictions.groupBy("state").agg(
-        F.count("*").alias("total"),
-        *(F.hll_sketch_agg(ids, precision).alias(name) for name, ids in counted.items()),
+    shards = _by_shard(predictions.select("state", "customer_id", "prediction"), "state").agg(
+        F.count("*").alias("total"), *(F.hll_sketch_agg(ids, precision).alias(name) for name, ids in counted.items())
     )
-    store = states.agg(
-        F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
-        *(F.hll_union_agg(name).alias(name) for name in counted),
-    )
-    sketches = states.withColumn("overall", F.lit(False)).unionByName(
-        store.withColumn("overall", F.lit(True)), allowMissingColumns=True
-    )
-    estimates = (F.hll_sketch_estimate(name).alias(name) for name in counted)
-    return sketches.select("overall", "state", "total", *estimates)
+    merged = [F.coalesce(F.sum("total"), F.lit(0)).alias("total")]
+    merged += [F.hll_union_agg(name).alias(name) for name in counted]
+    states = shards.groupBy("state").agg(F.lit(False).alias("overall"), *merged)
+    sketches = states.unionByName(states.agg(F.lit(True).alias("overall"), *merged), allowMissingColumns=True)
+    return sketches.select("overall", "state", "total", *(F.hll_sketch_estimate(name).alias(name) for name in counted))
+
+
+def _quantiles(rows: DataFrame, group: str, value: str, shares: list[float], size: int) -> DataFrame:
+    """Each group's exact ``total`` and its ``quantiles`` from a KLL sketch, which are values that occur."""
+    sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), size)
+    shards = _by_shard(rows, group).agg(F.count("*").alias("total"), sketch.alias("sketch"))
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), F.lit(shares))
+    return shards.groupBy(group).agg(F.sum("total").alias("total"), quantiles.alias("quantiles"))
+
+
+def _by_shard(rows: DataFrame, group: str) -> GroupedData:
+    return rows.withColumn("_shard", F.spark_partition_id() % _SHARDS).groupBy(group, "_shard")

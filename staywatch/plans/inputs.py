@@ -77,7 +77,8 @@ class Replay:
         recorded = records(spark, warehouse)
         moment = F.lit(split_at) if split_at else _middle(recorded)
         in_waves = recorded.withColumn("wave", (F.col("sent_at") >= moment).cast("int"))
-        return cls(spark, in_waves.write.partitionBy("wave").parquet)
+        # Small row groups let many tasks share the parsing of one file.
+        return cls(spark, in_waves.write.option("parquet.block.size", 4 * 2**20).partitionBy("wave").parquet)
 
     @classmethod
     def of_files(cls, spark: SparkSession, warehouse: str, table: str) -> "Replay":

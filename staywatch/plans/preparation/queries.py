@@ -9,6 +9,7 @@ from staywatch.operators.categories import CategoryCodes
 from staywatch.operators.splitting import with_side
 from staywatch.plans import inputs
 from staywatch.schemas import CATEGORIES, FEATURES
+from staywatch.sources.csv_files import parse_lines
 from staywatch.sources.warehouse import read_table, table_path
 from staywatch.sources.workspace import Workspace, materialized
 
@@ -59,8 +60,9 @@ def string_index(spark: SparkSession, warehouse: str) -> DataFrame:
 def index_new_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """The codes that the training files give to the texts in the scoring files, unseen ones included."""
     codes = Workspace(spark) / "codes"
-    preparation.learn_codes(spark, inputs.csv_folder(spark, warehouse, "training_csv"), codes)
-    return preparation.apply_codes(spark, inputs.csv_folder(spark, warehouse, "scoring_csv"), codes)
+    known, new = (parse_lines(read_table(spark, warehouse, table)) for table in ("training_csv", "scoring_csv"))
+    CategoryCodes.fit(cleaning.clean(known)).save(codes)
+    return CategoryCodes.load(spark, codes).coverage(new)
 
 
 def scale_features(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -96,8 +96,12 @@ def score_stream_from_attributes(spark: SparkSession, warehouse: str) -> DataFra
 def stream_drop_resends(spark: SparkSession, warehouse: str) -> DataFrame:
     """The store that the live forest fills by scoring each distinct message once."""
     store = Workspace(spark) / "store"
-    replay = Replay.of_topic(spark, warehouse)
-    replay.through(scoring.score_distinct_messages, model=forest_address(warehouse), store=store)
+    Replay.of_topic(spark, warehouse).through(
+        scoring.score_distinct_messages,
+        model=forest_address(warehouse),
+        store=store,
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )
     stored = Table(spark, store).read()
     return stored.select("customer_id", "state", "label_index", stored_p_leave(), "prediction")
 

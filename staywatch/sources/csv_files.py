@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import read_numbers
-from staywatch.functions.vectors import with_column_once
+from staywatch.functions.projection import with_column_once
 from staywatch.schemas import CSV_LINE, CSV_ROW, FEATURES, STRING, schema_of
 from staywatch.sources.workspace import materialized
 
@@ -59,11 +59,11 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & (F.trim("line_text") != "")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The typed data rows of a line table, each with the columns that say where its line stands."""
+def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """The typed data rows of a line table, with those of its own columns that are named in ``keep``."""
     cells = F.from_csv("line_text", _CELLS.simpleString(), _DIALECT)
     parsed = with_column_once(lines.where(is_data_line()), "cells", cells)
-    return parsed.select(*lines.columns, "cells.*").withColumns(read_numbers(FEATURES))
+    return parsed.select(*keep, "cells.*").withColumns(read_numbers(FEATURES))
 
 
 def write_csv(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -86,6 +86,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     text = materialized(_read_text(spark, location))
     block = ["file_name", "block"]
     blocks = text.groupBy(*block).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    # These windows see one short row for each block of about 128 MB.
     so_far = {"line_no": Window.partitionBy("file_name").orderBy("block"), "line_id": Window.orderBy(*block)}
     shifts = blocks.withColumns({name: F.sum("lines").over(each) - F.col("last") for name, each in so_far.items()})
     numbered = text.join(shifts, block).withColumns({name: F.col(name) + F.col("position") for name in so_far})

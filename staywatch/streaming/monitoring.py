@@ -15,7 +15,6 @@ from staywatch.models.base import Model
 from staywatch.models.registry import load_model
 from staywatch.operators import messages
 from staywatch.operators.dashboard import running_charts
-from staywatch.session import configured
 from staywatch.sources.tables import Table
 from staywatch.sources.topics import open_topic
 from staywatch.streaming.batches import for_each_batch
@@ -73,6 +72,6 @@ def track_hours(
 def _keep_published(totals: DataFrame, report: str, checkpoint: str, every: str | None) -> StreamingQuery:
     table = Table(totals.sparkSession, report)
     table.create(totals.schema)
-    with configured(totals.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
-        # Every batch holds the complete totals, so writing one twice does no harm.
-        return for_each_batch(totals, lambda batch, _: table.replace(batch), checkpoint, every, "complete")
+    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+    # Every batch holds the complete totals, so writing one twice does no harm.
+    return for_each_batch(totals, lambda batch, _: table.replace(batch), checkpoint, every, "complete", settings)

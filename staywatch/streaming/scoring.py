@@ -15,7 +15,6 @@ from staywatch.models.registry import follow_model
 from staywatch.operators import messages
 from staywatch.operators.cleaning import with_label_index
 from staywatch.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, DOUBLE, FEATURES, PREDICTION, STRING, schema_of
-from staywatch.session import configured
 from staywatch.sources.csv_files import watch_csv
 from staywatch.sources.predictions import from_scored, open_store
 from staywatch.sources.tables import Table
@@ -66,12 +65,19 @@ def score_topic(
 
 
 def score_distinct_messages(
-    spark: SparkSession, topic: str, model: str, store: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: str,
+    model: str,
+    store: str,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int = 0,
 ) -> StreamingQuery:
     """Score each distinct message once, however much later its sender repeats it.
 
     Records are the same message if key and payload bytes are equal. A SHA-256 digest of each is kept as
     state. Copies are thinned out under a salt first, so a flood of one message doesn't reach a single task.
+    The state keeps the partitions that it starts with: ``state_partitions``, or else the session's number.
     """
     scorable = messages.scorable_messages(open_topic(spark, topic).stream())
     marks = {"digest": F.unhex(F.sha2("payload", 256)), "salt": F.pmod("record_id", F.lit(_RESEND_SALTS))}
@@ -86,8 +92,8 @@ def score_distinct_messages(
         else:
             store_scores(batch, commit)
 
-    with configured(spark, _STATE_ON_DISK):
-        return for_each_batch(distinct, handle, checkpoint, every)
+    width = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    return for_each_batch(distinct, handle, checkpoint, every, settings=_STATE_ON_DISK | width)
 
 
 def _storing_scores(

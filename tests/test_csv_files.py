@@ -1,5 +1,4 @@
 from staywatch.jobs import ingest
-from staywatch.schemas import CSV_ROW
 from staywatch.session import configured
 from staywatch.sources import csv_files
 from staywatch.sources.tables import Table
@@ -38,7 +37,7 @@ def test_unpacked_files_hold_the_lines_unchanged(spark, tmp_path):
 def test_files_and_line_tables_parse_alike(spark, awkward_warehouse, at):
     lines = read_table(spark, awkward_warehouse, "training_csv")
     csv_files.write_csv(lines, at("files"))
-    assert_same_rows(csv_files.read_csv(spark, at("files")), csv_files.parse_lines(lines).select(*CSV_ROW.names))
+    assert_same_rows(csv_files.read_csv(spark, at("files")), csv_files.parse_lines(lines))
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):

@@ -131,3 +131,11 @@ def test_codes_follow_frequency_then_text_and_survive_saving(spark, at, broadcas
     new_rows = small_frame(spark, zip([*"zabccq", None]), "state string")
     coded = CategoryCodes.load(spark, at("codes")).apply(new_rows, ["state"], broadcast_bytes)
     assert_same_rows(coded, zip([*"zabccq", None], [0.0, 1.0, 2.0, 3.0, 3.0, 4.0, 4.0]))
+
+
+def test_codes_learned_from_files_show_what_is_new_in_later_ones(spark, tmp_path, at):
+    warehouses.write_csv_file(tmp_path / "old" / "1.csv", [subscriber(), subscriber(state="BB", churn=None)])
+    warehouses.write_csv_file(tmp_path / "new" / "1.csv", [subscriber(state=state) for state in ("AA", "BB", "BB")])
+    preparation.learn_codes(spark, at("old"), at("codes"))
+    found = preparation.apply_codes(spark, at("new"), at("codes")).where("field = 'state'")
+    assert_same_rows(found, [("state", "AA", 1, True, 0.0), ("state", "BB", 2, False, 1.0)])

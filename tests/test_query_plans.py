@@ -34,6 +34,7 @@ def steps(plan: str, name: str) -> int:
         ("headline_figures", "prediction:double"),
         ("leave_probabilities", "probability:array<double>"),
         ("rate_by_service_calls", "customer_service_calls:string,prediction:double"),
+        ("approx_risk_quantiles", "state:string,probability:array<double>"),
         ("threshold_sweep", "label_index:string,probability:array<double>"),
     ],
 )
@@ -58,6 +59,12 @@ def test_no_needless_shuffles(plan_of_query, name, shuffles):
     assert steps(plan_of_query(name), "Exchange") == shuffles
 
 
+def test_the_overall_estimate_reuses_the_sketches_of_the_states(spark, sample_warehouse, plan_of):
+    estimates = named_queries()["approx_customers_by_state"](spark, sample_warehouse)
+    estimates.collect()
+    assert "ReusedExchange" in plan_of(estimates)
+
+
 def test_the_call_list_is_cut_short_before_the_shuffle(plan_of_query):
     assert re.search(r"row_number\(\), 100, Partial", plan_of_query("top_risk_by_state"))
 
