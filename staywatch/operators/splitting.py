@@ -10,6 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.functions.projection import with_column_once
+
 SEED = 42
 TRAIN = "train"
 TEST = "test"
@@ -25,9 +27,12 @@ def random_part(columns: Iterable[str], weights: Mapping[str | int, float], seed
     return F.coalesce(*choices, F.lit(last))
 
 
-def with_side(rows: DataFrame, weights: Mapping[str | int, float] = TRAIN_TEST, seed: int = SEED) -> DataFrame:
-    """Add ``side``, drawn from all of a row's columns; by default 70% ``train`` and 30% ``test``."""
-    return rows.withColumn("side", random_part(rows.columns, weights, seed))
+def with_side(
+    rows: DataFrame, weights: Mapping[str | int, float] = TRAIN_TEST, seed: int = SEED, by: Iterable[str] = ()
+) -> DataFrame:
+    """Add ``side``, by default 70% ``train`` and 30% ``test``. It is drawn from the columns ``by``, or from all."""
+    # A filter on the bare hash of so many columns can keep Spark's optimiser busy for many seconds.
+    return with_column_once(rows, "side", random_part(by or rows.columns, weights, seed))
 
 
 def side(rows: DataFrame, name: str | int) -> DataFrame:

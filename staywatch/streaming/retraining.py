@@ -14,8 +14,8 @@ from staywatch.models.classifiers import fit_model
 from staywatch.models.comparison import judge
 from staywatch.models.registry import Registry, follow_model
 from staywatch.operators import messages
-from staywatch.operators.cleaning import usable_rows
-from staywatch.operators.splitting import TEST, TRAIN, TRAIN_TEST, random_part, side
+from staywatch.operators.cleaning import with_label_index
+from staywatch.operators.splitting import TEST, TRAIN, side, with_side
 from staywatch.schemas import BIGINT, DOUBLE, FEATURES, INT, STRING, schema_of
 from staywatch.session import small_frame
 from staywatch.sources.subscribers import read_subscribers
@@ -45,7 +45,7 @@ def examples(labelled: DataFrame) -> DataFrame:
     subscriber table is always on the same side, and no model ever trains on a hold-out row.
     """
     usable = labelled.where(all_finite(FEATURES) & is_class("label_index"))
-    return usable.select(*FEATURES, "label_index", random_part(FEATURES, TRAIN_TEST).alias("side"))
+    return with_side(usable.select(*FEATURES, "label_index"), by=FEATURES)
 
 
 class Retrainer:
@@ -80,7 +80,7 @@ class Retrainer:
 
     def _challenge(self, attempt: int, seen: DataFrame, least_gain: float) -> dict:
         """Train on subscribers and messages, and judge on held-out messages: they show today's usage."""
-        known = examples(usable_rows(read_subscribers(self.spark, self.subscribers))).unionByName(seen)
+        known = examples(with_label_index(read_subscribers(self.spark, self.subscribers))).unionByName(seen)
         train = checkpointed(side(known, TRAIN).distinct())
         live, challenger = self.live(), fit_model(train)
         holdout = judge({"live": live, "challenger": challenger}, side(seen, TEST).distinct())
