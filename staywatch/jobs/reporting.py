@@ -1,5 +1,6 @@
 """Reporting on the prediction store, and publishing what the web pages load."""
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,13 +58,24 @@ def refresh_dashboard(spark: SparkSession, store: str, report: str) -> DataFrame
 
 
 def export_maps(spark: SparkSession, store: str, output: str) -> DataFrame:
-    """Write the grouped reports as JSON objects to the new folder ``output``, one subfolder per report.
+    """Write the grouped reports as JSON objects, ``<report>.json``, into the new folder ``output``.
 
-    Returns their entries as read back from there.
+    Further pages of an oversized report are named ``<report>.<page>.json``. Returns the entries as read back.
     """
     objects = dashboard.json_objects(dashboard.map_entries(read_predictions(spark, store)))
+    file_name = F.concat_ws(".", "report", F.nullif("page", F.lit(0)), F.lit("json"))
     with files.staged(spark, output) as draft:
-        objects.write.partitionBy("report").text(draft)
-    written = spark.read.text(output)
+        _write_named_files(objects.select(file_name.alias("name"), "json"), draft)
+    report_name = F.substring_index("_metadata.file_name", ".", 1).alias("report")
     entries = F.explode(F.from_json("value", "map<string, double>")).alias("entry_key", "entry_value")
-    return written.select("report", entries)
+    return spark.read.text(output).select(report_name, "value").select("report", entries)
+
+
+def _write_named_files(texts: DataFrame, folder: str) -> None:
+    """Write each row's text as the file ``name``. Spark picks its own file names, so they are changed afterwards."""
+    spark, parts = texts.sparkSession, posixpath.join(folder, "_parts")
+    texts.write.partitionBy("name").text(parts)
+    for partition in files.matching(spark, parts, "name=*"):
+        (part,) = files.matching(spark, posixpath.join(parts, partition), files.VISIBLE)
+        target = posixpath.join(folder, partition.removeprefix("name="))
+        files.move(spark, posixpath.join(parts, partition, part), target)

@@ -33,7 +33,8 @@ class Registry:
 
     def deploy(self, address: str) -> None:
         """Make a model the deployed one. It is loaded first, so a broken model never reaches a scorer."""
-        address = _resolved(self.spark, address)
+        folder, mark, name = _resolved(self.spark, address).partition("#")
+        address = files.qualified(self.spark, folder) + mark + name
         if address == self.deployed():
             return
         load_model(self.spark, address)

@@ -83,7 +83,7 @@ def map_entries(predictions: DataFrame) -> DataFrame:
 def json_objects(entries: DataFrame, entries_per_object: int = ENTRIES_PER_OBJECT) -> DataFrame:
     """Each ``report`` as the ``json`` text of one object, which is ``{}`` for an empty report.
 
-    A report too large for one row becomes several objects with different keys, which together hold it.
+    A report too large for one row becomes several objects with different keys, told apart by ``page``.
     """
     entries = checkpointed(entries)
     names = small_frame(entries.sparkSession, zip(REPORT_MAPS), "report string")
@@ -94,5 +94,4 @@ def json_objects(entries: DataFrame, entries_per_object: int = ENTRIES_PER_OBJEC
     is_entry = F.col("entry_key").isNotNull()
     page = F.when(is_entry, F.pmod(F.xxhash64("entry_key"), "pages")).otherwise(0)
     members = F.sort_array(F.collect_list(F.when(is_entry, F.struct("entry_key", "entry_value"))))
-    objects = sized.groupBy("report", page).agg(F.to_json(F.map_from_entries(members)).alias("json"))
-    return objects.select("report", "json")
+    return sized.groupBy("report", page.alias("page")).agg(F.to_json(F.map_from_entries(members)).alias("json"))

@@ -22,7 +22,7 @@ from staywatch.sources.topics import open_topic
 from staywatch.sources.warehouse import table_path
 from staywatch.sources.workspace import Workspace
 from staywatch.streaming import customers, intake, monitoring, retraining, scoring
-from staywatch.streaming.batches import catch_up, running
+from staywatch.streaming.batches import drain, running
 
 # When the candidate forest takes over from the live one.
 ROLLOVER_AT = datetime(2025, 4, 4, tzinfo=timezone.utc)
@@ -125,7 +125,7 @@ def stream_model_rollover(spark: SparkSession, warehouse: str, at: datetime = RO
         for wave, name in enumerate(["live", "candidate"]):
             registry.deploy(forest_address(warehouse, name))
             replay.deliver(wave)
-            catch_up(scorer)
+            drain(scorer)
     stored = _stored_records(spark, work / "store")
     return stored.select("record_id", "model_name", stored_p_leave(), "prediction")
 
@@ -175,7 +175,7 @@ def stream_retrain_and_promote(spark: SparkSession, warehouse: str) -> DataFrame
     with running(scoring.score_topic(spark, *scorer_places, every=_POLL, from_attributes=True)) as scorer:
         for wave in range(replay.waves):
             replay.deliver(wave)
-            catch_up(scorer)
+            drain(scorer)
             retraining.retrain_and_promote(spark, *trainer_places, least_new=1).awaitTermination()
     served = Table(spark, work / "store").read().groupBy(F.col("model_name").alias("challenger"))
     decisions = retraining.decision_table(spark, work / "training").read().drop("address")

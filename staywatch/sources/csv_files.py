@@ -17,7 +17,9 @@ from staywatch.schemas import CSV_LINE, CSV_ROW, FEATURES, STRING, schema_of
 from staywatch.sources.workspace import materialized
 
 _CELLS = schema_of(**dict.fromkeys(CSV_ROW.names, STRING))
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+
+# Only quotes are special inside quotes. The parser fails on a line with more cells than it has room for.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": "1000000", "mode": "PERMISSIVE"}
 _FILE_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 # For writing a whole line as one cell. The only special characters are line breaks, which no line holds.
@@ -67,13 +69,14 @@ def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def write_csv(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Unpack a line table into CSV files, with its data lines unchanged.
+    """Unpack a line table into CSV files that hold the same data rows.
 
     Each task writes its own piece under the standard header, so a huge file needs no shuffle and no
     single writer. Partition by ``file_name`` to keep the pieces of each file together.
     """
-    header = ",".join(CSV_ROW.names)
-    pieces = lines.where(is_data_line()).select(*partition_by, F.col("line_text").alias(header))
+    # Spark would take a line of only tabs or control characters for blank. An empty last cell keeps it a row.
+    line = F.regexp_replace("line_text", r"\A([\x00-\x20]++)\z", "$1,")
+    pieces = lines.where(is_data_line()).select(*partition_by, line.alias(",".join(CSV_ROW.names)))
     pieces.write.options(**_VERBATIM).partitionBy(*partition_by).csv(folder, header=True)
 
 

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system and full path, so that it means the same to any other application."""
+    system, path = _open(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def require_free(spark: SparkSession, location: str) -> None:
     """Fail if a file or folder is there."""
     if exists(spark, location):

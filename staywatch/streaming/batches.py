@@ -66,7 +66,7 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def catch_up(query: StreamingQuery) -> None:
+def drain(query: StreamingQuery) -> None:
     """Wait until a running query has worked off everything that arrived before this call."""
     # The first wait can be ended by a look at the source that began just before the data arrived.
     query.processAllAvailable()

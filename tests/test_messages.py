@@ -1,6 +1,7 @@
 """Payloads and topics. The broken payloads are made up for these tests."""
 
 import json
+from unittest.mock import MagicMock
 
 from staywatch.operators import messages
 from staywatch.operators.cleaning import with_label_index
@@ -71,11 +72,16 @@ def test_record_ids_stay_unique_over_deliveries(spark, at):
     assert tuples(counts) == [(20, 20, 10)]
 
 
-def test_a_kafka_address_names_servers_topic_and_options(spark):
-    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/usage?maxOffsetsPerTrigger=5")
-    assert topic.name == "usage"
-    assert topic.options["kafka.bootstrap.servers"] == "one:9092,two:9092"
-    assert topic.options["maxOffsetsPerTrigger"] == "5"
+def test_a_kafka_address_subscribes_from_the_earliest_record(spark):
+    session = MagicMock()
+    topics.open_topic(session, "kafka://one:9092,two:9092/usage?maxOffsetsPerTrigger=5").stream()
+    session.readStream.format.assert_called_once_with("kafka")
+    session.readStream.format().options.assert_called_once_with(
+        subscribe="usage",
+        startingOffsets="earliest",
+        maxOffsetsPerTrigger="5",
+        **{"kafka.bootstrap.servers": "one:9092,two:9092"},
+    )
 
 
 def test_kafka_rows_become_records_and_back(spark):

@@ -95,11 +95,10 @@ def test_a_dashboard_refresh_replaces_the_report(spark, at):
 def test_each_report_is_exported_as_one_json_object(spark, tmp_path, at):
     write_table(at("documents"), "prediction_docs", [document(1, state=None), document(2, state="null")])
     reporting.export_maps(spark, at("documents"), at("maps"))
-    written = {file.parent.name: json.loads(file.read_text()) for file in (tmp_path / "maps").glob("*/part-*")}
-    assert written == {
-        "report=leavers_by_state": {},
-        "report=stayers_by_state": {"null": 2},
-        "report=rate_by_intl_plan": {"No": 0},
+    assert {file.name: json.loads(file.read_text()) for file in (tmp_path / "maps").glob("*.json")} == {
+        "leavers_by_state.json": {},
+        "stayers_by_state.json": {"null": 2},
+        "rate_by_intl_plan.json": {"No": 0},
     }
 
 
@@ -107,6 +106,6 @@ def test_an_oversized_report_is_spread_over_several_objects(spark):
     entries = [("leavers_by_state", f"state {number}", 1.0) for number in range(100)]
     frame = small_frame(spark, entries, "report string, entry_key string, entry_value double")
     objects = dashboard.json_objects(frame, entries_per_object=25).where("report = 'leavers_by_state'")
-    pages = [json.loads(text) for _, text in tuples(objects)]
+    pages = [json.loads(text) for _, _, text in tuples(objects)]
     assert len(pages) == 4
     assert sorted(key for page in pages for key in page) == sorted(key for _, key, _ in entries)

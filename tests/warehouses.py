@@ -180,7 +180,7 @@ def _lines(dice: random.Random, people: list[dict]) -> list[dict]:
     files = {
         "plain.csv": [HEADER, "", "   ", HEADER, "AA,1", ",", csv_line(people[1]) + ",extra,cells"],
         "100% a+b=c: é.csv": [HEADER.upper().replace("_", " ")],
-        "no header text.csv": [""],
+        "no header text.csv": ["", "\t", '"a\x00b",1', "1," * 25_000],
         "quoted.csv": ['"State","a, b",É,é,, x', ",".join(f'"{people[2][name] or ""}"' for name in CSV_ROW.names)],
     }
     for row in people:
