@@ -1,11 +1,14 @@
-"""Checking delivered CSV files, given as a line table."""
+"""Checking what was delivered: CSV files (as a line table), topic records and labels."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.functions.outcomes import leaves, stays
 from staywatch.functions.text import csv_cells, normalized_name
+from staywatch.functions.times import whole_seconds_between
 from staywatch.operators.cleaning import is_complete
-from staywatch.schemas import CSV_LINE, CSV_ROW
+from staywatch.operators.ordering import with_max_before
+from staywatch.schemas import CSV_LINE, CSV_ROW, FEATURES
 from staywatch.sources.csv_files import is_data_line, parse_lines
 
 INCOMPLETE = "incomplete"
@@ -59,3 +62,31 @@ def load_summary(lines: DataFrame, dropped: DataFrame) -> DataFrame:
     return counts.withColumn(
         "kept_rows", F.col("data_rows") - F.col("incomplete_rows") - F.col("repeated_rows")
     )
+
+
+def delivery_summary(records: DataFrame, grace_seconds: int = 60) -> DataFrame:
+    """For each topic partition: its records, the offsets missing between them, and how late records came.
+
+    A record's delay is how much earlier it was sent than the newest one that arrived before it. It is late
+    if that exceeds ``grace_seconds``.
+    """
+    places = records.select("topic_partition", "topic_offset", "sent_at")
+    arrivals = with_max_before(places, ["topic_partition"], ["topic_offset"], F.col("sent_at"), "newest")
+    delay = F.greatest(whole_seconds_between("sent_at", "newest"), F.lit(0))
+    return arrivals.groupBy("topic_partition").agg(
+        F.count("*").alias("records"),
+        (F.max("topic_offset") - F.min("topic_offset") + 1 - F.count("*")).alias("missing_offsets"),
+        F.count_if(delay > grace_seconds).alias("late_records"),
+        F.max(delay).alias("longest_delay_seconds"),
+    )
+
+
+def label_conflicts(usable: DataFrame) -> DataFrame:
+    """The feature values that occur under both labels, with the number of rows under each.
+
+    Equal features get equal predictions, so the smaller number is wrong under any model.
+    """
+    labels = usable.groupBy(*FEATURES).agg(
+        F.count_if(leaves("label_index")).alias("left_rows"), F.count_if(stays("label_index")).alias("stayed_rows")
+    )
+    return labels.withColumn("certain_errors", F.least("left_rows", "stayed_rows")).where("certain_errors > 0")

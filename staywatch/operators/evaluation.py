@@ -19,9 +19,10 @@ def judged_scores(predictions: DataFrame, *columns: str) -> DataFrame:
     return scores.where(is_probability())
 
 
-def confusion(predictions: DataFrame) -> DataFrame:
-    """One row: the confusion matrix, accuracy, precision and recall of the rows with a class and a label."""
-    counts = predictions.where(is_class() & is_class("label_index")).agg(
+def confusion(predictions: DataFrame, *groups: str) -> DataFrame:
+    """Confusion matrix, accuracy, precision and recall of the rows with a class and a label; by group, if given."""
+    judged = predictions.where(is_class() & is_class("label_index"))
+    counts = judged.groupBy(*groups).agg(
         F.count("*").alias("judged"),
         F.count_if(leaves() & leaves("label_index")).alias("true_pos"),
         F.count_if(leaves() & stays("label_index")).alias("false_pos"),

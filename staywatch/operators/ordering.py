@@ -41,6 +41,15 @@ def with_total_before(
     return sliced.select(*rows.columns, total.alias(output))
 
 
+def with_max_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, output: str
+) -> DataFrame:
+    """Add the greatest ``value`` among the group's earlier rows, which is null for its first."""
+    sliced = _with_carry(_sliced(rows, group, order), group, F.max(value), F.max)
+    in_slice = F.max(value).over(_earlier(["_slice", *group], order))
+    return sliced.select(*rows.columns, F.greatest(in_slice, "_carry").alias(output))
+
+
 def with_previous(
     rows: DataFrame,
     key: Sequence[str],

@@ -14,6 +14,11 @@ def stored_accuracy(spark: SparkSession, warehouse: str) -> DataFrame:
     return evaluation.confusion(inputs.predictions(spark, warehouse))
 
 
+def accuracy_by_state(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Accuracy, precision and recall of the stored predictions in each state, to see where the model fails."""
+    return evaluation.confusion(inputs.predictions(spark, warehouse), "state")
+
+
 def stored_score_auc(spark: SparkSession, warehouse: str) -> DataFrame:
     """How well the stored scores rank real leavers above stayers, by state and overall."""
     return evaluation.auc_by_state(inputs.predictions(spark, warehouse))
@@ -60,3 +65,9 @@ def feature_drift(spark: SparkSession, warehouse: str) -> DataFrame:
 def scaling_disagreement(spark: SparkSession, warehouse: str) -> DataFrame:
     """By day, the predictions that change because senders scale features by their own spread."""
     return comparison.scaling_disagreement(Forest(spark, warehouse, "live"), inputs.records(spark, warehouse))
+
+
+def shadow_score_topic(spark: SparkSession, warehouse: str) -> DataFrame:
+    """By day, how the candidate forest would have done on the real messages, beside the live one."""
+    live, candidate = Forest(spark, warehouse, "live"), Forest(spark, warehouse, "candidate")
+    return comparison.shadow_run(live, candidate, inputs.records(spark, warehouse))

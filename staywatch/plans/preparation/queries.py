@@ -50,6 +50,11 @@ def feature_correlations(spark: SparkSession, warehouse: str) -> DataFrame:
     return profiling.correlations(inputs.usable_subscribers(spark, warehouse), [*FEATURES, "label_index"])
 
 
+def label_conflicts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The feature values that usable subscribers show under both labels, which no model can get right."""
+    return auditing.label_conflicts(inputs.usable_subscribers(spark, warehouse))
+
+
 def string_index(spark: SparkSession, warehouse: str) -> DataFrame:
     """State, both plans and the label of the clean subscribers, each with its code by frequency."""
     fields = [*CATEGORIES, "label"]

@@ -12,7 +12,7 @@ from staywatch.functions.outcomes import stored_p_leave, stored_p_stay
 from staywatch.functions.vectors import slot_columns
 from staywatch.jobs.scoring import publish_files
 from staywatch.models.registry import Registry
-from staywatch.operators import messages
+from staywatch.operators import auditing, messages
 from staywatch.operators.reports import state_overview
 from staywatch.plans import inputs
 from staywatch.plans.inputs import Replay, forest_address
@@ -41,6 +41,11 @@ def decode_messages(spark: SparkSession, warehouse: str) -> DataFrame:
     return decoded.select("record_id", "malformed", *ATTRIBUTES, "label_index", count, *slot_columns())
 
 
+def topic_delivery_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Lost and late records in each partition of the recorded topic."""
+    return auditing.delivery_summary(inputs.records(spark, warehouse))
+
+
 def publish_feature_messages(spark: SparkSession, warehouse: str) -> DataFrame:
     """The messages published for the scoring files, as read back from the topic."""
     topic = Workspace(spark) / "topic"

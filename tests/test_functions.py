@@ -19,7 +19,7 @@ def either_ansi_mode(spark, request):
         yield
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(0, 10**13), st.integers(1, 10**13)), min_size=50))
 @example([(part, total) for total in (32, 160, 800, 20000) for part in range(0, total, total // 32)])
 def test_percent_rounds_the_exact_fraction_half_up(spark, pairs):

@@ -83,7 +83,9 @@ def test_lookup_join_spreads_a_hot_key(spark):
     assert max(Counter(partition for key, partition in placed if key == -1).values()) <= 2000
 
 
-@pytest.mark.parametrize("name", ["stored_score_auc", "lift_by_decile", "feature_drift", "string_index"])
+@pytest.mark.parametrize(
+    "name", ["stored_score_auc", "lift_by_decile", "feature_drift", "string_index", "topic_delivery_audit"]
+)
 def test_ordered_queries_do_not_depend_on_slicing(spark, awkward_warehouse, name):
     query = named_queries()[name]
     assert_same_table(query(spark, awkward_warehouse), run_sql(statement_of(query), awkward_warehouse))
