@@ -1,7 +1,6 @@
 """Correcting stored probabilities so that they match how often subscribers really leave (Platt scaling)."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +10,10 @@ from staywatch.sources.workspace import checkpointed
 # Scores are kept this far from 0 and 1, where the log-odds are infinite.
 _MARGIN = 0.000001
 
+# A change in the loss of less than this share of it is rounding noise.
+_NOISE = 1e-11
+_MOST_PASSES = 200
+
 
 def log_odds(p_leave: str = "p_leave") -> Column:
     """The natural log-odds of a clamped probability."""
@@ -39,16 +42,45 @@ def recalibration(predictions: DataFrame) -> DataFrame:
 
 
 def _fit(levels: DataFrame) -> tuple[float | None, float | None]:
+    """Intercept and slope by Newton's method, halving any step that makes the loss worse.
+
+    That takes about seven passes. Spark ML's solvers can stop short of the maximum, or diverge on extreme scores.
+    """
     spans = levels.groupBy("left").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
     if len(spans) < 2 or spans[0].hi <= spans[1].lo or spans[1].hi <= spans[0].lo:
         return None, None
-    regression = LogisticRegression(labelCol="left", weightCol="total", regParam=0.0, tol=1e-12, maxIter=200)
-    fitted = regression.fit(levels.withColumn("features", array_to_vector(F.array("x"))))
-    return fitted.intercept, float(fitted.coefficients[0])
+    # Measuring from the middle of the overlap keeps the two parameters apart, however narrow the scores are.
+    centre = (max(span.lo for span in spans) + min(span.hi for span in spans)) / 2
+    centred = levels.withColumn("x", F.col("x") - centre)
+    best, least_loss, step = np.zeros(2), np.inf, np.zeros(2)
+    for _ in range(_MOST_PASSES):
+        loss, downhill, curvature = _measure(centred, *(best + step).tolist())
+        if loss > least_loss * (1 + _NOISE):
+            step /= 2
+            continue
+        best, least_loss, step = best + step, loss, np.linalg.solve(curvature, downhill)
+        if downhill @ step < loss * _NOISE:
+            at_centre, slope = (best + step).tolist()
+            return at_centre - slope * centre, slope
+    raise ArithmeticError(f"the correction did not settle in {_MOST_PASSES} passes")
+
+
+def _measure(levels: DataFrame, intercept: float, slope: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss of a correction, its negative gradient and its second derivatives, from one pass."""
+    x = F.col("x")
+    odds = intercept + slope * x
+    corrected = 1 / (1 + F.exp(-odds))
+    miss, spread = F.col("left") - corrected, corrected * (1 - corrected)
+    terms = (miss, miss * x, spread, spread * x, spread * x * x)
+    loss, *means = levels.agg(_log_loss(odds), *map(_mean, terms)).first()
+    return loss, np.array(means[:2]), np.array([means[2:4], means[3:]])
 
 
 def _log_loss(odds: Column) -> Column:
     """Aggregate: the mean log loss of these log-odds, in a form that can't overflow."""
     against = F.when(F.col("left") == 1, -odds).otherwise(odds)
-    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
-    return F.try_divide(F.sum(loss * F.col("total")), F.sum("total"))
+    return _mean(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
+
+
+def _mean(value: Column) -> Column:
+    return F.try_divide(F.sum(value * F.col("total")), F.sum("total"))

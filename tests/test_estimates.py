@@ -79,7 +79,26 @@ def test_recalibration_reaches_the_maximum_that_newton_finds(spark, warehouse):
         best += np.linalg.solve(design.T * (fitted * (1 - fitted)) @ design, design.T @ (left - fitted))
     losses = [-np.log(np.where(left == 1, each, 1 - each)).mean() for each in (scores, fitted)]
     (found,) = tuples(recalibrate_scores(spark, warehouse))
-    assert found == pytest.approx((len(left), *best, *losses), abs=1e-7)
+    assert found == pytest.approx((len(left), *best, *losses), abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("scores", "left"),
+    [
+        pytest.param(np.linspace(0.3, 0.7, 200), [0] * 99 + [1, 0] + [1] * 99, id="all but separated"),
+        pytest.param([0] * 10 + [1] * 10 + [0.4, 0.6], [1] + [0] * 10 + [1] * 9 + [0, 1], id="certain and wrong"),
+        pytest.param(0.3 + np.arange(6) * 1e-7, [0, 1, 0, 0, 1, 1], id="nearly constant"),
+        pytest.param([0.25] * 4 + [0.75] * 4, [1, 0, 0, 0, 1, 1, 1, 0], id="calibrated already"),
+    ],
+)
+def test_the_correction_leaves_no_gradient_in_hard_cases(spark, scores, left):
+    stored = [document(n, float(score), label_index=str(label)) for n, (score, label) in enumerate(zip(scores, left))]
+    found = recalibration(typed(frame(spark, "prediction_docs", stored))).first()
+    clamped = np.clip(scores, 0.000001, 0.999999)
+    x = np.log(clamped / (1 - clamped))
+    misses = left - 1 / (1 + np.exp(-found.intercept - found.slope * x))
+    assert (misses.mean(), (misses * (x - x.mean()) / x.std()).mean()) == pytest.approx((0, 0), abs=1e-9)
+    assert found.loss_after <= found.loss_before
 
 
 @pytest.mark.parametrize(
