@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from staywatch.models.registry import load_model
 from staywatch.operators.cleaning import scorable_rows
 from staywatch.operators.customers import unscored
-from staywatch.operators.ordering import with_leading_hash
+from staywatch.operators.ordering import earliest_id
 from staywatch.sources import predictions
 from staywatch.sources.predictions import open_store, store_table
 from staywatch.sources.subscribers import read_subscribers
 from staywatch.sources.tables import Table
 
 # These say when a row was written and not what it holds, so copies differ in them.
-_WRITE_DETAILS = ("stored_at", "doc_id", "stored_day", "stored_month")
+_WRITE_TIMES = ("stored_at", "stored_day", "stored_month")
 
 
 def load_documents(spark: SparkSession, source: str, store: str) -> DataFrame:
@@ -74,13 +74,14 @@ def compact(spark: SparkSession, store: str, output: str) -> DataFrame:
     stored = open_store(spark, store).read()
     if "copies" not in stored.columns:
         stored = stored.withColumns({"copies": F.lit(1), "last_stored_at": F.col("stored_at")})
-    details = [name for name in _WRITE_DETAILS if name in stored.columns]
-    content = stored.drop(*details, "copies", "last_stored_at").columns
-    merged = stored.groupBy(*with_leading_hash(content)).agg(
-        F.min(F.struct(*details)).alias("first"),
+    times = [name for name in _WRITE_TIMES if name in stored.columns]
+    content = stored.drop("doc_id", *times, "copies", "last_stored_at").columns
+    merged = stored.groupBy(*content).agg(
+        earliest_id("stored_at", "doc_id").alias("doc_id"),
         F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
         F.max(F.coalesce("last_stored_at", "stored_at")).alias("last_stored_at"),
+        *(F.min(name).alias(name) for name in times),
     )
-    table = store_table(spark, output) if "stored_month" in details else Table(spark, output)
-    table.replace(merged.select("*", "first.*").select(*stored.columns))
+    table = store_table(spark, output) if "stored_month" in times else Table(spark, output)
+    table.replace(merged.select(*stored.columns))
     return table.read()

@@ -14,20 +14,24 @@ from staywatch.operators.skew import HOT_KEY_ROWS, hot_key_test
 from staywatch.sources.workspace import checkpointed
 
 
-def with_leading_hash(key: Sequence[str]) -> list[Column | str]:
-    """The same grouping, led by the key's hash if it has several columns.
+def earliest_id(moment: str, row_id: str) -> Column:
+    """Aggregate: the smallest id among the rows with the earliest timestamp.
 
-    Picking a whole row from each group makes Spark sort by the key, and its fast sort looks only at the
-    first column. A hash there settles nearly every comparison.
+    Both are packed into one decimal. With a struct, Spark would have to sort the groups instead of hashing them.
     """
-    return [F.xxhash64(*key).alias("_hash"), *key] if len(key) > 1 else [*key]
+
+    def shifted(timestamp: str) -> str:
+        return f"CAST(unix_micros({timestamp}) AS DECIMAL(18, 0)) * {2**64}BD"
+
+    return F.expr(f"bigint(min({shifted(moment)} + {row_id}) - {shifted(f'min({moment})')})")
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in ``order``. Each task reduces its own rows first, so hot keys are cheap."""
     others = [name for name in rows.columns if name not in key]
-    last_row = F.max_by(F.struct(*others), F.struct(*order))
-    kept = rows.groupBy(*with_leading_hash(key)).agg(last_row.alias("_row"))
+    # Spark sorts by the key here, and its fast sort sees only the first column. A hash there decides at once.
+    groups = [F.xxhash64(*key), *key] if len(key) > 1 else key
+    kept = rows.groupBy(*groups).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
     return kept.select(*key, "_row.*").select(*rows.columns)
 
 

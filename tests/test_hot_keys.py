@@ -43,6 +43,14 @@ def test_only_large_keys_are_hot(spark, events):
     assert_same_rows(rows.where(hot_key_test(rows, ["key"], 100)).select("key").distinct(), [("hot",), (None,)])
 
 
+def test_the_earliest_id_is_exact_at_the_ends_of_both_ranges(spark):
+    tick = timedelta(microseconds=1)
+    ids = [(0, 2**63 - 1), (0, 2**63 - 2), (1, -(2**63))]
+    rows = [(year, START.replace(year=year) + tick * later, id) for year in (1900, 9999) for later, id in ids]
+    found = small_frame(spark, rows, "year int, at timestamp, id bigint").groupBy("year")
+    assert_same_rows(found.agg(ordering.earliest_id("at", "id")), [(1900, 2**63 - 2), (9999, 2**63 - 2)])
+
+
 def test_totals_run_across_slices(spark, events):
     totals, expected = Counter(), []
     for event in sorted(events, key=lambda event: (-event[1], event[2])):

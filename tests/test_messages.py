@@ -46,6 +46,7 @@ def test_a_message_cut_anywhere_is_malformed_and_has_no_members(spark):
 
 
 def test_the_first_failing_check_gives_the_reason(spark):
+    # The corrupted payloads are made up for this test.
     cases = {
         payload(): (None, None),
         None: ("malformed", "malformed"),

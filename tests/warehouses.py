@@ -177,6 +177,7 @@ def _misspelled(dice: random.Random, row: dict) -> dict:
 
 
 def _lines(dice: random.Random, people: list[dict]) -> list[dict]:
+    # Damaged lines and odd headers, made up for the tests.
     files = {
         "plain.csv": [HEADER, "", "   ", HEADER, "AA,1", ",", csv_line(people[1]) + ",extra,cells"],
         "100% a+b=c: é.csv": [HEADER.upper().replace("_", " ")],
@@ -193,6 +194,7 @@ def _lines(dice: random.Random, people: list[dict]) -> list[dict]:
 
 def _records(dice: random.Random, people: list[dict]) -> list[dict]:
     whole = payload()
+    # Corrupted payloads, made up for the tests.
     broken = [None, b"", b" ", b"{}", b"null", b"17", b"[1, 2]", b"[" + whole + b"]", whole[:-1], whole[:40]]
     broken += [whole.replace(b"AA", b"\xd1"), payload(extra={"features": [1]}), whole.replace(b"state", b"State")]
     for features in (None, 3, "[1]", {"a": 1}, [], [1] * 15, [1] * 17, [None] * 16, [NAN] * 16, [-INFINITY] * 16):
