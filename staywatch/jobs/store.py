@@ -23,7 +23,9 @@ def load_documents(spark: SparkSession, source: str, store: str) -> DataFrame:
     if table.is_written():
         # The bounds reach the Parquet scan, so a small load reads little of a large store.
         first, last = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
-        known = table.read().select("doc_id").where(F.col("doc_id").between(F.lit(first), F.lit(last)))
+        in_bounds = table.read().where(F.col("doc_id").between(F.lit(first), F.lit(last)))
+        # Rows that a scorer wrote are numbered by another source, and say nothing about these documents.
+        known = in_bounds.where(F.col("unreadable").isNotNull()).select("doc_id")
         documents = documents.join(known, "doc_id", "left_anti")
     table.append(predictions.from_documents(documents))
     return table.read()

@@ -1,6 +1,7 @@
 """Keeping and checking what arrives on the topic, without scoring it."""
 
 import logging
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from staywatch.streaming.batches import append_to_files, cached, for_each_batch
 
 _log = logging.getLogger(__name__)
 
+# Rejects are rare and scattered over all tasks. They are gathered, so that a batch doesn't leave many tiny files.
+_REJECTS_PER_FILE = 50_000
+
 
 def archive_topic(
     spark: SparkSession, topic: str, archive: str, checkpoint: str, every: str | None = None
@@ -53,7 +57,8 @@ def setting_rejects_aside(
             if accepted:
                 accept(batch.where(~is_rejected).drop("reason"), commit)
             if rejected:
-                quarantine.append(batch.where(is_rejected).select(*REJECT.names), commit)
+                bad = batch.where(is_rejected).select(*REJECT.names)
+                quarantine.append(bad.repartition(math.ceil(rejected / _REJECTS_PER_FILE)), commit)
         _log.info("batch %s: %d records accepted, %d rejected", commit, accepted, rejected)
 
     return handle

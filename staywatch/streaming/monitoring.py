@@ -1,7 +1,8 @@
 """Running totals over the scored topic, published as a table after every batch.
 
 The totals are Spark's streaming state: one small row per bar or hour. There is no watermark, so a record
-counts where it belongs however late it comes.
+counts where it belongs however late it comes. The model is loaded when a job starts, so restart
+the job after a deployment.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -24,18 +24,24 @@ from staywatch.sources.topics import open_topic
 from staywatch.sources.workspace import checkpointed
 from staywatch.streaming.batches import for_each_batch
 
-DECISION = schema_of(
-    attempt=INT,
-    labelled_messages=BIGINT,
-    train_rows=BIGINT,
-    holdout_rows=BIGINT,
-    live_model=STRING,
-    live_accuracy=DOUBLE,
-    challenger=STRING,
-    challenger_accuracy=DOUBLE,
-    promoted=BooleanType(),
-    address=STRING,
-)
+
+class Decision(NamedTuple):
+    """One attempt to beat the deployed model. ``address`` is where a promoted challenger was saved."""
+
+    attempt: int
+    labelled_messages: int
+    train_rows: int
+    holdout_rows: int
+    live_model: str
+    live_accuracy: float | None
+    challenger: str
+    challenger_accuracy: float | None
+    promoted: bool
+    address: str | None
+
+
+_DECISION_TYPES = (INT, BIGINT, BIGINT, BIGINT, STRING, DOUBLE, STRING, DOUBLE, BooleanType(), STRING)
+DECISION = schema_of(**dict(zip(Decision._fields, _DECISION_TYPES, strict=True)))
 
 
 def examples(labelled: DataFrame) -> DataFrame:
@@ -67,39 +73,44 @@ class Retrainer:
     def take(self, batch: DataFrame, commit: str, least_new: int, least_gain: float) -> None:
         """Add a batch of examples, and try a challenger once ``least_new`` have come since the last one."""
         self.messages.append(batch, commit)
-        seen = self.messages.read()
-        total = seen.count()
-        last = self.decisions.read().orderBy(F.desc("attempt")).first()
-        decision = last.asDict() if last else {"attempt": 0, "labelled_messages": 0, "promoted": False}
-        if total - decision["labelled_messages"] >= max(1, least_new):
-            decision = self._challenge(decision["attempt"] + 1, seen, least_gain) | {"labelled_messages": total}
-            row = [decision[name] for name in DECISION.names]
-            self.decisions.append(small_frame(self.spark, [row], DECISION), commit)
-        if decision["promoted"] and self.decisions.has(commit):
-            self.registry.deploy(decision["address"])
-
-    def _challenge(self, attempt: int, seen: DataFrame, least_gain: float) -> dict:
+        last = self._last_decision()
+        attempts, used = (last.attempt, last.labelled_messages) if last else (0, 0)
+        collected = self.messages.read().count()
+        if collected - used >= max(1, least_new):
+            last = self._challenge(attempts + 1, collected, least_gain)
+            self.decisions.append(small_frame(self.spark, [last], DECISION), commit)
+        if self.decisions.has(commit) and last.promoted:
+            self.registry.deploy(last.address)
+
+    def _last_decision(self) -> Decision | None:
+        row = self.decisions.read().orderBy(F.desc("attempt")).first()
+        return Decision(*row) if row else None
+
+    def _challenge(self, attempt: int, collected: int, least_gain: float) -> Decision:
         """Train on subscribers and messages, and judge on held-out messages: they show today's usage."""
+        seen = self.messages.read()
         known = examples(with_label_index(read_subscribers(self.spark, self.subscribers))).unionByName(seen)
         train = checkpointed(side(known, TRAIN).distinct())
         live, challenger = self.live(), fit_model(train)
         holdout = judge({"live": live, "challenger": challenger}, side(seen, TEST).distinct())
         promoted = holdout.correct["challenger"] - holdout.correct["live"] > least_gain * holdout.rows
         name = f"retrained-{attempt}"
-        address = posixpath.join(self.folder, "models", uuid.uuid4().hex, name)
+        # An attempt that is repeated after a crash must not meet the model that it saved before.
+        address = posixpath.join(self.folder, "models", uuid.uuid4().hex, name) if promoted else None
         if promoted:
             challenger.save(self.spark, address)
-        return {
-            "attempt": attempt,
-            "train_rows": train.count(),
-            "holdout_rows": holdout.rows,
-            "live_model": live.name,
-            "live_accuracy": holdout.accuracy("live"),
-            "challenger": name,
-            "challenger_accuracy": holdout.accuracy("challenger"),
-            "promoted": promoted,
-            "address": address if promoted else None,
-        }
+        return Decision(
+            attempt=attempt,
+            labelled_messages=collected,
+            train_rows=train.count(),
+            holdout_rows=holdout.rows,
+            live_model=live.name,
+            live_accuracy=holdout.accuracy("live"),
+            challenger=name,
+            challenger_accuracy=holdout.accuracy("challenger"),
+            promoted=promoted,
+            address=address,
+        )
 
 
 def decision_table(spark: SparkSession, folder: str) -> Table:

@@ -73,7 +73,7 @@ def score_distinct_messages(
     every: str | None = None,
     state_partitions: int = 0,
 ) -> StreamingQuery:
-    """Score each distinct message once, however much later its sender repeats it.
+    """Score each distinct message once, however much later its sender repeats it. Unscorable ones are skipped.
 
     Records are the same message if key and payload bytes are equal. A SHA-256 digest of each is kept as
     state. Copies are thinned out under a salt first, so a flood of one message doesn't reach a single task.

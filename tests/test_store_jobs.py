@@ -45,6 +45,14 @@ def test_catching_up_leaves_earlier_rows_alone_and_happens_once(spark, at, loade
     assert loaded.read().select("doc_id").distinct().count() == loaded.read().count() == 6
 
 
+def test_a_scored_row_does_not_keep_out_a_document_with_its_id(spark, at, loaded, empty_warehouse):
+    write_table(at("subscribers"), "subscribers", [subscriber(customer_id=9)])
+    added = store.catch_up(spark, at("subscribers"), f"{empty_warehouse}#live", loaded.location).first()
+    write_table(at("documents"), "prediction_docs", [document(added.doc_id, customer_id=8)])
+    found = store.load_documents(spark, at("documents"), loaded.location)
+    assert_same_rows(found.select("customer_id"), zip([1, 2, 3, 8, 9]))
+
+
 def test_rescoring_twice_gives_the_same_store(spark, loaded, empty_warehouse):
     once = store.rescore(spark, f"{empty_warehouse}#candidate", loaded.location)
     assert_same_rows(
