@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staywatch import __doc__ as summary
 from staywatch.jobs import ingest, preparation, reporting, scoring, store, training
 from staywatch.plans.catalog import named_queries, run_query
-from staywatch.session import build_session
+from staywatch.session import PACK_FILES_BY_SIZE, build_session
 from staywatch.sources.tables import publish
 from staywatch.streaming import customers, intake, monitoring, retraining
 from staywatch.streaming import scoring as stream_scoring
@@ -122,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, show, save = options.pop("command"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staywatch").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"staywatch {command}")
+    spark = SparkSession.getActiveSession() or build_session(f"staywatch {command}", PACK_FILES_BY_SIZE)
     result = COMMANDS[command](spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -1,13 +1,18 @@
-"""Adding a costly column so that it is computed only once."""
+"""Having costly columns computed only once per row.
+
+Spark copies a projected expression into every filter that uses it, so a parsed value would be parsed again for each
+condition. It doesn't do that with the output of a generator.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but the value is computed once per row however often it is used.
-
-    Spark copies a projected expression into every filter that uses it, so a parsed message would be parsed
-    again for each condition. It doesn't do that with the output of a generator.
-    """
+    """Like ``withColumn``, but the value is computed once however often it is used."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def once(*columns: Column | str) -> Column:
+    """For ``select``: these columns, each computed once however often it is used, and even if it isn't."""
+    return F.inline(F.array(F.struct(*columns)))

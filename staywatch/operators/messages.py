@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import all_finite
-from staywatch.functions.projection import with_column_once
+from staywatch.functions.projection import once, with_column_once
 from staywatch.schemas import ATTRIBUTES, DOUBLES, FEATURES, NUMBER_TYPES, STRING, schema_of
 
 MEMBERS = (*ATTRIBUTES, "features", "label_index")
@@ -35,20 +35,21 @@ def decode(records: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
     """
     wire_types = {name: DOUBLES if name == "features" else STRING for name in (*members, _UNPARSED)}
     parsed = with_column_once(records, "_parsed", F.from_json(payload_text(), schema_of(**wire_types), _JSON))
-    checked = with_column_once(parsed, "_message", F.when(_is_object(), F.col("_parsed")))
-    malformed = F.col("_message").isNull().alias("malformed")
-    return checked.select(*records.columns, malformed, *map(_member, members))
+    typed = parsed.select(*records.columns, _is_malformed().alias("malformed"), *map(_member, members))
+    # The parser may have read some members before it met the fault.
+    trusted = (F.expr(f"IF(malformed, NULL, {name}) AS {name}") for name in members)
+    return typed.select(*records.columns, once("malformed", *trusted))
 
 
-def _is_object() -> Column:
+def _is_malformed() -> Column:
     """The parser also complains about ``features`` of the wrong type, so a complaint gets a second look."""
     doubted = F.col("_parsed")[_UNPARSED]
     syntax_only = F.from_json(doubted, schema_of(**{_UNPARSED: STRING}), _JSON)
-    return doubted.isNull() | syntax_only[_UNPARSED].isNull()
+    return F.col("_parsed").isNull() | syntax_only[_UNPARSED].isNotNull()
 
 
 def _member(name: str) -> Column:
-    member = f"_message.{name}"
+    member = f"_parsed.{name}"
     if name not in NUMBER_TYPES:
         return F.expr(f"{member} AS {name}")
     # The parser hands a bare NaN or Infinity over with quotes around it.

@@ -17,6 +17,7 @@ from staywatch.operators.reports import state_overview
 from staywatch.plans import inputs
 from staywatch.plans.inputs import Replay, forest_address
 from staywatch.schemas import ATTRIBUTES
+from staywatch.session import PACK_FILES_BY_SIZE, configured
 from staywatch.sources.tables import Table
 from staywatch.sources.topics import open_topic
 from staywatch.sources.warehouse import table_path
@@ -115,7 +116,8 @@ def score_arriving_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """The store that the live forest fills as the scoring files land in a folder."""
     store = Workspace(spark) / "store"
     replay = Replay.of_files(spark, warehouse, "scoring_csv")
-    replay.through(scoring.score_folder, model=forest_address(warehouse), store=store)
+    with configured(spark, PACK_FILES_BY_SIZE):
+        replay.through(scoring.score_folder, model=forest_address(warehouse), store=store)
     stored = Table(spark, store).read()
     return stored.select("file_name", "state", "account_length", "label_index", "p_leave", "prediction")
 

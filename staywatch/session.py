@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Spark counts opening a file as 4 MB of reading. CSV is so slow to parse that, among many small files, this would
+# leave a few tasks with all the larger ones.
+PACK_FILES_BY_SIZE = {"spark.sql.files.openCostInBytes": "256k"}
+
 # Results never depend on these settings, so the jobs also run in a session that someone else built.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -31,9 +35,10 @@ def build_session(app_name: str = "staywatch", settings: Mapping[str, str] | Non
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the earlier ones back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    current = {key: spark.conf.get(key, None) for key in settings}
+    earlier = {key: value for key, value in current.items() if value != settings[key]}
+    for key in earlier:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

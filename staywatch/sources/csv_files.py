@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import read_numbers
-from staywatch.functions.projection import with_column_once
+from staywatch.functions.projection import once, with_column_once
 from staywatch.schemas import CSV_LINE, CSV_ROW, FEATURES, STRING, schema_of
 from staywatch.sources.workspace import materialized
 
 _CELLS = schema_of(**dict.fromkeys(CSV_ROW.names, STRING))
+_PIECES_OF = "file_name="
 
 # Only quotes are special inside quotes. The parser fails on a line with more cells than it has room for.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": "1000000", "mode": "PERMISSIVE"}
@@ -35,7 +36,7 @@ _VERBATIM = {
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """The typed data rows of a CSV file, or of all files under a folder."""
     cells = spark.read.schema(_CELLS).options(**_FILE_OPTIONS).csv(location)
-    return cells.withColumns(read_numbers(FEATURES))
+    return _typed(cells)
 
 
 def watch_csv(spark: SparkSession, folder: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
@@ -43,17 +44,22 @@ def watch_csv(spark: SparkSession, folder: str, batch_bytes: int = 64 * 2**30) -
     reader = spark.readStream.schema(_CELLS).options(**_FILE_OPTIONS, maxBytesPerTrigger=batch_bytes)
     # A file that is moved in keeps its date, and by default Spark passes over files that look a week old.
     cells = reader.option("maxFileAge", "36500d").csv(folder)
-    return cells.withColumns({**read_numbers(FEATURES), "file_name": _file_name()})
+    return _typed(cells.withColumn("file_name", _file_name()))
+
+
+def _typed(cells: DataFrame) -> DataFrame:
+    return cells.withColumns(read_numbers(FEATURES)).select(once(*cells.columns))
 
 
 def _file_name() -> Column:
     """The name of a row's file. A large file may come in pieces, in a folder ``file_name=<name>``."""
-    pieces_of = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    return _unescaped(F.when(pieces_of != "", _unescaped(pieces_of)).otherwise(F.col("_metadata.file_name")))
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    whole = _unescaped(F.substr(folder, F.lit(len(_PIECES_OF) + 1)))
+    return _unescaped(F.when(folder.startswith(_PIECES_OF), whole).otherwise(F.col("_metadata.file_name")))
 
 
 def _unescaped(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def is_data_line() -> Column:
@@ -65,7 +71,7 @@ def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """The typed data rows of a line table, with those of its own columns that are named in ``keep``."""
     cells = F.from_csv("line_text", _CELLS.simpleString(), _DIALECT)
     parsed = with_column_once(lines.where(is_data_line()), "cells", cells)
-    return parsed.select(*keep, "cells.*").withColumns(read_numbers(FEATURES))
+    return _typed(parsed.select(*keep, "cells.*"))
 
 
 def write_csv(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:

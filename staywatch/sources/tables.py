@@ -15,10 +15,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from staywatch.session import configured
 from staywatch.sources import files
 
 _SCHEMA_FILE = "_schema.json"
 
+# A task that may keep a file open for each of its few partitions doesn't have to sort its rows first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 class Table:
     """The table at a location. Plain Parquet files can be read through it too, but not changed."""
@@ -65,7 +69,7 @@ class Table:
         if unknown:
             raise ValueError(f"{self.location} holds no {', '.join(unknown)}")
         with files.staged(self.spark, posixpath.join(self._folder(version), _commit_folder(commit))) as draft:
-            rows.write.parquet(draft, partitionBy=self.partition_by)
+            self._write(rows, draft)
             if self._version() != version:
                 raise RuntimeError(f"{self.location} was replaced while rows were being appended")
 
@@ -76,7 +80,7 @@ class Table:
         commits = self.commit_count()
         with files.staged(self.spark, self._folder(self._next_version())) as draft:
             files.write_text(self.spark, posixpath.join(draft, _SCHEMA_FILE), rows.schema.json())
-            rows.write.parquet(posixpath.join(draft, _commit_folder(commit)), partitionBy=self.partition_by)
+            self._write(rows, posixpath.join(draft, _commit_folder(commit)))
             if self.commit_count() != commits:
                 raise RuntimeError(f"{self.location} was appended to while it was being replaced")
 
@@ -85,6 +89,10 @@ class Table:
         version = self._version()
         return 0 if version is None else files.count_matching(self.spark, self._folder(version), "commit=*")
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        with configured(rows.sparkSession, _OPEN_FILES if self.partition_by else {}):
+            rows.write.parquet(folder, partitionBy=self.partition_by)
+
     def _version(self) -> int | None:
         """The newest version. The folder is listed once; after that only later numbers are looked for."""
         if self._newest is None:

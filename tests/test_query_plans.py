@@ -6,8 +6,13 @@ import pytest
 
 from staywatch.models.forest import Forest
 from staywatch.operators import messages
+from staywatch.operators.cleaning import usable_rows
 from staywatch.plans import inputs
 from staywatch.plans.catalog import named_queries
+from staywatch.schemas import NUMBER_TYPES
+from staywatch.session import configured
+from staywatch.sources.csv_files import read_csv
+from tests.warehouses import write_csv_file
 
 
 @pytest.fixture
@@ -74,9 +79,16 @@ def test_no_pairing_of_all_rows_and_no_python(plan_of_query, name):
     assert not re.search("CartesianProduct|NestedLoop|Python", plan_of_query(name))
 
 
+def test_cleaning_does_not_read_the_numbers_of_a_csv_row_again(spark, tmp_path, plan_of):
+    write_csv_file(tmp_path / "1.csv", [])
+    assert plan_of(usable_rows(read_csv(spark, str(tmp_path)))).count("try_cast(total_day_minutes") == 1
+
+
 def test_a_message_is_parsed_and_scored_once_whatever_follows(spark, empty_warehouse, plan_of):
     scorable = messages.scorable_messages(inputs.records(spark, empty_warehouse))
     scored = Forest(spark, empty_warehouse, "live").score_features(scorable)
-    plan = plan_of(scored.where("prediction = 1 AND p_leave < 0.9 AND state = 'AA'"))
-    assert plan.count("tryValidateUTF8String") == 1 and plan.count("0.75") == 1
+    with configured(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        plan = plan_of(scored.where("prediction = 1 AND p_leave < 0.9 AND area_code > 1"))
+    assert [plan.count(work) for work in ("tryValidateUTF8String", "0.75")] == [1, 1]
+    assert plan.count("try_cast") == len(NUMBER_TYPES)
     assert steps(plan, "Exchange") == 0
