@@ -16,3 +16,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def once(*columns: Column | str) -> Column:
     """For ``select``: these columns, each computed once however often it is used, and even if it isn't."""
     return F.inline(F.array(F.struct(*columns)))
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the DataFrames has, in any case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.functions.projection import unused_name
+
 # A key is hot from about this many rows up.
 HOT_KEY_ROWS = 100_000
 
@@ -36,13 +38,14 @@ def lookup_join(
     are. So the rows of a hot key are salted by the task that read them, and its lookup row is copied to
     every salt. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    key_hash, key, salt = (unused_name(name, rows, lookup) for name in ("_hash", "_key", "_salt"))
     # Structs compare nulls as equal. The hash comes first because sorting is fast only on the first column.
-    on = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    on = {key_hash: F.xxhash64(*keys), key: F.struct(*keys)}
     left, right = rows.withColumns(on), lookup.withColumns(on)
     is_hot = hot_key_test(rows, keys, hot_rows)
     if is_hot is None:
         return left.join(right.drop(*keys), [*on], how).drop(*on)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = left.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return left.join(right.drop(*keys), [*on, "_salt"], how).drop(*on, "_salt")
+    left = left.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return left.join(right.drop(*keys), [*on, salt], how).drop(*on, salt)
