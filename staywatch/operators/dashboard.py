@@ -39,7 +39,7 @@ def _value_charts() -> dict[str, dict[str, Column]]:
 
 
 def running_charts(predictions: DataFrame) -> DataFrame:
-    """The charts by state, international plan and service calls, as one aggregation that suits a stream."""
+    """The charts by state, international plan and service calls, whose counts can be added up over batches."""
     bars = _bars(predictions, _value_charts())
     return with_leave_rate(bars.groupBy("chart", "category", "calls").agg(*leaver_counts()))
 

@@ -1,8 +1,7 @@
 """Starting a Spark session, and small things done with one."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -32,21 +31,13 @@ def build_session(app_name: str = "staywatch", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the earlier ones back afterwards."""
-    current = {key: spark.conf.get(key, None) for key in settings}
-    earlier = {key: value for key, value in current.items() if value != settings[key]}
-    for key in earlier:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the caller's settings and some of its own. The caller's, which others may share, is untouched."""
+    own = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        own.conf.set(key, value)
+    return own
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -56,9 +47,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``work`` on a handful of items at once, so that their Spark jobs fill each other's gaps."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 3
+) -> list[Result]:
+    """Run ``work`` on a few of the items at a time, so that their Spark jobs fill each other's gaps."""
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

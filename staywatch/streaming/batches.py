@@ -1,16 +1,11 @@
 """Starting streams whose batches are written exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from staywatch.session import configured
-
-_STARTING = Lock()
-
 
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
@@ -18,26 +13,19 @@ def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStream
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    checkpoint: str,
-    every: str | None,
-    output_mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Call ``handle(batch, commit)`` for each batch. An error stops the stream, and a restart replays it.
 
     ``commit`` is the same for a replayed batch and differs between checkpoints, so tables can use it to
-    tell a repeated write from a new one. ``settings`` apply to this stream alone.
+    tell a repeated write from a new one.
     """
 
     def named(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{batch_id}")
 
-    # A stream takes a copy of the session's settings as it starts.
-    with _STARTING, configured(stream.sparkSession, settings or {}):
-        return _writer(stream, checkpoint, every).outputMode(output_mode).foreachBatch(named).start()
+    return _writer(stream, checkpoint, every).foreachBatch(named).start()
 
 
 def append_to_files(

@@ -1,10 +1,11 @@
 """Running totals over the scored topic, published as a table after every batch.
 
-The totals are Spark's streaming state: one small row per bar or hour. There is no watermark, so a record
-counts where it belongs however late it comes. The model is loaded when a job starts, so restart
-the job after a deployment.
+Each batch is scored by the model deployed at that moment, as the scorer does, and its counts are added to the table's:
+one small row per bar or hour. So a record counts where it belongs however late it comes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,16 +14,14 @@ from staywatch.functions.numbers import percent
 from staywatch.functions.outcomes import is_class, leaves
 from staywatch.functions.times import utc_hour
 from staywatch.models.base import Model
-from staywatch.models.registry import load_model
+from staywatch.models.registry import follow_model
 from staywatch.operators import messages
 from staywatch.operators.dashboard import running_charts
+from staywatch.operators.reports import with_leave_rate
 from staywatch.sources.tables import Table
 from staywatch.sources.topics import open_topic
 from staywatch.streaming.batches import for_each_batch
 
-# Tasks sum up their own records before the shuffle, so a few partitions hold the totals on any cluster.
-STATE_PARTITIONS = 4
-
 
 def chart_rates(records: DataFrame, model: Model) -> DataFrame:
     """The predicted leave rates of the scorable records by state, international plan and service calls."""
@@ -42,6 +41,10 @@ def hourly_health(records: DataFrame, model: Model) -> DataFrame:
         F.count_if(is_class() & is_class("label_index")).alias("labelled"),
         F.count_if(F.col("prediction") == F.col("label_index")).alias("correct"),
     )
+    return _health(hours)
+
+
+def _health(hours: DataFrame) -> DataFrame:
     return hours.select(
         "hour_start",
         "records",
@@ -54,25 +57,41 @@ def hourly_health(records: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _summed_rates(rates: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("total", "leavers"))
+    return with_leave_rate(rates.groupBy("chart", "category", "calls").agg(*sums))
+
+
+def _summed_health(health: DataFrame) -> DataFrame:
+    counts = health.withColumn("correct", F.rint(F.col("accuracy") * F.col("labelled")))
+    sums = (F.sum(name).alias(name) for name in ("records", "scored", "leavers", "labelled", "correct"))
+    return _health(counts.groupBy("hour_start").agg(*sums))
+
+
 def track_rates(
     spark: SparkSession, topic: str, model: str, report: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the dashboard's leave rates by state, plan and service calls up to date."""
-    totals = chart_rates(open_topic(spark, topic).stream(), load_model(spark, model))
-    return _keep_published(totals, report, checkpoint, every)
+    records = open_topic(spark, topic).stream()
+    return for_each_batch(records, _adding_up(records, chart_rates, _summed_rates, model, report), checkpoint, every)
 
 
 def track_hours(
     spark: SparkSession, topic: str, model: str, report: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep an hourly table of the scorer's health up to date, correcting hours that get late records."""
-    totals = hourly_health(open_topic(spark, topic).stream(), load_model(spark, model))
-    return _keep_published(totals, report, checkpoint, every)
+    records = open_topic(spark, topic).stream()
+    return for_each_batch(records, _adding_up(records, hourly_health, _summed_health, model, report), checkpoint, every)
 
 
-def _keep_published(totals: DataFrame, report: str, checkpoint: str, every: str | None) -> StreamingQuery:
-    table = Table(totals.sparkSession, report)
-    table.create(totals.schema)
-    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
-    # Every batch holds the complete totals, so writing one twice does no harm.
-    return for_each_batch(totals, lambda batch, _: table.replace(batch), checkpoint, every, "complete", settings)
+def _adding_up(
+    records: DataFrame,
+    count: Callable[[DataFrame, Model], DataFrame],
+    summed: Callable[[DataFrame], DataFrame],
+    model: str,
+    report: str,
+) -> Callable[[DataFrame, str], None]:
+    deployed = follow_model(records.sparkSession, model)
+    table = Table(records.sparkSession, report)
+    table.create(count(records, deployed()).schema)
+    return lambda batch, commit: table.replace(summed(count(batch, deployed()).unionByName(table.read())), commit)

@@ -15,6 +15,7 @@ from staywatch.models.registry import follow_model
 from staywatch.operators import messages
 from staywatch.operators.cleaning import with_label_index
 from staywatch.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, DOUBLE, FEATURES, PREDICTION, STRING, schema_of
+from staywatch.session import PACK_FILES_BY_SIZE, own_session
 from staywatch.sources.csv_files import watch_csv
 from staywatch.sources.predictions import from_scored, open_store
 from staywatch.sources.tables import Table
@@ -79,7 +80,8 @@ def score_distinct_messages(
     state. Copies are thinned out under a salt first, so a flood of one message doesn't reach a single task.
     The state keeps the partitions that it starts with: ``state_partitions``, or else the session's number.
     """
-    scorable = messages.scorable_messages(open_topic(spark, topic).stream())
+    width = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    scorable = messages.scorable_messages(open_topic(own_session(spark, _STATE_ON_DISK | width), topic).stream())
     marks = {"digest": F.unhex(F.sha2("payload", 256)), "salt": F.pmod("record_id", F.lit(_RESEND_SALTS))}
     marked = scorable.withColumns(marks).drop("payload")
     distinct = marked.dropDuplicates(["customer_id", "digest", "salt"]).dropDuplicates(["customer_id", "digest"])
@@ -92,8 +94,7 @@ def score_distinct_messages(
         else:
             store_scores(batch, commit)
 
-    width = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    return for_each_batch(distinct, handle, checkpoint, every, settings=_STATE_ON_DISK | width)
+    return for_each_batch(distinct, handle, checkpoint, every)
 
 
 def _storing_scores(
@@ -124,5 +125,5 @@ def score_folder(
         scored = scorer.score(batch).withColumn("model_name", F.lit(scorer.name))
         table.append(scored.select(*SCORED_FILE_ROW.names), commit)
 
-    rows = with_label_index(watch_csv(spark, source).where(all_finite(FEATURES)))
+    rows = with_label_index(watch_csv(own_session(spark, PACK_FILES_BY_SIZE), source).where(all_finite(FEATURES)))
     return for_each_batch(rows, handle, checkpoint, every)

@@ -1,9 +1,9 @@
 from staywatch.jobs import ingest
-from staywatch.session import configured
 from staywatch.sources import csv_files
 from staywatch.sources.tables import Table
 from staywatch.sources.warehouse import read_table
 from tests.comparing import assert_same_rows, tuples
+from tests.sessions import configured
 from tests.warehouses import HEADER, INFINITY, csv_line, frame, subscriber, write_csv_file
 
 

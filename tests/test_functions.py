@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staywatch.functions import numbers, outcomes, text, times
-from staywatch.session import configured, small_frame
+from staywatch.session import small_frame
 from tests.comparing import assert_same_rows, tuples
+from tests.sessions import configured
 from tests.warehouses import INFINITY, NAN
 
 

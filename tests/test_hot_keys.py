@@ -12,8 +12,9 @@ from staywatch.operators.skew import hot_key_test, lookup_join
 from staywatch.plans import inputs
 from staywatch.plans.catalog import named_queries
 from staywatch.plans.statements import statement_of
-from staywatch.session import configured, small_frame
+from staywatch.session import small_frame
 from tests.comparing import assert_same_rows, assert_same_table, run_sql, tuples
+from tests.sessions import configured
 from tests.warehouses import START, document, frame, record
 
 SCHEMA = "key string, at int, id int, amount bigint"

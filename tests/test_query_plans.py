@@ -10,8 +10,8 @@ from staywatch.operators.cleaning import usable_rows
 from staywatch.plans import inputs
 from staywatch.plans.catalog import named_queries
 from staywatch.schemas import NUMBER_TYPES
-from staywatch.session import configured
 from staywatch.sources.csv_files import read_csv
+from tests.sessions import configured
 from tests.warehouses import write_csv_file
 
 

@@ -1,5 +1,7 @@
 """The streaming jobs under stops, failures and replays. All messages, broken ones too, are made up."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,7 @@ from staywatch.sources.tables import Table
 from staywatch.sources.topics import open_topic
 from staywatch.sources.warehouse import table_path
 from staywatch.streaming import customers, intake, monitoring, retraining, scoring
+from staywatch.streaming.batches import drain, running
 from tests import warehouses
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.warehouses import START, document, frame, payload, record, subscriber, write_csv_file, write_table
@@ -167,6 +170,29 @@ def test_totals_ignore_batching_arrival_order_and_crashes(spark, stage, at, cras
     assert_same_rows(Table(spark, at("report")).read(), run_sql(statement_of(query), awkward_warehouse))
 
 
+def test_running_monitors_follow_a_deployment_and_agree_with_the_store(spark, stage, at, empty_warehouse):
+    def start(job, *places):
+        return running(job(spark, stage.topic, at("registry"), *map(at, places), every="100 milliseconds"))
+
+    disputed = payload(subscriber(customer_service_calls=2.0))
+    registry = Registry(spark, at("registry"))
+    registry.deploy(stage.model)
+    with (
+        start(scoring.score_topic, "store", "rejects", "scorer") as scorer,
+        start(monitoring.track_rates, "rates", "rates progress") as rates,
+        start(monitoring.track_hours, "hours", "hours progress") as hours,
+    ):
+        for copies, name in enumerate(["live", "candidate"], 1):
+            registry.deploy(f"{empty_warehouse}#{name}")
+            write_table(at(name), "topic_records", [record(10 * copies + n, disputed) for n in range(copies)])
+            os.rename(at(name), Path(stage.topic, name))
+            for query in (scorer, rates, hours):
+                drain(query)
+    assert stage.rows("store", "model_name", "prediction") == [("candidate", 1.0)] * 2 + [("live", 0.0)]
+    assert stage.rows("rates", "total", "leavers") == [(3, 2)] * 3
+    assert stage.rows("hours", "scored", "leavers", "accuracy") == [(3, 2, 1 / 3)]
+
+
 def test_older_messages_never_replace_a_current_score(spark, stage, at, crashing):
     def track():
         stage.run(customers.track_customer_scores, stage.model, "store", "scores")
