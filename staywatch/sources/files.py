@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # The glob pattern of the entries that Spark's readers don't skip.
 VISIBLE = "[^_.]*"
 
+# A file that is moved in keeps its date, and by default a stream passes over files that look a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def _open(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

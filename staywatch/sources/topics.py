@@ -21,7 +21,7 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, folder: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = folder
-        self.options = dict(options or {})
+        self.options = {**files.ANY_FILE_AGE, **(options or {})}
         if "maxFilesPerTrigger" not in self.options:
             self.options.setdefault("maxBytesPerTrigger", str(16 * 2**30))
 

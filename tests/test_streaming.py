@@ -82,6 +82,16 @@ def test_a_failed_write_stops_the_scorer_and_a_restart_completes_the_batch(stage
     assert stage.rows("rejects", "record_id", "payload", "reason") == [(3, b"{bad", "malformed")]
 
 
+def test_a_delivery_dated_a_month_back_is_scored_after_a_restart(stage):
+    stage.send(record(1, STAYER, 1))
+    stage.run(scoring.score_topic, stage.model, "store", "rejects")
+    stage.send(record(2, STAYER, 2))
+    os.utime(Path(stage.topic, "part-1.parquet"), (time.time() - 30 * 86_400,) * 2)
+    stage.send(record(3, STAYER, 3))
+    stage.run(scoring.score_topic, stage.model, "store", "rejects")
+    assert stage.rows("store", "customer_id") == [(1,), (2,), (3,)]
+
+
 def test_an_empty_batch_stores_nothing(spark, stage, at):
     stage.send()
     stage.run(scoring.score_topic, stage.model, "store", "rejects")
