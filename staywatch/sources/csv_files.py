@@ -11,44 +11,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywatch.functions.numbers import read_numbers
+from staywatch.functions.numbers import read_numbers, whole_part
 from staywatch.functions.projection import once, with_column_once
 from staywatch.schemas import CSV_LINE, CSV_ROW, FEATURES, STRING, schema_of
-from staywatch.sources.workspace import materialized
+from staywatch.session import PACK_FILES_BY_SIZE, own_session
+from staywatch.sources.files import ANY_FILE_AGE
+from staywatch.sources.workspace import checkpointed, materialized
 
 _CELLS = schema_of(**dict.fromkeys(CSV_ROW.names, STRING))
 _PIECES_OF = "file_name="
 
 # Only quotes are special inside quotes. The parser fails on a line with more cells than it has room for.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": "1000000", "mode": "PERMISSIVE"}
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
-# For writing a whole line as one cell. The only special characters are line breaks, which no line holds.
-_VERBATIM = {
-    "sep": "\r",
-    "quote": "\n",
-    "comment": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# The places of up to this many headers are broadcast. More are matched by a shuffle.
+BROADCAST_HEADERS = 4_000_000
+
+LINES_PER_PIECE = 1_000_000
 
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """The typed data rows of a CSV file, or of all files under a folder."""
-    cells = spark.read.schema(_CELLS).options(**_FILE_OPTIONS).csv(location)
-    return _typed(cells)
+    """The typed data rows of a CSV file, or of all files under a folder. Large files are split over tasks."""
+    text = _located(own_session(spark, PACK_FILES_BY_SIZE).read.text(location, recursiveFileLookup=True))
+    # A scan splits its files anew each time, by the executors at hand. Its RDD keeps the partitions that it has.
+    scan = text.drop("file_name")._jdf
+    return data_rows(DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark))
 
 
 def watch_csv(spark: SparkSession, folder: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """A stream of the typed data rows of the files that land under a folder, with their ``file_name``."""
-    reader = spark.readStream.schema(_CELLS).options(**_FILE_OPTIONS, maxBytesPerTrigger=batch_bytes)
-    # A file that is moved in keeps its date, and by default Spark passes over files that look a week old.
-    cells = reader.option("maxFileAge", "36500d").csv(folder)
-    return _typed(cells.withColumn("file_name", _file_name()))
+    """A stream of the lines of the files that land under a folder. ``data_rows`` parses each batch of it."""
+    reader = own_session(spark, PACK_FILES_BY_SIZE).readStream.options(**ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+    return _located(reader.text(folder, recursiveFileLookup=True))
 
 
-def _typed(cells: DataFrame) -> DataFrame:
-    return cells.withColumns(read_numbers(FEATURES)).select(once(*cells.columns))
+def data_rows(text: DataFrame, *keep: str) -> DataFrame:
+    """The typed data rows among the lines of whole files, with the columns in ``keep``, such as ``file_name``.
+
+    Exactly the first physical line of each file is dropped, whatever it holds; Spark's own CSV reader would skip
+    blank lines first. One pass finds those lines and a second drops them, so both must see the same partitions.
+    """
+    placed = text.withColumn("position", F.monotonically_increasing_id())
+    headers = placed.where("block = 0").groupBy("file").agg(F.min("position").alias("position"))
+    headers = checkpointed(headers.select("position"))
+    body = placed.join(F.broadcast(headers) if headers.count() <= BROADCAST_HEADERS else headers, "position", "anti")
+    return _parsed(body.where(_is_filled()), keep)
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        _file_name().alias("file_name"),
+        _line_text(),
+    )
+
+
+def _line_text() -> Column:
+    return F.make_valid_utf8("value").alias("line_text")
 
 
 def _file_name() -> Column:
@@ -62,28 +81,43 @@ def _unescaped(path: Column) -> Column:
     return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
+def _is_filled() -> Column:
+    return F.trim("line_text") != ""
+
+
 def is_data_line() -> Column:
-    """Whether a row of a line table is neither a file's header nor blank."""
-    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
+    """Whether a row of a line table is neither a file's header nor empty or all spaces."""
+    return (F.col("line_no") != 1) & _is_filled()
 
 
 def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """The typed data rows of a line table, with those of its own columns that are named in ``keep``."""
-    cells = F.from_csv("line_text", _CELLS.simpleString(), _DIALECT)
-    parsed = with_column_once(lines.where(is_data_line()), "cells", cells)
-    return _typed(parsed.select(*keep, "cells.*"))
+    return _parsed(lines.where(is_data_line()), keep)
+
+
+def _parsed(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    cells = with_column_once(lines, "cells", F.from_csv("line_text", _CELLS.simpleString(), _DIALECT))
+    cells = cells.select(*keep, "cells.*")
+    return cells.withColumns(read_numbers(FEATURES)).select(once(*cells.columns))
 
 
-def write_csv(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Unpack a line table into CSV files that hold the same data rows.
+def write_csv(
+    lines: DataFrame, folder: str, partition_by: Sequence[str] = (), lines_per_piece: int = LINES_PER_PIECE
+) -> None:
+    """Unpack a line table into its CSV files, with every line as it is and in its place.
 
-    Each task writes its own piece under the standard header, so a huge file needs no shuffle and no
-    single writer. Partition by ``file_name`` to keep the pieces of each file together.
+    A huge file is written in pieces by several tasks. A piece that lacks the file's first line gets the standard
+    header. Name ``file_name`` in ``partition_by`` to have readers know each piece by its file's name.
     """
-    # Spark would take a line of only tabs or control characters for blank. An empty last cell keeps it a row.
-    line = F.regexp_replace("line_text", r"\A([\x00-\x20]++)\z", "$1,")
-    pieces = lines.where(is_data_line()).select(*partition_by, line.alias(",".join(CSV_ROW.names)))
-    pieces.write.options(**_VERBATIM).partitionBy(*partition_by).csv(folder, header=True)
+    number = whole_part(F.col("line_no") - 1, F.lit(lines_per_piece))
+    outer = [name for name in partition_by if name != "file_name"]
+    folders = [*outer, "piece", *(["file_name"] if "file_name" in partition_by else [])]
+    pieces = lines.withColumn("piece", F.concat_ws("-", F.md5("file_name"), number))
+    pieces = pieces.select(*folders, "line_no", "line_text")
+    headless = pieces.groupBy(*folders).agg(F.min("line_no").alias("line_no")).where("line_no != 1")
+    headers = headless.withColumns({"line_no": F.lit(1), "line_text": F.lit(",".join(CSV_ROW.names))})
+    ordered = pieces.unionByName(headers).repartition("piece").sortWithinPartitions(*folders, "line_no")
+    ordered.drop("line_no").write.partitionBy(*folders).text(folder)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -114,5 +148,5 @@ def _read_text(spark: SparkSession, location: str) -> DataFrame:
         _unescaped(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+        _line_text(),
     )

@@ -1,7 +1,10 @@
+import pytest
+
 from staywatch.jobs import ingest
 from staywatch.sources import csv_files
 from staywatch.sources.tables import Table
 from staywatch.sources.warehouse import read_table
+from staywatch.streaming.batches import for_each_batch
 from tests.comparing import assert_same_rows, tuples
 from tests.sessions import configured
 from tests.warehouses import HEADER, INFINITY, csv_line, frame, subscriber, write_csv_file
@@ -23,20 +26,50 @@ def test_cells_bind_by_position_and_fail_alone(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("broadcast_headers", [csv_files.BROADCAST_HEADERS, 0])
+def test_reading_watching_and_auditing_drop_exactly_the_first_line(spark, tmp_path, at, monkeypatch, broadcast_headers):
+    # The damaged files are made up for this test.
+    many = [f"m{number}" for number in range(400)]
+    written = {
+        "empty first line.csv": ["", "a", "\t", "b"],
+        "tab first.csv": ["\t", "\t", "   ", "", "\x01"],
+        "header twice.csv": [HEADER, "c", HEADER],
+        "no header.csv": ["d", "d"],
+        "several blocks.csv": [HEADER, *many],
+        "nothing.csv": [],
+    }
+    expected = ["a", "\t", "b", "\t", "\x01", "c", "state", "d", *many]
+    (tmp_path / "in").mkdir()
+    for name, lines in written.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    monkeypatch.setattr(csv_files, "BROADCAST_HEADERS", broadcast_headers)
+    watched = Table(spark, at("watched"))
+
+    def keep(batch, commit):
+        watched.append(csv_files.data_rows(batch), commit)
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        read = csv_files.read_csv(spark, at("in"))
+        for_each_batch(csv_files.watch_csv(spark, at("in")), keep, at("checkpoint"), None).awaitTermination()
+        audited = ingest.audit_csv(spark, at("in"), at("kept"), at("quarantine")).collect()
+    assert_same_rows(read.select("state"), zip(expected))
+    assert_same_rows(watched.read(), read)
+    assert sum(file.data_rows for file in audited) == len(expected)
+
+
 def test_unpacked_files_hold_the_lines_unchanged(spark, tmp_path):
-    # Made-up lines that would tempt a CSV writer to quote, escape or trim.
-    texts = ['"a,b",1', " padded ", "#hash", "back\\slash", '""', "é,\x00,\x1f", ","]
-    lines = [
-        {"line_id": no, "file_name": "f", "line_no": no, "line_text": text} for no, text in enumerate(texts, 2)
-    ]
-    csv_files.write_csv(frame(spark, "training_csv", lines).coalesce(1), str(tmp_path / "out"))
-    (piece,) = (tmp_path / "out").glob("*.csv")
-    assert piece.read_text(encoding="utf-8").split("\n") == [HEADER, *texts, ""]
+    # Made-up lines that would tempt a CSV writer to quote, escape, trim or skip.
+    texts = ["Own,Header", '"a,b",1', " padded ", "", "  ", "\t", "#hash", "back\\slash", '""', "é,\x00,\x1f", ","]
+    lines = [{"line_id": no, "file_name": "f", "line_no": no, "line_text": text} for no, text in enumerate(texts, 1)]
+    csv_files.write_csv(frame(spark, "training_csv", lines[::-1]).repartition(3), str(tmp_path / "out"))
+    (piece,) = (tmp_path / "out").rglob("part-*")
+    assert piece.read_text(encoding="utf-8").split("\n") == [*texts, ""]
 
 
-def test_files_and_line_tables_parse_alike(spark, awkward_warehouse, at):
+@pytest.mark.parametrize("lines_per_piece", [csv_files.LINES_PER_PIECE, 30])
+def test_files_and_line_tables_parse_alike(spark, awkward_warehouse, at, lines_per_piece):
     lines = read_table(spark, awkward_warehouse, "training_csv")
-    csv_files.write_csv(lines, at("files"))
+    csv_files.write_csv(lines, at("files"), lines_per_piece=lines_per_piece)
     assert_same_rows(csv_files.read_csv(spark, at("files")), csv_files.parse_lines(lines))
 
 
