@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import all_finite
-from staywatch.functions.projection import once, with_column_once
+from staywatch.functions.projection import once
 from staywatch.schemas import ATTRIBUTES, DOUBLES, FEATURES, NUMBER_TYPES, STRING, schema_of
 
 MEMBERS = (*ATTRIBUTES, "features", "label_index")
@@ -34,7 +34,8 @@ def decode(records: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
     Asking for fewer members makes parsing faster.
     """
     wire_types = {name: DOUBLES if name == "features" else STRING for name in (*members, _UNPARSED)}
-    parsed = with_column_once(records, "_parsed", F.from_json(payload_text(), schema_of(**wire_types), _JSON))
+    message = F.from_json(payload_text(), schema_of(**wire_types), _JSON).alias("_parsed")
+    parsed = records.select("*", once(message, _without_escaped_quotes(members).alias("_unescaped")))
     typed = parsed.select(*records.columns, _is_malformed().alias("malformed"), *map(_member, members))
     # The parser may have read some members before it met the fault.
     trusted = (F.expr(f"IF(malformed, NULL, {name}) AS {name}") for name in members)
@@ -48,11 +49,21 @@ def _is_malformed() -> Column:
     return F.col("_parsed").isNull() | syntax_only[_UNPARSED].isNotNull()
 
 
+def _without_escaped_quotes(members: Sequence[str]) -> Column:
+    """The numeric members once more, with no quotation marks left inside strings; null unless there are escapes.
+
+    The parser hands a bare NaN or Infinity over with quotes around it, just like a string that has them in its text.
+    """
+    text = F.col("payload").cast("string")
+    plain = F.when(text.contains("\\"), F.regexp_replace(text, r'\\(?:\\|"|u0022)', "_"))
+    names = [_UNPARSED, *(name for name in members if name in NUMBER_TYPES)]
+    return F.from_json(plain, schema_of(**dict.fromkeys(names, STRING)), _JSON)
+
+
 def _member(name: str) -> Column:
-    member = f"_parsed.{name}"
     if name not in NUMBER_TYPES:
-        return F.expr(f"{member} AS {name}")
-    # The parser hands a bare NaN or Infinity over with quotes around it.
+        return F.expr(f"_parsed.{name} AS {name}")
+    member = f"coalesce(_unescaped.{name}, _parsed.{name})"
     text = f"""IF({member} IN ('"NaN"', '"Infinity"', '"-Infinity"'), btrim({member}, '"'), {member})"""
     return F.expr(f"try_cast({text} AS {NUMBER_TYPES[name].simpleString()}) AS {name}")
 

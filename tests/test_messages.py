@@ -39,6 +39,13 @@ def test_numbers_are_read_from_their_text(spark):
     assert_same_rows(found.selectExpr(*columns), expected)
 
 
+def test_quotation_marks_inside_a_string_make_it_no_number(spark):
+    sent = payload(state='"NaN"\\', total_day_charge='"NaN"', total_eve_charge=NAN, label_index='"-Infinity"')
+    found = decoded(spark, [sent, sent.replace(b'\\"NaN\\"', b"\\u0022NaN\\u0022")])
+    columns = ["state", "total_day_charge", "total_eve_charge", "label_index", "area_code"]
+    assert_same_rows(found.select(*columns), [('"NaN"\\', None, NAN, None, 1)] * 2)
+
+
 def test_a_message_cut_anywhere_is_malformed_and_has_no_members(spark):
     whole = payload(subscriber(state="Ñ", area_code="x"))
     found = decoded(spark, [whole[:length] for length in range(len(whole))]).select("malformed", *messages.MEMBERS)
