@@ -18,3 +18,19 @@ def csv_cells(line: str) -> Column:
     """All cells of a CSV line, however many there are, without their surrounding quotes."""
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit('("[^"]*"|[^,]*),'), 1)
     return F.transform(cells, lambda cell: F.regexp_replace(cell, r'\A"([^"]*)"\z', "$1"))
+
+
+def plain_decimal(number: Column) -> Column:
+    """A finite double in its shortest spelling that has a decimal digit and no exponent, such as ``0.00001``."""
+    size, sign = F.abs(number), F.when(number < 0, "-").otherwise("")
+    spellings = (F.format_string(f"%.{decimals}e", size) for decimals in range(17))
+    exact = F.filter(F.array(*spellings), lambda spelling: spelling.try_cast("double") == size)
+
+    def written_out(spelling: Column) -> Column:
+        digits = F.replace(F.substring_index(spelling, "e", 1), F.lit("."))
+        power = F.substring_index(spelling, "e", -1).cast("int")
+        padded = F.concat(F.repeat(F.lit("0"), -power), digits, F.repeat(F.lit("0"), power + 2 - F.length(digits)))
+        whole = F.greatest(power, F.lit(0)) + 1
+        return F.concat(sign, F.left(padded, whole), F.lit("."), F.substr(padded, whole + 1))
+
+    return F.get(F.transform(F.slice(exact, 1, 1), written_out), 0)

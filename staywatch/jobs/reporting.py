@@ -1,14 +1,12 @@
 """Reporting on the prediction store, and publishing what the web pages load."""
 
-import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staywatch.models import calibration, segments
 from staywatch.operators import customers, dashboard, evaluation, reports, sketches
-from staywatch.sources import files
+from staywatch.sources.json_objects import read_objects, write_objects
 from staywatch.sources.predictions import read_predictions
 from staywatch.sources.tables import publish
 
@@ -60,22 +58,16 @@ def refresh_dashboard(spark: SparkSession, store: str, report: str) -> DataFrame
 def export_maps(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Write the grouped reports as JSON objects, ``<report>.json``, into the new folder ``output``.
 
-    Further pages of an oversized report are named ``<report>.<page>.json``. Returns the entries as read back.
+    Returns the entries as read back.
     """
-    objects = dashboard.json_objects(dashboard.map_entries(read_predictions(spark, store)))
-    file_name = F.concat_ws(".", "report", F.nullif("page", F.lit(0)), F.lit("json"))
-    with files.staged(spark, output) as draft:
-        _write_named_files(objects.select(file_name.alias("name"), "json"), draft)
-    report_name = F.substring_index("_metadata.file_name", ".", 1).alias("report")
-    entries = F.explode(F.from_json("value", "map<string, double>")).alias("entry_key", "entry_value")
-    return spark.read.text(output).select(report_name, "value").select("report", entries)
+    write_objects(dashboard.map_entries(read_predictions(spark, store)), dashboard.REPORT_MAPS, output)
+    return read_objects(spark, output)
 
 
-def _write_named_files(texts: DataFrame, folder: str) -> None:
-    """Write each row's text as the file ``name``. Spark picks its own file names, so they are changed afterwards."""
-    spark, parts = texts.sparkSession, posixpath.join(folder, "_parts")
-    texts.write.partitionBy("name").text(parts)
-    for partition in files.matching(spark, parts, "name=*"):
-        (part,) = files.matching(spark, posixpath.join(parts, partition), files.VISIBLE)
-        target = posixpath.join(folder, partition.removeprefix("name="))
-        files.move(spark, posixpath.join(parts, partition, part), target)
+def export_charts(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Write the leave rates by state, service calls and account length as JSON objects into the new folder ``output``.
+
+    All three show the same snapshot of the store. Returns the entries as read back.
+    """
+    write_objects(dashboard.chart_entries(read_predictions(spark, store)), dashboard.CHART_MAPS, output)
+    return read_objects(spark, output)

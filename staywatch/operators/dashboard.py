@@ -5,17 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.functions.numbers import finite_or_null, percent, whole_part
+from staywatch.functions.numbers import finite_or_null, percent
 from staywatch.functions.outcomes import stays
+from staywatch.functions.text import plain_decimal, range_label
 from staywatch.operators.buckets import equal_size_buckets
 from staywatch.operators.reports import leaver_counts, with_leave_rate
-from staywatch.session import small_frame
 from staywatch.sources.workspace import checkpointed
 
 REPORT_MAPS = ("leavers_by_state", "stayers_by_state", "rate_by_intl_plan")
 
-# A report with more entries than this is written as several objects of about this size.
-ENTRIES_PER_OBJECT = 100_000
+CHART_MAPS = {
+    "rate_by_state": "state",
+    "rate_by_service_calls": "customer_service_calls",
+    "rate_by_account_length": "account_length",
+}
 
 _BAR_TYPES = {"category": "string", "calls": "double", "length": "bigint"}
 
@@ -49,16 +52,16 @@ def charts(predictions: DataFrame) -> DataFrame:
 
     A text bar is named by ``category``, and a numeric one runs from ``lo`` to ``hi``.
     """
+    bounds = (F.coalesce("calls", F.col(name).cast("double")).alias(name) for name in ("lo", "hi"))
+    return with_leave_rate(_counted_bars(predictions).select("chart", "category", *bounds, "total", "leavers"))
+
+
+def _counted_bars(predictions: DataFrame) -> DataFrame:
     bars = _bars(predictions, _value_charts() | {"account_length": {"length": F.col("account_length")}})
     counts = checkpointed(bars.groupBy("chart", *_BAR_TYPES).agg(*leaver_counts()))
-    by_value = counts.where("chart != 'account_length'").selectExpr(
-        "chart", "category", "calls AS lo", "calls AS hi", "total", "leavers"
-    )
     lengths = counts.where("length IS NOT NULL").selectExpr("0 AS slot", "length AS value", "total", "leavers")
-    by_range = equal_size_buckets(lengths).selectExpr(
-        "'account_length' AS chart", "double(lo) AS lo", "double(hi) AS hi", "total", "leavers"
-    )
-    return with_leave_rate(by_value.unionByName(by_range, allowMissingColumns=True))
+    by_range = equal_size_buckets(lengths).selectExpr("'account_length' AS chart", "lo", "hi", "total", "leavers")
+    return counts.where("chart != 'account_length'").unionByName(by_range, allowMissingColumns=True)
 
 
 def map_entries(predictions: DataFrame) -> DataFrame:
@@ -80,18 +83,18 @@ def map_entries(predictions: DataFrame) -> DataFrame:
     return entries.where(F.col("entry_value").isNotNull()).select("report", "entry_key", "entry_value")
 
 
-def json_objects(entries: DataFrame, entries_per_object: int = ENTRIES_PER_OBJECT) -> DataFrame:
-    """Each ``report`` as the ``json`` text of one object, which is ``{}`` for an empty report.
+def chart_entries(predictions: DataFrame) -> DataFrame:
+    """``report``, ``entry_key`` and ``entry_value`` of the leave rates that the dashboard draws, from a single scan.
 
-    A report too large for one row becomes several objects with different keys, told apart by ``page``.
+    Service calls are keyed by their number and account lengths by their range. Null is spelled as in ``map_entries``.
     """
-    entries = checkpointed(entries)
-    names = small_frame(entries.sparkSession, zip(REPORT_MAPS), "report string")
-    padded = entries.unionByName(names, allowMissingColumns=True)
-    pages = whole_part(F.count("*") + entries_per_object - 1, F.lit(entries_per_object)).alias("pages")
-    # One row per report.
-    sized = padded.join(F.broadcast(entries.groupBy("report").agg(pages)), "report", "left")
-    is_entry = F.col("entry_key").isNotNull()
-    page = F.when(is_entry, F.pmod(F.xxhash64("entry_key"), "pages")).otherwise(0)
-    members = F.sort_array(F.collect_list(F.when(is_entry, F.struct("entry_key", "entry_value"))))
-    return sized.groupBy("report", page.alias("page")).agg(F.to_json(F.map_from_entries(members)).alias("json"))
+    keys = {
+        "state": F.col("category"),
+        "customer_service_calls": plain_decimal(F.col("calls")),
+        "account_length": range_label("lo", "hi"),
+    }
+    report = F.coalesce(*(F.when(F.col("chart") == chart, name) for name, chart in CHART_MAPS.items()))
+    key = F.coalesce(*(F.when(F.col("chart") == chart, key) for chart, key in keys.items()), F.lit("null"))
+    bars = _counted_bars(predictions).where(report.isNotNull()).groupBy(report.alias("report"), key.alias("entry_key"))
+    sums = bars.agg(*(F.sum(name).alias(name) for name in ("total", "leavers")))
+    return sums.select("report", "entry_key", percent("leavers", "total").alias("entry_value"))

@@ -21,6 +21,11 @@ def report_maps(spark: SparkSession, warehouse: str) -> DataFrame:
     return reporting.export_maps(spark, table_path(warehouse, "prediction_docs"), Workspace(spark) / "maps")
 
 
+def chart_maps(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The entries of the JSON objects behind the dashboard's charts by state, service calls and account length."""
+    return reporting.export_charts(spark, table_path(warehouse, "prediction_docs"), Workspace(spark) / "maps")
+
+
 def headline_figures(spark: SparkSession, warehouse: str) -> DataFrame:
     """All clients, the predicted stayers and leavers, and both rates."""
     return reports.headline_figures(predictions(spark, warehouse))

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -53,6 +53,12 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_glob(spark, folder, pattern))
 
 
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each entry under a folder that matches a glob pattern, by its path from the folder, in order."""
+    found = sorted((entry.getPath().toString(), entry.getLen()) for entry in _glob(spark, folder, pattern))
+    return {"/".join(path.split("/")[-1 - pattern.count("/") :]): size for path, size in found}
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless it is there already."""
     system, path = _open(spark, location)
@@ -82,6 +88,19 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def concatenate(spark: SparkSession, sources: Iterable[str], target: str, head: str, tail: str, skip: int = 0) -> None:
+    """Stream files, less the first ``skip`` bytes of the first one, into a new file between two texts."""
+    system, path = _open(spark, target)
+    with closing(system.create(path, False)) as output:
+        output.write(head.encode())
+        for number, source in enumerate(sources):
+            source_system, source_path = _open(spark, source)
+            with closing(source_system.open(source_path)) as stream:
+                stream.seek(0 if number else skip)
+                stream.transferTo(output)
+        output.write(tail.encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, never onto an existing one."""
     require_free(spark, target)
