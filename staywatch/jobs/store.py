@@ -1,82 +1,144 @@
 """Looking after the prediction store. Every job can be stopped at any point and simply run again."""
 
+import posixpath
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.functions.numbers import all_finite
 from staywatch.models.registry import load_model
 from staywatch.operators.cleaning import scorable_rows
-from staywatch.operators.customers import unscored
+from staywatch.operators.customers import outcomes, unscored, with_outcomes
 from staywatch.operators.ordering import earliest_id
+from staywatch.schemas import FEATURES, PREDICTION
 from staywatch.sources import predictions
-from staywatch.sources.predictions import open_store, store_table
+from staywatch.sources.predictions import CATCH_UP_IDS, STREAM_IDS, open_store, store_table
 from staywatch.sources.subscribers import read_subscribers
 from staywatch.sources.tables import Table
+from staywatch.sources.workspace import materialized
 
 # These say when a row was written and not what it holds, so copies differ in them.
 _WRITE_TIMES = ("stored_at", "stored_day", "stored_month")
 
 
 def load_documents(spark: SparkSession, source: str, store: str) -> DataFrame:
-    """Load prediction documents, whose numbers are text, into a typed store. Known ``doc_id``s are skipped."""
+    """Load prediction documents, whose numbers are text, into a typed store. Known ``doc_id``s are skipped.
+
+    A document stays known after compaction has removed it. One that has the id of a scorer's row is an error.
+    """
     documents = open_store(spark, source).read()
     table = store_table(spark, store)
     if table.is_written():
-        # The bounds reach the Parquet scan, so a small load reads little of a large store.
+        # The bounds reach the Parquet scans, so a small load reads little of a large store.
         first, last = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
-        in_bounds = table.read().where(F.col("doc_id").between(F.lit(first), F.lit(last)))
-        # Rows that a scorer wrote are numbered by another source, and say nothing about these documents.
-        known = in_bounds.where(F.col("unreadable").isNotNull()).select("doc_id")
-        documents = documents.join(known, "doc_id", "left_anti")
+        in_bounds = F.col("doc_id").between(F.lit(first), F.lit(last))
+        if first is not None and first < STREAM_IDS.stop:
+            scored = table.read().where(in_bounds & F.col("unreadable").isNull())
+            if not scored.join(documents, "doc_id", "left_semi").isEmpty():
+                raise ValueError(f"{source} has ids below {STREAM_IDS.stop}, which the scorers of {store} use")
+        documents = documents.join(_known_ids(table).where(in_bounds), "doc_id", "left_anti")
     table.append(predictions.from_documents(documents))
     return table.read()
 
 
+def _ids_before_compaction(store: Table) -> Table:
+    return Table(store.spark, posixpath.join(store.location, "_compacted"))
+
+
+def _known_ids(store: Table) -> DataFrame:
+    """The ids of the rows that a store holds or once held."""
+    held, earlier = store.read().select("doc_id"), _ids_before_compaction(store)
+    return held.union(earlier.read()) if earlier.is_written() else held
+
+
 def catch_up(spark: SparkSession, subscribers: str, model: str, store: str) -> DataFrame:
     """Score the customers that the store has missed and append them to it. Returns the added rows."""
     scorer = load_model(spark, model)
     table = store_table(spark, store)
-    stored = table.read()
-    scored = scorer.score(scorable_rows(unscored(read_subscribers(spark, subscribers), stored)))
-    first_id = stored.agg(F.coalesce(F.max("doc_id") + 1, F.lit(0))).first()[0]
+    scored = scorer.score(scorable_rows(unscored(read_subscribers(spark, subscribers), table.read())))
+    is_own = F.col("doc_id") < CATCH_UP_IDS.stop
+    last_id = _known_ids(table).where(is_own).agg(F.max("doc_id")).first()[0]
+    first_id = CATCH_UP_IDS.start if last_id is None else last_id + 1
     table.append(predictions.from_scored(scored, F.monotonically_increasing_id() + first_id, scorer.name))
-    return table.read().where(F.col("doc_id") >= first_id)
+    return table.read().where(is_own & (F.col("doc_id") >= first_id))
 
 
 def rescore(spark: SparkSession, model: str, store: str) -> DataFrame:
     """Give every stored row with finite features a new model's score; the others keep theirs.
 
-    Rows keep their ``doc_id`` and are updated where they stand, without a join. The result becomes the
-    store's next version in one step. Returns the updated store.
+    Rows keep their ``doc_id`` and are updated where they stand, without a join. Each month is committed on its own,
+    and a rerun skips the months that a model of this name has scored. Returns the updated store.
     """
     scorer = load_model(spark, model)
+    is_new_model = ~F.col("model_name").eqNullSafe(scorer.name)
+
+    def rescored(month: DataFrame) -> DataFrame | None:
+        if month.where(is_new_model & all_finite(FEATURES)).isEmpty():
+            return None
+        is_rescored, earlier = F.col("prediction").isNotNull(), F.col("stored_prediction")
+        updates = {
+            "prediction": F.coalesce("prediction", earlier),
+            "probability": F.when(is_rescored, predictions.probability_pair()).otherwise(F.col("probability")),
+            "model_name": F.when(is_rescored, scorer.name).otherwise(F.col("model_name")),
+            "replaced_prediction": F.when(is_rescored & is_new_model, earlier).otherwise(F.col("replaced_prediction")),
+        }
+        return scorer.score(month.withColumnRenamed("prediction", "stored_prediction")).withColumns(updates)
+
+    return _update_by_month(store_table(spark, store), rescored)
+
+
+def backfill_outcomes(spark: SparkSession, subscribers: str, store: str) -> DataFrame:
+    """Write the outcomes that the subscriber base knows into the stored predictions that lack a label.
+
+    A stored label is never changed; ``label_status`` says whether a row's label was kept, is in conflict with the
+    outcome, was filled or is still unknown. Each month is committed on its own, and a rerun skips those in which
+    nothing changes. Returns the updated store.
+    """
+    known = materialized(outcomes(read_subscribers(spark, subscribers)).where("outcome IS NOT NULL"))
+
+    def labelled(month: DataFrame) -> DataFrame | None:
+        updated = with_outcomes(month.withColumn("earlier_status", F.col("label_status")), known)
+        is_seen = month.where("label_status IS NULL").isEmpty()
+        return None if is_seen and updated.where("label_status != earlier_status").isEmpty() else updated
+
+    return _update_by_month(store_table(spark, store), labelled)
+
+
+def _update_by_month(store: Table, update: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Replace each month's rows, oldest first, by what ``update`` makes of them, unless that is None."""
+    stored = store.read()
+    # This refuses plain Parquet files, which have no months to update.
+    store.create(PREDICTION)
+    for folders in store.partitions().values():
+        updated = update(store.read(folders))
+        if updated is not None:
+            store.replace(updated.select(*stored.columns), folders=folders)
+    return store.read()
+
+
+def consolidate(spark: SparkSession, store: str) -> DataFrame:
+    """Merge the small files that batches leave in a store, changing no row. Large files aren't rewritten.
+
+    The batches stay known, so a replay of one still adds nothing. Returns the store.
+    """
     table = store_table(spark, store)
-    stored = table.read()
-    scored = scorer.score(stored.withColumnRenamed("prediction", "stored_prediction"))
-    is_rescored = F.col("prediction").isNotNull()
-    is_new_model = is_rescored & ~F.col("model_name").eqNullSafe(scorer.name)
-    updates = {
-        "prediction": F.coalesce("prediction", "stored_prediction"),
-        "probability": F.when(is_rescored, predictions.probability_pair()).otherwise(F.col("probability")),
-        "model_name": F.when(is_rescored, scorer.name).otherwise(F.col("model_name")),
-        "replaced_prediction": F.when(is_new_model, F.col("stored_prediction")).otherwise(
-            F.col("replaced_prediction")
-        ),
-    }
-    table.replace(scored.withColumns(updates).select(*stored.columns))
+    table.merge_small_files()
     return table.read()
 
 
 def compact(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Write a store without the copies that replayed batches left in it.
 
-    Rows are copies if they are equal, exactly as stored, in all but id and time. The earliest one is kept
+    Rows are copies if they are equal, exactly as stored, in all but ids and time. The earliest one is kept
     with all its columns, and gets the number of ``copies`` and their ``last_stored_at``. The output may be
     the store itself.
     """
-    stored = open_store(spark, store).read()
+    source = open_store(spark, store)
+    stored = source.read()
     if "copies" not in stored.columns:
         stored = stored.withColumns({"copies": F.lit(1), "last_stored_at": F.col("stored_at")})
-    times = [name for name in _WRITE_TIMES if name in stored.columns]
+    times = [name for name in (*_WRITE_TIMES, "record_id") if name in stored.columns]
     content = stored.drop("doc_id", *times, "copies", "last_stored_at").columns
     merged = stored.groupBy(*content).agg(
         earliest_id("stored_at", "doc_id").alias("doc_id"),
@@ -85,5 +147,9 @@ def compact(spark: SparkSession, store: str, output: str) -> DataFrame:
         *(F.min(name).alias(name) for name in times),
     )
     table = store_table(spark, output) if "stored_month" in times else Table(spark, output)
+    if "stored_month" in times and isinstance(source, Table):
+        # Recorded first, so that a stop between the two writes forgets no loaded document.
+        table.create(stored.schema)
+        _ids_before_compaction(table).replace(_known_ids(source).distinct())
     table.replace(merged.select(*stored.columns))
     return table.read()

@@ -53,13 +53,29 @@ def charges_at_risk(predictions: DataFrame) -> DataFrame:
     )
 
 
+def outcomes(subscribers: DataFrame) -> DataFrame:
+    """Each known customer's ``outcome``: left if any of their rows says so, else stayed if any does, else null."""
+    known = subscribers.where(F.col("customer_id").isNotNull())
+    return known.groupBy("customer_id").agg(F.max(label_index("churn")).alias("outcome"))
+
+
+def with_outcomes(predictions: DataFrame, known: DataFrame) -> DataFrame:
+    """Fill each ``label_index`` that is no class from the ``known`` outcomes, and bring ``label_status`` up to date."""
+    is_labelled, label, outcome = is_class("label_index"), F.col("label_index"), F.col("outcome")
+    status = (
+        F.when(is_labelled & (label != outcome), "conflict")
+        .when(F.col("label_status") == "filled", "filled")
+        .when(is_labelled, "kept")
+        .when(outcome.isNotNull(), "filled")
+        .otherwise("unknown")
+    )
+    updates = {"label_index": F.when(is_labelled, label).otherwise(F.coalesce(outcome, label)), "label_status": status}
+    return lookup_join(predictions, known, ["customer_id"], "left").withColumns(updates).drop("outcome")
+
+
 def predicted_versus_actual(predictions: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Count customers by latest prediction and real outcome, including those that only one side knows."""
-    outcomes = (
-        subscribers.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.max(label_index("churn")).alias("outcome"), F.lit(True).alias("subscribed"))
-    )
+    subscribed = outcomes(subscribers).withColumn("subscribed", F.lit(True))
     predicted = F.when(leaves(), "leave").when(stays(), "stay").otherwise("unscored")
     actual = (
         F.when(leaves("outcome"), "left")
@@ -67,7 +83,7 @@ def predicted_versus_actual(predictions: DataFrame, subscribers: DataFrame) -> D
         .when(F.col("subscribed"), "unknown")
         .otherwise("absent")
     )
-    customers = latest_predictions(predictions).join(outcomes, "customer_id", "full")
+    customers = latest_predictions(predictions).join(subscribed, "customer_id", "full")
     pairs = customers.groupBy(predicted.alias("predicted"), actual.alias("actual"))
     return pairs.agg(F.count("*").alias("customers"))
 

@@ -92,9 +92,13 @@ class Replay:
         if files.exists(self.spark, waiting):
             files.move(self.spark, waiting, posixpath.join(self.source, f"wave-{wave}"))
 
-    def through(self, job: Callable[..., StreamingQuery], **arguments) -> None:
+    def through(
+        self, job: Callable[..., StreamingQuery], between_waves: Callable[[], None] | None = None, **arguments
+    ) -> None:
         """Run a job on ``source`` once per wave, so that it stops midway and resumes from its checkpoint."""
         for wave in range(self.waves):
+            if wave and between_waves:
+                between_waves()
             self.deliver(wave)
             job(self.spark, self.source, checkpoint=self._checkpoint, **arguments).awaitTermination()
 

@@ -75,9 +75,11 @@ PREDICTION_DOCUMENT = schema_of(
 )
 
 # A prediction as the jobs store it. ``model_name`` is null for rows loaded from documents, and ``unreadable``
-# for all others. ``replaced_prediction`` is what a rescored row said before.
+# for all others. ``record_id`` names the topic record that a row was scored from, ``replaced_prediction`` is what a
+# rescored row said before, and ``label_status`` tells what the last backfill of outcomes made of the label.
 PREDICTION = schema_of(
     doc_id=BIGINT,
+    record_id=BIGINT,
     stored_at=TIMESTAMP,
     stored_day=DATE,
     stored_month=DATE,
@@ -88,6 +90,7 @@ PREDICTION = schema_of(
     probability=DOUBLES,
     model_name=STRING,
     replaced_prediction=DOUBLE,
+    label_status=STRING,
     unreadable=INT,
 )
 

@@ -10,6 +10,15 @@ from staywatch.functions.times import utc_day
 from staywatch.schemas import NUMBER_TYPES, PREDICTION
 from staywatch.sources.tables import ConnectorTable, Table
 
+# Loaded documents keep their ids. Each kind of scorer has a range of its own, far below the ids of any database.
+CATCH_UP_IDS = range(-4 * 2**61, -3 * 2**61)
+STREAM_IDS = range(-3 * 2**61, -2 * 2**61)
+
+
+def id_among(ids: range, number: Column) -> Column:
+    """The ``doc_id`` that a scorer's own number for a row stands for."""
+    return F.pmod(number, F.lit(len(ids))) + ids.start
+
 
 def store_table(spark: SparkSession, location: str) -> Table:
     """A store in a folder, partitioned by month. Within a month, Parquet's statistics tell the days apart."""

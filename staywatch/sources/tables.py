@@ -2,15 +2,18 @@
 
 Each write goes to a hidden folder and is renamed to ``<location>/version=<n>/commit=<name>`` when it is
 complete. Appending adds a commit to the newest version and replacing starts the next version, so nothing
-is ever overwritten and a reader keeps the files it started with. A table is meant to have one writer at
-a time; a write that finds it was overtaken fails rather than hide the other writer's rows.
+is ever overwritten and a reader keeps the files it started with. A version that replaces only some rows lists
+the earlier folders that it keeps. A table is meant to have one writer at a time; a write that finds it was
+overtaken fails rather than hide the other writer's rows.
 """
 
 import json
 import posixpath
+import re
 import uuid
-from collections.abc import Mapping, Sequence
-from urllib.parse import quote
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +21,10 @@ from pyspark.sql.types import StructType
 from staywatch.sources import files
 
 _SCHEMA_FILE = "_schema.json"
+_INHERITANCE_FILE = "_inherited.json"
+_UNNAMED = "commit=@"
+
+SMALL_FILE_BYTES = 16 * 2**20
 
 
 class Table:
@@ -29,21 +36,39 @@ class Table:
         self.partition_by = list(partition_by)
         self._newest: int | None = None
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't change the result."""
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now, or those in some folders of ``partitions``. Later writes don't change them."""
         version = self._version()
         if version is None:
             return self.spark.read.parquet(self.location)
+        if folders is None:
+            folders = [*self._inherited(version)["folders"], f"version={version}"]
         schema = self._schema(version)
-        return self.spark.read.schema(schema).parquet(self._folder(version)).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        return reader.parquet(*(posixpath.join(self.location, folder) for folder in folders)).select(*schema.names)
+
+    def partitions(self) -> dict[str, list[str]]:
+        """The folders that hold each partition, such as ``month=2025-01-01``, by their paths within the table."""
+        version, found = self._version(), defaultdict(list)
+        if version is not None:
+            pattern = posixpath.join(f"version={version}", "commit=*", *(f"{name}=*" for name in self.partition_by))
+            for folder in (*self._inherited(version)["folders"], *files.sizes(self.spark, self.location, pattern)):
+                found["/".join(folder.split("/")[2:])].append(folder)
+        return dict(sorted(found.items()))
 
     def is_written(self) -> bool:
         """Whether anything was ever committed."""
-        return files.count_matching(self.spark, self.location, "version=*/commit=*") > 0
+        return self.commit_count() > 0
 
     def has(self, commit: str) -> bool:
-        """Whether a write of that name was completed."""
-        return files.count_matching(self.spark, self.location, f"version=*/{_commit_folder(commit)}") > 0
+        """Whether a write of that name was completed. Names like ``<series>-<number>`` must be used in order."""
+        version = self._version()
+        if version is None:
+            return False
+        series, number = _in_series(commit)
+        if self._inherited(version)["commits"].get(series, -1) >= number:
+            return True
+        return files.exists(self.spark, posixpath.join(self._folder(version), _commit_folder(commit)))
 
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
@@ -65,28 +90,50 @@ class Table:
         if unknown:
             raise ValueError(f"{self.location} holds no {', '.join(unknown)}")
         with files.staged(self.spark, posixpath.join(self._folder(version), _commit_folder(commit))) as draft:
-            self._write(rows, draft)
+            rows.write.parquet(draft, partitionBy=self.partition_by)
             if self._version() != version:
                 raise RuntimeError(f"{self.location} was replaced while rows were being appended")
 
-    def replace(self, rows: DataFrame, commit: str | None = None) -> None:
-        """Switch to new content in one step. The rows may be computed from the table itself."""
+    def replace(self, rows: DataFrame, commit: str | None = None, folders: Collection[str] | None = None) -> None:
+        """Put the rows in the place of all others, or of those in some folders, in one step.
+
+        The rows may be computed from the table itself. The names of earlier writes stay known.
+        """
         if commit and self.has(commit):
             return
-        commits = self.commit_count()
-        with files.staged(self.spark, self._folder(self._next_version())) as draft:
+        version, commits = self._next_version(), self._commits()
+        kept = [] if folders is None else sorted(set().union(*self.partitions().values()) - set(folders))
+        latest = self._inherited(version - 1)["commits"]
+        for name in commits:
+            if not name.startswith(_UNNAMED):
+                series, number = _in_series(unquote(name.removeprefix("commit=")))
+                latest[series] = max(number, latest.get(series, number))
+        with files.staged(self.spark, self._folder(version)) as draft:
+            inheritance = json.dumps({"folders": kept, "commits": latest})
+            files.write_text(self.spark, posixpath.join(draft, _INHERITANCE_FILE), inheritance)
             files.write_text(self.spark, posixpath.join(draft, _SCHEMA_FILE), rows.schema.json())
-            self._write(rows, posixpath.join(draft, _commit_folder(commit)))
-            if self.commit_count() != commits:
+            rows.write.parquet(posixpath.join(draft, _commit_folder(commit)), partitionBy=self.partition_by)
+            if self._commits() != commits:
                 raise RuntimeError(f"{self.location} was appended to while it was being replaced")
 
+    def merge_small_files(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Rewrite the folders of small files into fewer files, with the same rows. All others stay where they are."""
+        merged = []
+        for folders in self.partitions().values():
+            sizes = {name: files.sizes(self.spark, posixpath.join(self.location, name), "part-*") for name in folders}
+            small = [name for name in folders if sum(sizes[name].values()) < small_bytes * len(sizes[name])]
+            if sum(len(sizes[name]) for name in small) > 1:
+                merged += small
+        if merged:
+            self.replace(self.read(merged).hint("rebalance", *self.partition_by), folders=merged)
+
     def commit_count(self) -> int:
-        """How many writes make up the current content."""
-        version = self._version()
-        return 0 if version is None else files.count_matching(self.spark, self._folder(version), "commit=*")
+        """How many writes there were since the table last had rows replaced, that write included."""
+        return len(self._commits())
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder, partitionBy=self.partition_by)
+    def _commits(self) -> list[str]:
+        version = self._version()
+        return [] if version is None else files.matching(self.spark, self._folder(version), "commit=*")
 
     def _version(self) -> int | None:
         """The newest version. The folder is listed once; after that only later numbers are looked for."""
@@ -111,9 +158,21 @@ class Table:
         text = files.read_text(self.spark, posixpath.join(self._folder(version), _SCHEMA_FILE))
         return StructType.fromJson(json.loads(text))
 
+    def _inherited(self, version: int) -> dict:
+        """The earlier ``folders`` that a version keeps, and the last number of each earlier series of ``commits``."""
+        file = posixpath.join(self._folder(version), _INHERITANCE_FILE)
+        if not files.exists(self.spark, file):
+            return {"folders": [], "commits": {}}
+        return json.loads(files.read_text(self.spark, file))
+
 
 def _commit_folder(commit: str | None) -> str:
-    return f"commit={quote(commit, safe='') if commit else uuid.uuid4()}"
+    return f"commit={quote(commit, safe='')}" if commit else f"{_UNNAMED}{uuid.uuid4().hex}"
+
+
+def _in_series(commit: str) -> tuple[str, int]:
+    numbered = re.fullmatch(r"(.*-)([0-9]+)", commit)
+    return (numbered[1], int(numbered[2])) if numbered else (commit, 0)
 
 
 def publish(rows: DataFrame, location: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Scoring messages and files as they arrive.
 
 If ``model`` is a registry, each batch is scored by the model deployed at that moment, without a restart.
-A prediction made from a topic record has the record's id as its ``doc_id``.
+A prediction made from a topic record keeps its ``record_id``, from which its ``doc_id`` is derived.
 """
 
 from collections.abc import Callable
@@ -15,9 +15,9 @@ from staywatch.models.registry import follow_model
 from staywatch.operators import messages
 from staywatch.operators.cleaning import with_label_index
 from staywatch.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, DOUBLE, FEATURES, PREDICTION, STRING, schema_of
-from staywatch.session import PACK_FILES_BY_SIZE, own_session
-from staywatch.sources.csv_files import watch_csv
-from staywatch.sources.predictions import from_scored, open_store
+from staywatch.session import own_session
+from staywatch.sources.csv_files import data_rows, watch_csv
+from staywatch.sources.predictions import STREAM_IDS, from_scored, id_among, open_store
 from staywatch.sources.tables import Table
 from staywatch.sources.topics import open_topic
 from staywatch.streaming.batches import for_each_batch
@@ -107,7 +107,7 @@ def _storing_scores(
     def handle(batch: DataFrame, commit: str) -> None:
         scorer = deployed()
         scored = scorer.score(batch) if from_attributes else scorer.score_features(batch)
-        table.append(from_scored(scored, F.col("record_id"), scorer.name), commit)
+        table.append(from_scored(scored, id_among(STREAM_IDS, F.col("record_id")), scorer.name), commit)
 
     return handle
 
@@ -121,9 +121,8 @@ def score_folder(
     table.create(SCORED_FILE_ROW)
 
     def handle(batch: DataFrame, commit: str) -> None:
-        scorer = deployed()
-        scored = scorer.score(batch).withColumn("model_name", F.lit(scorer.name))
+        scorer, rows = deployed(), with_label_index(data_rows(batch, "file_name").where(all_finite(FEATURES)))
+        scored = scorer.score(rows).withColumn("model_name", F.lit(scorer.name))
         table.append(scored.select(*SCORED_FILE_ROW.names), commit)
 
-    rows = with_label_index(watch_csv(own_session(spark, PACK_FILES_BY_SIZE), source).where(all_finite(FEATURES)))
-    return for_each_batch(rows, handle, checkpoint, every)
+    return for_each_batch(watch_csv(spark, source), handle, checkpoint, every)

@@ -5,13 +5,15 @@ import json
 import pytest
 
 from staywatch.jobs import reporting, store
-from staywatch.operators import dashboard
 from staywatch.plans import inputs
-from staywatch.session import small_frame
+from staywatch.plans.streams.queries import consolidate_prediction_store
+from staywatch.sources.predictions import store_table
 from staywatch.sources.tables import Table
 from staywatch.sources.warehouse import table_path
-from tests.comparing import assert_same_rows, tuples
-from tests.warehouses import document, subscriber, write_table
+from staywatch.streaming.scoring import score_topic
+from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.sessions import configured
+from tests.warehouses import document, payload, record, subscriber, write_table
 
 
 @pytest.fixture
@@ -41,16 +43,101 @@ def test_catching_up_leaves_earlier_rows_alone_and_happens_once(spark, at, loade
     arguments = (spark, at("subscribers"), f"{empty_warehouse}#live", loaded.location)
     assert_same_rows(store.catch_up(*arguments).select("customer_id"), zip([3, 4, 4]))
     assert store.catch_up(*arguments).count() == 0
-    assert_same_rows(loaded.read().where("doc_id <= 3"), before)
+    assert_same_rows(loaded.read().where("doc_id BETWEEN 1 AND 3"), before)
     assert loaded.read().select("doc_id").distinct().count() == loaded.read().count() == 6
 
 
-def test_a_scored_row_does_not_keep_out_a_document_with_its_id(spark, at, loaded, empty_warehouse):
-    write_table(at("subscribers"), "subscribers", [subscriber(customer_id=9)])
-    added = store.catch_up(spark, at("subscribers"), f"{empty_warehouse}#live", loaded.location).first()
-    write_table(at("documents"), "prediction_docs", [document(added.doc_id, customer_id=8)])
-    found = store.load_documents(spark, at("documents"), loaded.location)
-    assert_same_rows(found.select("customer_id"), zip([1, 2, 3, 8, 9]))
+def test_ids_stay_unique_over_loads_catch_ups_and_streams(spark, at, loaded, empty_warehouse):
+    model = f"{empty_warehouse}#live"
+    for number in (4, 5):
+        write_table(at("subscribers"), "subscribers", [subscriber(customer_id=10 + number)])
+        added = store.catch_up(spark, at("subscribers"), model, loaded.location).first()
+        write_table(at("topic"), "topic_records", [record(n, payload(), 20) for n in (number, 4 - number)])
+        score_topic(spark, at("topic"), model, loaded.location, at("rejects"), at("checkpoint")).awaitTermination()
+        write_table(at("documents"), "prediction_docs", [document(number, customer_id=number)])
+        found = store.load_documents(spark, at("documents"), loaded.location)
+    assert_same_rows(found.select("customer_id"), zip([1, 2, 3, 4, 5, 14, 15, 20, 20, 20, 20]))
+    assert found.select("doc_id").distinct().count() == 11
+    write_table(at("documents"), "prediction_docs", [document(added.doc_id)])
+    with pytest.raises(ValueError, match="which the scorers"):
+        store.load_documents(spark, at("documents"), loaded.location)
+
+
+def test_loading_again_after_compactions_adds_no_rows(spark, at):
+    for number in (1, 3):
+        write_table(at("documents"), "prediction_docs", [document(number), document(number + 1, minute=3000)])
+        store.load_documents(spark, at("documents"), at("store"))
+        store.compact(spark, at("store"), at("store"))
+    assert tuples(store.load_documents(spark, at("documents"), at("store")).select("doc_id", "copies")) == [(1, 4)]
+
+
+def test_merging_small_files_changes_no_row_and_forgets_no_batch(spark, tmp_path, at, loaded, empty_warehouse):
+    def score():
+        topic, model = at("topic") + "?maxFilesPerTrigger=1", f"{empty_warehouse}#live"
+        score_topic(spark, topic, model, loaded.location, at("rejects"), at("checkpoint")).awaitTermination()
+
+    write_table(at("topic"), "topic_records", [record(number, payload()) for number in range(3)], files=3)
+    score()
+    before = loaded.read()
+    merged = store.consolidate(spark, loaded.location)
+    # One file for the loaded month, and one for the month of the three batches.
+    assert (len(before.inputFiles()), len(merged.inputFiles())) == (4, 2)
+    assert store.consolidate(spark, loaded.location).inputFiles() == merged.inputFiles()
+    # Without its mark, the last batch is replayed.
+    for mark in ("2", ".2.crc"):
+        (tmp_path / "checkpoint" / "commits" / mark).unlink()
+    score()
+    assert_same_rows(loaded.read(), before)
+
+
+def test_history_and_stream_share_one_store(spark, awkward_warehouse, empty_warehouse):
+    expected = """
+        SELECT 'history', doc_id, customer_id, prediction, p_leave FROM ({{stored}})
+        UNION ALL SELECT 'topic', record_id, customer_id, prediction, p_leave FROM ({{scored_messages}})"""
+    found = consolidate_prediction_store(spark, awkward_warehouse)
+    assert_same_rows(found.drop("doc_id"), run_sql(expected, awkward_warehouse))
+    assert found.select("doc_id").dropna().distinct().count() == found.count()
+    assert found.where("source = 'history' AND doc_id != source_id").isEmpty()
+    assert consolidate_prediction_store(spark, empty_warehouse).isEmpty()
+
+
+def test_a_stopped_rescore_resumes_at_the_first_unfinished_month(spark, at, empty_warehouse, monkeypatch):
+    def stop_after_one_month(*arguments, **options):
+        monkeypatch.undo()
+        Table.replace(*arguments, **options)
+        raise OSError("power cut")
+
+    write_table(at("documents"), "prediction_docs", [document(n, minute=n * 45_000) for n in range(3)])
+    store.load_documents(spark, at("documents"), at("store"))
+    table, model = store_table(spark, at("store")), f"{empty_warehouse}#candidate"
+    monkeypatch.setattr(Table, "replace", stop_after_one_month)
+    with pytest.raises(OSError, match="power cut"):
+        store.rescore(spark, model, at("store"))
+    assert_same_rows(table.read().select("doc_id", "model_name"), [(0, "candidate"), (1, None), (2, None)])
+    before = table.partitions()
+    assert_same_rows(store.rescore(spark, model, at("store")).select("model_name"), [("candidate",)] * 3)
+    assert [folders == before[month] for month, folders in table.partitions().items()] == [True, False, False]
+
+
+def test_outcomes_fill_only_missing_labels_and_only_once(spark, at):
+    labels = [("1.0", 1), ("0.0", 1), (None, 1), ("2.0", 2), ("2.0", 3), ("left", None), ("0.0", 3)]
+    documents = [document(n, label_index=label, customer_id=customer) for n, (label, customer) in enumerate(labels)]
+    known = [(1, "False"), (1, "True"), (2, "False"), (2, "TRUE"), (3, None), (None, "True")]
+    write_table(at("documents"), "prediction_docs", documents)
+    write_table(at("subscribers"), "subscribers", [subscriber(customer_id=n, churn=churn) for n, churn in known])
+    before = store.load_documents(spark, at("documents"), at("store"))
+    after = store.backfill_outcomes(spark, at("subscribers"), at("store"))
+    assert tuples(after.orderBy("doc_id").select("label_index", "label_status")) == [
+        (1, "kept"),
+        (0, "conflict"),
+        (1, "filled"),
+        (0, "filled"),
+        (2, "unknown"),
+        (None, "unknown"),
+        (0, "kept"),
+    ]
+    assert_same_rows(*(each.drop("label_index", "label_status") for each in (before, after)))
+    assert store.backfill_outcomes(spark, at("subscribers"), at("store")).inputFiles() == after.inputFiles()
 
 
 def test_rescoring_twice_gives_the_same_store(spark, loaded, empty_warehouse):
@@ -110,10 +197,38 @@ def test_each_report_is_exported_as_one_json_object(spark, tmp_path, at):
     }
 
 
-def test_an_oversized_report_is_spread_over_several_objects(spark):
-    entries = [("leavers_by_state", f"state {number}", 1.0) for number in range(100)]
-    frame = small_frame(spark, entries, "report string, entry_key string, entry_value double")
-    objects = dashboard.json_objects(frame, entries_per_object=25).where("report = 'leavers_by_state'")
-    pages = [json.loads(text) for _, _, text in tuples(objects)]
-    assert len(pages) == 4
-    assert sorted(key for page in pages for key in page) == sorted(key for _, key, _ in entries)
+def test_a_report_of_any_size_is_one_whole_object(spark, tmp_path, at):
+    state = "concat('{\"', id, '\\n},') AS state"
+    stored = spark.range(150_000, numPartitions=4).selectExpr(state, "'No' AS international_plan", "1D AS prediction")
+    stored.write.parquet(at("documents"))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert reporting.export_maps(spark, at("documents"), at("maps")).count() == 150_001
+    assert len(list((tmp_path / "maps").glob("*.json"))) == 3
+    with open(tmp_path / "maps" / "leavers_by_state.json") as file:
+        assert json.load(file) == {f'{{"{number}\n}},': 1 for number in range(150_000)}
+
+
+def test_the_charts_are_exported_with_plain_keys(spark, tmp_path, at):
+    cells = [
+        (0.9, None, "3", "-5"),
+        (0.1, "null", "3.0", "-5"),
+        (0.1, "null", "-0.0", "9007199254740993"),
+        (0.9, "AA", "0", "n/a"),
+        (0.9, "aa", "NaN", "7"),
+        (0.1, "aa", "?", "7"),
+        (0.1, "aa", "-1.5e-7", "7"),
+        (0.9, "aa", "2e23", None),
+        (0.1, "aa", "12345678.25", None),
+    ]
+    documents = [
+        document(number, p_leave, state=state, customer_service_calls=calls, account_length=length)
+        for number, (p_leave, state, calls, length) in enumerate(cells)
+    ]
+    write_table(at("documents"), "prediction_docs", documents)
+    reporting.export_charts(spark, at("documents"), at("maps"))
+    by_calls = {"3.0": 50, "0.0": 50, "null": 50, "-0.00000015": 0, f"2{'0' * 23}.0": 100, "12345678.25": 0}
+    assert {file.stem: json.loads(file.read_text()) for file in (tmp_path / "maps").glob("*.json")} == {
+        "rate_by_state": {"null": 33.33, "AA": 100, "aa": 40},
+        "rate_by_service_calls": by_calls,
+        "rate_by_account_length": {"-5--5": 50, "7-7": 33.33, "9007199254740993-9007199254740993": 0},
+    }
