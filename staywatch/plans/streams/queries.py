@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staywatch.functions.outcomes import stored_p_leave, stored_p_stay
 from staywatch.functions.vectors import slot_columns
 from staywatch.jobs.scoring import publish_files
+from staywatch.jobs.store import consolidate, load_documents
 from staywatch.models.registry import Registry
 from staywatch.operators import auditing, messages
 from staywatch.operators.reports import state_overview
@@ -30,10 +31,6 @@ ROLLOVER_AT = datetime(2025, 4, 4, tzinfo=timezone.utc)
 _POLL = "100 milliseconds"
 
 
-def _stored_records(spark: SparkSession, store: str) -> DataFrame:
-    return Table(spark, store).read().withColumnRenamed("doc_id", "record_id")
-
-
 def decode_messages(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every recorded payload as typed columns, or marked as malformed."""
     decoded = messages.decode(inputs.records(spark, warehouse))
@@ -82,7 +79,7 @@ def _scored_topic(spark: SparkSession, warehouse: str, from_attributes: bool) ->
     work = Workspace(spark)
     places = {"model": forest_address(warehouse), "store": work / "store", "rejects": work / "rejects"}
     Replay.of_topic(spark, warehouse).through(scoring.score_topic, **places, from_attributes=from_attributes)
-    return _stored_records(spark, work / "store")
+    return Table(spark, work / "store").read()
 
 
 def score_message_stream(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -98,6 +95,26 @@ def score_stream_from_attributes(spark: SparkSession, warehouse: str) -> DataFra
     return stored.select("record_id", "customer_id", "state", "label_index", stored_p_leave(), "prediction")
 
 
+def consolidate_prediction_store(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One store of the loaded history and the live forest's scores of the topic, with each row's origin.
+
+    Midway through the stream the store's small files are merged, and the history is loaded a second time.
+    """
+    work, replay = Workspace(spark), Replay.of_topic(spark, warehouse)
+    history, store = table_path(warehouse, "prediction_docs"), work / "store"
+
+    def look_after_store() -> None:
+        consolidate(spark, store)
+        load_documents(spark, history, store)
+
+    load_documents(spark, history, store)
+    places = {"model": forest_address(warehouse), "store": store, "rejects": work / "rejects"}
+    replay.through(scoring.score_topic, between_waves=look_after_store, **places)
+    source = F.when(F.col("record_id").isNull(), "history").otherwise("topic").alias("source")
+    source_id = F.coalesce("record_id", "doc_id").alias("source_id")
+    return Table(spark, store).read().select(source, source_id, "doc_id", "customer_id", "prediction", stored_p_leave())
+
+
 def stream_drop_resends(spark: SparkSession, warehouse: str) -> DataFrame:
     """The store that the live forest fills by scoring each distinct message once."""
     store = Workspace(spark) / "store"
@@ -131,7 +148,7 @@ def stream_model_rollover(spark: SparkSession, warehouse: str, at: datetime = RO
             registry.deploy(forest_address(warehouse, name))
             replay.deliver(wave)
             drain(scorer)
-    stored = _stored_records(spark, work / "store")
+    stored = Table(spark, work / "store").read()
     return stored.select("record_id", "model_name", stored_p_leave(), "prediction")
 
 
@@ -181,7 +198,7 @@ def stream_retrain_and_promote(spark: SparkSession, warehouse: str) -> DataFrame
         for wave in range(replay.waves):
             replay.deliver(wave)
             drain(scorer)
-            retraining.retrain_and_promote(spark, *trainer_places, least_new=1).awaitTermination()
+            retraining.retrain_and_promote(spark, *trainer_places, least_new=1, least_growth=0.0).awaitTermination()
     served = Table(spark, work / "store").read().groupBy(F.col("model_name").alias("challenger"))
     decisions = retraining.decision_table(spark, work / "training").read().drop("address")
     outcome = decisions.join(served.agg(F.count("*").alias("messages_scored")), "challenger", "left")

@@ -1,5 +1,7 @@
 """Streams that set new messages against what the prediction store knows about their customers."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from staywatch.sources.tables import Table
 from staywatch.sources.topics import open_topic
 from staywatch.sources.workspace import checkpointed
 from staywatch.streaming.batches import cached, for_each_batch
+from staywatch.streaming.history import CustomerHistory
 
 ALERT = schema_of(record_id=BIGINT, customer_id=BIGINT, sent_at=TIMESTAMP, p_leave=DOUBLE, baseline_doc_id=BIGINT)
 
@@ -86,7 +89,7 @@ def track_customer_scores(
 def new_leavers(leavers: DataFrame, predictions: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
     """Alerts for those of the records whose customer, as stored at the time of sending, was to stay.
 
-    A batch is small beside the store, so the store is first narrowed to the batch's customers where it lies.
+    A batch is small beside the store, so the stored rows are first narrowed to its customers where they lie.
     """
     if leavers.count() <= broadcast_ids:
         in_batch = F.broadcast(leavers.select("customer_id"))
@@ -98,14 +101,18 @@ def new_leavers(leavers: DataFrame, predictions: DataFrame, broadcast_ids: int =
 def alert_on_new_leavers(
     spark: SparkSession, topic: str, model: str, store: str, alerts: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Raise an alert when a message predicts leaving for a customer whose last stored prediction was to stay."""
+    """Raise an alert when a message predicts leaving for a customer whose last stored prediction was to stay.
+
+    The stream keeps a narrow copy of the store with its checkpoint, of which a batch reads only its customers' buckets.
+    """
     deployed = follow_model(spark, model)
+    known = CustomerHistory(spark, store, posixpath.join(checkpoint, "history"))
     table = Table(spark, alerts)
     table.create(ALERT)
 
     def handle(batch: DataFrame, commit: str) -> None:
         scored = deployed().score_features(batch).where(leaves())
         with cached(scored.select("record_id", "customer_id", "sent_at", "p_leave")) as leavers:
-            table.append(new_leavers(leavers, read_predictions(batch.sparkSession, store)), commit)
+            table.append(new_leavers(leavers, known.of(leavers)), commit)
 
     return for_each_batch(_keyed_messages(spark, topic), handle, checkpoint, every)

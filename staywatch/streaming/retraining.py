@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from staywatch.sources.subscribers import read_subscribers
 from staywatch.sources.tables import Table
 from staywatch.sources.topics import open_topic
 from staywatch.sources.workspace import checkpointed
-from staywatch.streaming.batches import for_each_batch
+from staywatch.streaming.batches import cached, for_each_batch
 
 
 class Decision(NamedTuple):
@@ -68,16 +69,22 @@ class Retrainer:
         self.registry = Registry(spark, registry)
         self.live = follow_model(spark, registry)
         self.messages = Table(spark, posixpath.join(folder, "examples"))
+        self.prepared_subscribers = Table(spark, posixpath.join(folder, "subscribers"))
+        self.tally = Table(spark, posixpath.join(folder, "tally"))
+        self.tally.create(schema_of(examples=BIGINT))
         self.decisions = decision_table(spark, folder)
         self.decisions.create(DECISION)
 
-    def take(self, batch: DataFrame, commit: str, least_new: int, least_gain: float) -> None:
-        """Add a batch of examples, and try a challenger once ``least_new`` have come since the last one."""
-        self.messages.append(batch, commit)
+    def take(self, batch: DataFrame, commit: str, least_new: int, least_growth: float, least_gain: float) -> None:
+        """Add a batch of examples, and try a challenger once enough of them have come since the last one."""
+        with cached(batch):
+            self.messages.append(batch, commit)
+            counts = batch.agg(F.count("*").alias("examples")).union(self.tally.read())
+            self.tally.replace(counts.agg(F.sum("examples").alias("examples")), commit)
         last = self._last_decision()
         attempts, used = (last.attempt, last.labelled_messages) if last else (0, 0)
-        collected = self.messages.read().count()
-        if collected - used >= max(1, least_new):
+        collected = self.tally.read().first().examples
+        if collected - used >= max(1, least_new, least_growth * used):
             last = self._challenge(attempts + 1, collected, least_gain)
             self.decisions.append(small_frame(self.spark, [last], DECISION), commit)
         if self.decisions.has(commit) and last.promoted:
@@ -89,9 +96,11 @@ class Retrainer:
 
     def _challenge(self, attempt: int, collected: int, least_gain: float) -> Decision:
         """Train on subscribers and messages, and judge on held-out messages: they show today's usage."""
+        if not self.prepared_subscribers.is_written():
+            known = examples(with_label_index(read_subscribers(self.spark, self.subscribers)))
+            self.prepared_subscribers.append(side(known, TRAIN))
         seen = self.messages.read()
-        known = examples(with_label_index(read_subscribers(self.spark, self.subscribers))).unionByName(seen)
-        train = checkpointed(side(known, TRAIN).distinct())
+        train = checkpointed(self.prepared_subscribers.read().unionByName(side(seen, TRAIN)).distinct())
         live, challenger = self.live(), fit_model(train)
         holdout = judge({"live": live, "challenger": challenger}, side(seen, TEST).distinct())
         promoted = holdout.correct["challenger"] - holdout.correct["live"] > least_gain * holdout.rows
@@ -128,15 +137,17 @@ def retrain_and_promote(
     checkpoint: str,
     every: str | None = None,
     least_new: int = 100_000,
+    least_growth: float = 0.25,
     least_gain: float = 0.0,
 ) -> StreamingQuery:
-    """Retrain the forest after every ``least_new`` labelled messages, and deploy it if it is better.
+    """Retrain the forest as labelled messages accumulate, and deploy it if it is better.
 
+    An attempt waits until the messages have grown by ``least_new`` and by the share ``least_growth``, so all fits
+    together read each message only a few times. The subscribers are prepared once, for the first attempt.
     Better means that its accuracy on held-out messages exceeds the deployed model's by more than
     ``least_gain``. Scorers that follow the registry switch over with their next batch.
     """
     retrainer = Retrainer(spark, subscribers, registry, folder)
     stream = examples(messages.decode(open_topic(spark, topic).stream(), [*FEATURES, "label_index"]))
-    return for_each_batch(
-        stream, lambda batch, commit: retrainer.take(batch, commit, least_new, least_gain), checkpoint, every
-    )
+    take = partial(retrainer.take, least_new=least_new, least_growth=least_growth, least_gain=least_gain)
+    return for_each_batch(stream, take, checkpoint, every)

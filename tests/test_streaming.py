@@ -14,7 +14,7 @@ from staywatch.session import small_frame
 from staywatch.sources.tables import Table
 from staywatch.sources.topics import open_topic
 from staywatch.sources.warehouse import table_path
-from staywatch.streaming import customers, intake, monitoring, retraining, scoring
+from staywatch.streaming import customers, history, intake, monitoring, retraining, scoring
 from staywatch.streaming.batches import drain, running
 from tests import warehouses
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -78,7 +78,7 @@ def test_a_failed_write_stops_the_scorer_and_a_restart_completes_the_batch(stage
     stage.send(record(4, LEAVER))
     score()
     score()
-    assert stage.rows("store", "doc_id", "probability") == [(1, [0.75, 0.25]), (2, [0.75, 0.25]), (4, [0.25, 0.75])]
+    assert stage.rows("store", "record_id", "probability") == [(1, [0.75, 0.25]), (2, [0.75, 0.25]), (4, [0.25, 0.75])]
     assert stage.rows("rejects", "record_id", "payload", "reason") == [(3, b"{bad", "malformed")]
 
 
@@ -124,7 +124,7 @@ def test_the_archive_holds_the_topic_and_can_be_scored_again(spark, stage, at):
     assert_same_rows(open_topic(spark, at("archive")).read(), open_topic(spark, stage.topic).read())
     stage.topic = at("archive")
     stage.run(scoring.score_topic, stage.model, "store", "rejects", checkpoint="replay")
-    assert stage.rows("store", "doc_id", "prediction") == [(1, 0.0), (4, 1.0)]
+    assert stage.rows("store", "record_id", "prediction") == [(1, 0.0), (4, 1.0)]
 
 
 def test_resends_are_recognised_after_a_crash_and_a_year(stage, crashing):
@@ -136,7 +136,7 @@ def test_resends_are_recognised_after_a_crash_and_a_year(stage, crashing):
     score()
     stage.send(record(900, STAYER, None, minute=600_000), record(901, STAYER, 7), record(902, STAYER + b" ", None))
     score()
-    first, *others = stage.rows("store", "doc_id")
+    first, *others = stage.rows("store", "record_id")
     assert first[0] < 300 and others == [(901,), (902,)]
 
 
@@ -162,7 +162,7 @@ def test_a_replay_under_a_new_model_rescores_nothing(spark, stage, at, crashing,
     registry.deploy(f"{empty_warehouse}#candidate")
     stage.send(record(2, STAYER))
     score()
-    assert stage.rows("store", "doc_id", "model_name") == [(1, "live"), (2, "candidate")]
+    assert stage.rows("store", "record_id", "model_name") == [(1, "live"), (2, "candidate")]
 
 
 @pytest.mark.parametrize(
@@ -238,6 +238,28 @@ def test_alerts_are_raised_once_and_follow_the_growing_store(stage, at, crashing
     assert stage.rows("alerts", "record_id", "baseline_doc_id") == [(2, 50), (5, 50)]
 
 
+def test_later_batches_read_only_new_files_of_the_store_and_their_own_buckets(spark, tmp_path, at, monkeypatch):
+    def look_up(customer_id: int) -> list:
+        known = history.CustomerHistory(spark, at("the store"), at("history"), rows_per_bucket=10)
+        return known.of(spark.range(customer_id, customer_id + 1).toDF("customer_id")).collect()
+
+    def ids_of(customer_id: int) -> list[int]:
+        return sorted(row.doc_id for row in look_up(customer_id) if row.customer_id == customer_id)
+
+    monkeypatch.setattr(history, "_MOST_RECENT_COMMITS", 2)
+    table = Table(spark, at("the store"))
+    table.append(frame(spark, "prediction_docs", [document(n, customer_id=n) for n in range(100)]))
+    assert ids_of(7) == [7] and len(look_up(7)) < 30
+    # The files are corrupted on purpose: any further read of them would fail.
+    for file in (tmp_path / "the store").rglob("part-*"):
+        file.write_bytes(b"no longer Parquet")
+    for doc_id in (200, 201):
+        table.append(frame(spark, "prediction_docs", [document(doc_id, customer_id=7)]))
+        assert ids_of(7) == [7, *range(200, doc_id + 1)]
+    table.replace(frame(spark, "prediction_docs", [document(300, customer_id=7)]))
+    assert ids_of(7) == [300]
+
+
 def test_a_batch_too_large_to_broadcast_gives_the_same_alerts(spark):
     stored = frame(spark, "prediction_docs", [document(50), document(51, 0.9, customer_id=2)])
     leavers = frame(spark, "topic_records", [record(n, None, n) for n in (1, 2, 3)]).selectExpr("*", "1D AS p_leave")
@@ -268,6 +290,28 @@ def test_a_better_challenger_is_deployed_once_even_across_a_crash(spark, stage,
     assert load_model(spark, at("registry")).name == "retrained-1"
 
 
+def test_retraining_waits_for_growth_and_rereads_nothing_meanwhile(spark, stage, at, empty_warehouse):
+    def retrain():
+        stage.run(retraining.retrain_and_promote, "subscribers", "registry", "training", least_new=1, least_growth=0.5)
+        return stage.rows("training/decisions", "labelled_messages")
+
+    write_table(at("subscribers"), "subscribers", warehouses.learnable_subscribers(50))
+    Registry(spark, at("registry")).deploy(f"{empty_warehouse}#live")
+    sent = labelled_records(0, seed=5)
+    stage.send(*sent[:100])
+    assert retrain() == [(100,)]
+    # These files are corrupted on purpose: any read of them would fail.
+    old_messages = {file: file.read_bytes() for file in Path(at("training/examples")).rglob("part-*")}
+    for file in [*old_messages, *Path(at("subscribers")).iterdir()]:
+        file.write_bytes(b"no longer Parquet")
+    stage.send(*sent[100:149])
+    assert retrain() == [(100,)]
+    for file, content in old_messages.items():
+        file.write_bytes(content)
+    stage.send(sent[149])
+    assert retrain() == [(100,), (150,)]
+
+
 def test_the_running_scorer_switches_to_a_promoted_forest(spark, tmp_path):
     def contrary(row: dict) -> dict:
         return row | {"churn": str(row["churn"] == "False")}
