@@ -3,28 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.models import experiments
-from staywatch.models.classifiers import TrainedModel, all_classifiers, fit_models
+from staywatch.models.classifiers import TrainedModel, all_classifiers
 from staywatch.models.comparison import judge
 from staywatch.models.export import write_forest_tables
 from staywatch.models.registry import Registry
 from staywatch.operators.cleaning import usable_rows
-from staywatch.operators.splitting import TEST, TRAIN, side, with_side
+from staywatch.operators.splitting import TEST
 from staywatch.session import small_frame
 from staywatch.sources.csv_files import read_csv
 from staywatch.sources.files import require_free
 from staywatch.sources.subscribers import read_subscribers
-from staywatch.sources.workspace import materialized
 
 
 def train(spark: SparkSession, source: str, model: str, forest_only: bool = False) -> DataFrame:
     """Fit the three classifiers on labelled CSV files, report their hold-out accuracy and save the forest."""
     require_free(spark, model)
-    rows = materialized(with_side(usable_rows(read_csv(spark, source))))
+    split = experiments.Split(usable_rows(read_csv(spark, source)))
     wanted = {name: each for name, each in all_classifiers().items() if name == "forest" or not forest_only}
-    models = fit_models(side(rows, TRAIN), wanted)
-    test = judge(models, side(rows, TEST))
+    models = split.fit(wanted)
+    test = judge(models, split[TEST])
     models["forest"].save(spark, model)
-    total = rows.count()
+    total = split.total
     return small_frame(
         spark,
         (
@@ -42,13 +41,13 @@ def select_best(spark: SparkSession, subscribers: str, model: str) -> DataFrame:
     Ties go to the forest, then the boosted trees. The saved copy is loaded and measured again as a check.
     """
     require_free(spark, model)
-    rows = materialized(with_side(usable_rows(read_subscribers(spark, subscribers))))
-    models = fit_models(side(rows, TRAIN), all_classifiers())
-    test = judge(models, side(rows, TEST))
+    split = experiments.Split(usable_rows(read_subscribers(spark, subscribers)))
+    models = split.fit(all_classifiers())
+    test = judge(models, split[TEST])
     best = test.best
     models[best].save(spark, model)
-    reloaded = judge({best: TrainedModel.load(model)}, side(rows, TEST)).accuracy(best)
-    total = rows.count()
+    reloaded = judge({best: TrainedModel.load(model)}, split[TEST]).accuracy(best)
+    total = split.total
     return small_frame(
         spark,
         ((name, total, test.accuracy(name), name == best, reloaded if name == best else None) for name in models),

@@ -133,13 +133,12 @@ def classify(classifier: Transformer, vectors: DataFrame, is_scorable: Column |
     )
 
 
-def ready_for_fitting(rows: DataFrame) -> DataFrame:
-    """The rows checkpointed for many passes, in partitions of a size that suits them.
+def ready_for_fitting(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows checkpointed for many passes, in partitions of a size that suits them.
 
     Every pass then ships a short lineage to its tasks. And a lost partition comes back with the same rows
     in the same order, so bootstrap samples stay what they were.
     """
-    count = max(1, rows.count())
     fewest, most = math.ceil(count / _MOST_PARTITION_ROWS), math.ceil(count / _LEAST_PARTITION_ROWS)
     if fewest > 1 and rows.rdd.getNumPartitions() < fewest:
         return checkpointed(rows.repartition(fewest))
@@ -157,18 +156,19 @@ def two_class_label() -> Column:
 
 
 def fit_models(
-    train: DataFrame, classifiers: Mapping[str, Estimator], features: Sequence[str] = FEATURES
+    train: DataFrame, classifiers: Mapping[str, Estimator], features: Sequence[str] = FEATURES, count: int | None = None
 ) -> dict[str, TrainedModel]:
     """Learn one scale from the rows, then fit the classifiers side by side on the same vectors.
 
-    ``train`` is read several times, so it should come straight from storage.
+    ``train`` is read several times, so it should come straight from storage. Give its ``count`` if that is known.
     """
-    if train.isEmpty():
+    count = train.count() if count is None else count
+    if not count:
         raise ValueError("there are no usable rows to learn from")
     assembler = VectorAssembler(inputCols=list(features), outputCol=_RAW, handleInvalid="keep")
     raw = assembler.transform(train)
     scaler = StandardScaler(withMean=False, withStd=True, inputCol=_RAW, outputCol=VECTOR).fit(raw)
-    vectors = ready_for_fitting(scaler.transform(raw).select(VECTOR, two_class_label()))
+    vectors = ready_for_fitting(scaler.transform(raw).select(VECTOR, two_class_label()), count)
     fitted = side_by_side(train.sparkSession, lambda each: each.fit(vectors), classifiers.values())
     return {
         name: TrainedModel(name, PipelineModel([assembler, scaler, classifier]))

@@ -106,7 +106,7 @@ def test_a_forest_saved_without_a_pipeline_scores_scaled_features_only(spark, at
 def test_partitions_for_fitting_are_neither_tiny_nor_huge(spark, monkeypatch, given, expected):
     monkeypatch.setattr(classifiers, "_LEAST_PARTITION_ROWS", 20)
     monkeypatch.setattr(classifiers, "_MOST_PARTITION_ROWS", 50)
-    ready = classifiers.ready_for_fitting(spark.range(0, 100, numPartitions=given))
+    ready = classifiers.ready_for_fitting(spark.range(0, 100, numPartitions=given), 100)
     assert (ready.rdd.getNumPartitions(), ready.count()) == (expected, 100)
 
 

@@ -10,6 +10,7 @@ from staywatch.models import experiments
 from staywatch.operators.cleaning import usable_rows
 from staywatch.plans.preparation.queries import train_test_split
 from staywatch.plans.training import queries
+from staywatch.session import side_by_side
 from tests import warehouses
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.warehouses import INFINITY, NAN, frame, learnable_subscribers, subscriber
@@ -151,6 +152,51 @@ def test_categories_help_when_they_decide_even_among_rare_and_unseen_texts(spark
         row | {"churn": str(row["voice_mail_plan"] == "Yes"), "state": f"only here {row['customer_id']}"}
         for row in learnable_subscribers()
     ]
-    trial = experiments.categories_trial(usable_rows(frame(spark, "subscribers", people)), most_categories=40)
+    trial = experiments.categories_trial(usable_rows(frame(spark, "subscribers", people)))
     found = dict(tuples(trial.select("variant", "accuracy")))
     assert found["with_categories"] > 0.95 > 0.7 > found["numeric"]
+
+
+def test_every_text_of_the_train_rows_has_its_own_code(spark):
+    train = frame(spark, "subscribers", [subscriber(state=f"state {number}") for number in range(2000)])
+    rows = train.union(frame(spark, "subscribers", [subscriber(state="unseen"), subscriber(state="also unseen")]))
+    coded, bins = experiments.with_category_codes(rows, train)
+    assert sorted(row.state_index for row in coded.collect()) == [*range(2001), 2000]
+    assert bins == coded.schema["state_index"].metadata["ml_attr"]["num_vals"] == 2000
+
+
+@pytest.fixture(scope="module")
+def share_of_stayers(sample_warehouse) -> float:
+    return tuples(run_sql("SELECT avg(1 - label_index) FROM ({{usable_subscribers}})", sample_warehouse))[0][0]
+
+
+def test_each_classifier_beats_always_predicting_to_stay_on_the_sample(spark, sample_warehouse):
+    def held_out(query):
+        return query(spark, sample_warehouse).where("side = 'test'").collect()
+
+    for rows in side_by_side(spark, held_out, [queries.train_svm, queries.train_forest, queries.train_gbt]):
+        assert accuracy(rows) > fmean(row.label_index == 0 for row in rows)
+
+
+def test_chosen_models_beat_always_predicting_to_stay_on_the_sample(spark, sample_warehouse, share_of_stayers):
+    measures = {
+        queries.cross_validate_models: "mean_accuracy",
+        queries.select_best_model: "reloaded_accuracy",
+        queries.tune_forest: "test_accuracy",
+        queries.train_forest_with_categories: "accuracy",
+    }
+
+    def worst(query) -> float:
+        return query(spark, sample_warehouse).agg({measures[query]: "min"}).first()[0]
+
+    assert min(side_by_side(spark, worst, measures)) > share_of_stayers
+
+
+def test_calls_and_daytime_use_matter_most_on_the_sample(spark, sample_warehouse):
+    first = {row.feature for row in queries.forest_feature_importance(spark, sample_warehouse).collect()[:4]}
+    assert "customer_service_calls" in first and first & {"total_day_minutes", "total_day_charge"}
+
+
+def test_boosting_lowers_both_losses_on_the_sample(spark, sample_warehouse):
+    first, *_, last = queries.boosting_round_curve(spark, sample_warehouse).orderBy("round_no").collect()
+    assert last.train_loss < first.train_loss and last.test_loss < first.test_loss
