@@ -31,14 +31,19 @@ COMMANDS: dict[str, Callable] = {
     "deploy": training.deploy,
     "score-files": scoring.score_files,
     "score-subscribers": scoring.score_subscribers,
+    "learn-fills": scoring.learn_fills,
+    "score-incomplete": scoring.score_incomplete,
     "explain": scoring.explain_subscribers,
     "publish": scoring.publish_files,
     "load-store": store.load_documents,
     "catch-up": store.catch_up,
     "rescore": store.rescore,
+    "backfill-outcomes": store.backfill_outcomes,
+    "consolidate": store.consolidate,
     "compact": store.compact,
     "refresh-dashboard": reporting.refresh_dashboard,
     "export-maps": reporting.export_maps,
+    "export-charts": reporting.export_charts,
     "report": reporting.report,
     "query": run_query,
     "archive-topic": intake.archive_topic,
@@ -62,10 +67,12 @@ _HELP = {
     "checkpoint": "folder in which the stream keeps its progress",
     "codes": "table of category codes",
     "every": "keep running, with a batch at this interval, such as '30 seconds'",
+    "fills": "table of the values that fill gaps",
     "folder": "folder for the examples, challengers and decisions",
     "forest_only": "fit only the forest",
     "from_attributes": "score the raw attributes under the model's scale, not the sender's features",
     "least_gain": "accuracy by which a challenger must beat the deployed model",
+    "least_growth": "share by which the labelled messages must grow between attempts",
     "least_new": "labelled messages to wait for between attempts",
     "model": "model folder; to load one, also FOLDER#NAME of forest tables or a registry",
     "output": "where to write",

@@ -8,6 +8,7 @@ from staywatch.models.forest import Forest
 from staywatch.models.registry import load_model
 from staywatch.operators import messages
 from staywatch.operators.cleaning import scorable_rows, sound_rows
+from staywatch.operators.imputation import FillValues, rows_with_gaps
 from staywatch.operators.scaling import scale_by_own_spread
 from staywatch.sources.csv_files import read_csv
 from staywatch.sources.subscribers import read_subscribers
@@ -36,6 +37,17 @@ def score_subscribers(spark: SparkSession, subscribers: str, model: str, output:
     return publish(_with_p_stay(load_model(spark, model).score(rows)), output)
 
 
+def learn_fills(spark: SparkSession, source: str, fills: str) -> None:
+    """Save the median of each feature in the CSV files under ``source``, to fill gaps with."""
+    FillValues.fit(read_csv(spark, source)).save(spark, fills)
+
+
+def score_incomplete(spark: SparkSession, subscribers: str, fills: str, model: str, output: str) -> DataFrame:
+    """Score the subscribers that lack some features, and are skipped otherwise, with their gaps filled."""
+    rows = FillValues.load(spark, fills).apply(rows_with_gaps(read_subscribers(spark, subscribers)))
+    return publish(_with_p_stay(load_model(spark, model).score(rows)), output)
+
+
 def explain_subscribers(spark: SparkSession, subscribers: str, model: str, output: str) -> DataFrame:
     """Write the subscribers who are predicted to leave, each with what every feature added to the score."""
     forest = load_model(spark, model)

@@ -1,6 +1,7 @@
-"""Describing features: their gaps and spread, their correlations, and how far they drift."""
+"""Describing features: their gaps, spread and quantiles, their correlations, and how far they drift."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -88,3 +89,26 @@ def drift(base: DataFrame, topic: DataFrame, names: Sequence[str] = FEATURES, bi
     psi = F.when(F.least("base_rows", "topic_rows") > 0, F.sum((now - before) * F.log(now / before)))
     indexes = binned.groupBy(*sizes.columns).agg(psi.alias("psi"))
     return _for_every_feature(indexes, names, ["base_rows", "topic_rows"]).drop("slot")
+
+
+def exact_quantiles(rows: DataFrame, parts: int, names: Sequence[str] = FEATURES) -> dict[str, list[float]]:
+    """The values that cut each feature's finite values into ``parts``; features without any are left out.
+
+    Of N values ascending, cut k is the one at position ``k * N / parts``, rounded up. The positions are running totals
+    over one histogram of all features, and only the cuts are collected.
+    """
+    # A bigint is carried beside its double, which can't tell very large ones apart.
+    kinds = dict(rows.dtypes)
+    wholes = F.array(*(F.col(name) if kinds[name] == "bigint" else F.lit(None).cast("bigint") for name in names))
+    values = rows.select(slot_values(names), wholes.alias("wholes")).where(all_finite(["value"]))
+    counts = values.groupBy("slot", "value", F.get("wholes", "slot").alias("whole")).count()
+    ranked = with_total_before(counts, ["slot"], ["value", "whole"], F.col("count"), "below")
+    # One row per feature, so it can be broadcast.
+    sizes = F.broadcast(ranked.groupBy("slot").agg(F.sum("count").alias("total")))
+    below, total = F.col("below"), F.col("total")
+    first, last = whole_part(below * parts, total) + 1, whole_part((below + F.col("count")) * parts, total)
+    cuts = ranked.join(sizes, "slot").where(first <= last).withColumn("cut", F.explode(F.sequence(first, last)))
+    found = defaultdict(list)
+    for cut in sorted(cuts.where(F.col("cut") < parts).select("slot", "cut", "value", "whole").collect()):
+        found[names[cut.slot]].append(cut.value if cut.whole is None else cut.whole)
+    return dict(found)

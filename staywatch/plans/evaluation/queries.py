@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staywatch.models import calibration, comparison
+from staywatch.models import calibration, comparison, dependence
 from staywatch.models.forest import Forest
 from staywatch.operators import customers, evaluation, messages, profiling
+from staywatch.operators.cleaning import scorable_rows
 from staywatch.plans import inputs
 from staywatch.schemas import FEATURES
 
@@ -56,6 +57,12 @@ def compare_saved_forests(spark: SparkSession, warehouse: str) -> DataFrame:
     return comparison.head_to_head(live, candidate, inputs.usable_subscribers(spark, warehouse))
 
 
+def partial_dependence(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The live forest's scores of the subscribers when one feature at a time is set to each of its deciles."""
+    rows = scorable_rows(inputs.subscribers(spark, warehouse))
+    return dependence.partial_dependence(Forest(spark, warehouse, "live"), rows)
+
+
 def feature_drift(spark: SparkSession, warehouse: str) -> DataFrame:
     """How far each feature in the messages has moved from the subscriber base."""
     incoming = messages.decode(inputs.records(spark, warehouse), FEATURES)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.functions.vectors import slot_columns
 from staywatch.jobs import ingest, preparation
-from staywatch.operators import auditing, cleaning, profiling, sketches
+from staywatch.operators import auditing, cleaning, profiling, sketches, survival
 from staywatch.operators.categories import CategoryCodes
 from staywatch.operators.splitting import with_side
 from staywatch.plans import inputs
@@ -50,6 +50,11 @@ def feature_correlations(spark: SparkSession, warehouse: str) -> DataFrame:
     return profiling.correlations(inputs.usable_subscribers(spark, warehouse), [*FEATURES, "label_index"])
 
 
+def retention_curve(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The share of subscribers still retained at each account age, by international plan, from true outcomes."""
+    return survival.retention_curve(inputs.usable_subscribers(spark, warehouse))
+
+
 def label_conflicts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The feature values that usable subscribers show under both labels, which no model can get right."""
     return auditing.label_conflicts(inputs.usable_subscribers(spark, warehouse))

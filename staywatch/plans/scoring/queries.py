@@ -10,7 +10,7 @@ from staywatch.models.forest import Forest
 from staywatch.operators import customers
 from staywatch.operators.cleaning import scorable_rows
 from staywatch.plans import inputs
-from staywatch.schemas import ATTRIBUTES
+from staywatch.schemas import ATTRIBUTES, FEATURES
 from staywatch.sources.warehouse import table_path
 from staywatch.sources.workspace import Workspace
 
@@ -36,6 +36,15 @@ def score_with_saved_scale(spark: SparkSession, warehouse: str) -> DataFrame:
     return scored.select("customer_id", "state", "label_index", "p_leave", "prediction")
 
 
+def impute_and_score(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The subscribers with gaps, filled with the medians of the training files and scored by the live forest."""
+    work = Workspace(spark)
+    scoring.learn_fills(spark, inputs.csv_folder(spark, warehouse, "training_csv"), work / "fills")
+    subscribers, model = table_path(warehouse, "subscribers"), inputs.forest_address(warehouse)
+    scored = scoring.score_incomplete(spark, subscribers, work / "fills", model, work / "scored")
+    return scored.select("customer_id", *FEATURES, "filled", "p_leave", "prediction")
+
+
 def explain_leaver_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     """The subscribers whom the live forest expects to leave, each with the feature that counted most."""
     rows = scorable_rows(inputs.subscribers(spark, warehouse))
@@ -83,6 +92,12 @@ def rescore_prediction_store(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def backfill_outcomes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """A copy of the store whose missing labels are filled from the subscriber base, with what became of each label."""
+    updated = store.backfill_outcomes(spark, table_path(warehouse, "subscribers"), inputs.store_copy(spark, warehouse))
+    return updated.select("doc_id", "customer_id", "prediction", "label_index", F.col("label_status").alias("status"))
+
+
 def compact_prediction_store(spark: SparkSession, warehouse: str) -> DataFrame:
     """The rows that remain when replayed copies are removed from the store, with how many each stood for."""
     kept = store.compact(spark, table_path(warehouse, "prediction_docs"), Workspace(spark) / "store")
