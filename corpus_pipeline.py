@@ -6,6 +6,7 @@ Every stage takes the session, the documents that the stage before it kept, and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.llm.columns import BLANKS
 from staywatch.llm.decontamination import drop_contaminated
 from staywatch.llm.lines import drop_repeated_lines
 from staywatch.llm.near_duplicates import drop_near_duplicates
@@ -21,12 +22,16 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that an earlier document has, and bring ``n_chars`` up to date. Null text becomes empty."""
+    """Take out the lines that an earlier document has, and bring ``n_chars`` up to date. Null text becomes empty.
+
+    A document that this leaves blank was a copy through and through, and goes.
+    """
     packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast("bigint"))
-    return drop_repeated_lines(packed).select(document.alias("document")).select("document.*")
+    is_left = (F.col("n_dropped") == 0) | (F.btrim("text", F.lit(BLANKS)) != "")
+    return drop_repeated_lines(packed).where(is_left).select(document.alias("document")).select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

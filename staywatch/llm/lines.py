@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.functions.projection import unused_name
+from staywatch.functions.projection import unused_name, with_column_once
 from staywatch.llm.columns import BLANKS, ascii_lower, whole_text
 from staywatch.llm.line_runs import KEY, LineRuns
 from staywatch.sources.workspace import Workspace
@@ -82,9 +82,6 @@ def _without_lines(docs: DataFrame, lost: DataFrame, id_column: str, text_column
     joined = keyed.join(losses, [owner, row], "left")
     split = joined.withColumns({numbers: F.coalesce(numbers, F.array()), lines: F.split(whole_text(text_column), "\n")})
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-    results = {
-        text_column: F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n"),
-        "n_lines": F.size(lines).cast("bigint"),
-        "n_dropped": F.size(numbers).cast("bigint"),
-    }
-    return split.withColumns(results).drop(owner, row, numbers, lines)
+    text = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+    counts = {"n_lines": F.size(lines).cast("bigint"), "n_dropped": F.size(numbers).cast("bigint")}
+    return with_column_once(split.withColumns(counts), text_column, text).drop(owner, row, numbers, lines)

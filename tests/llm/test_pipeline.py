@@ -14,6 +14,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, voca
     toxic = {n: f"{prose(n, 30)} snarp {prose(-n, 30)} snarp" for n in range(100, 130)}
     texts |= toxic | {200: f"{prose(200, 50)}\n{footer}", 201: f"{footer}\n{prose(201, 50)}"}
     texts |= {300: f"{texts[2]} again", 301: texts[2].replace(" ", "  "), 400: f"{prose(400, 900)} {item.upper()}"}
+    texts |= {500: texts[3], 501: f"{texts[4]}\n \n{footer}"}
     folder = corpora.write(
         tmp_path,
         documents=[(n, text, "en", None, len(text or "")) for n, text in texts.items()],
@@ -28,7 +29,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, voca
         rows = {row.doc_id: row for row in docs.collect()}
         removed.append(left - set(rows))
         left = set(rows)
-    assert removed == [set(toxic), set(), {300, 301}, {400}]
+    assert removed == [set(toxic), {500, 501}, {300, 301}, {400}]
     assert_clashes_survive(rows.values())
     expected = {n: texts[n] or "" for n in left} | {201: prose(201, 50)}
     assert {n: (row.text, row.n_chars) for n, row in rows.items()} == {n: (t, len(t)) for n, t in expected.items()}
