@@ -1,6 +1,7 @@
 """The corpus operators over the whole tables of a folder: ``documents``, ``labels``, ``benchmark`` and the others."""
 
 import posixpath
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from staywatch.llm.search import quantized, top_k_search
 from staywatch.llm.token_counts import count_tokens
 from staywatch.llm.toxicity import ToxicityModel, fit_toxicity
 from staywatch.llm.vocabulary import Vocabulary
-from staywatch.session import small_frame
 
 # The crawl's site rules: action, host and path.
 SITE_RULES = (
@@ -37,6 +37,11 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
 
 
+def _constant_rows(spark: SparkSession, rows: Iterable[tuple], *names: str) -> DataFrame:
+    cells = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(cells)).toDF(*names)
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The toxicity classifier of a corpus, fitted on the labels that aren't held out."""
     labels = corpus_table(spark, folder, "labels").where(~in_fold("doc_id", *_TOXICITY_HOLD_OUT))
@@ -68,8 +73,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed: by the longest site ``rule`` that fits, else by an unwanted ``pattern``."""
-    sites = small_frame(spark, SITE_RULES, "action string, host string, path string")
-    patterns = small_frame(spark, zip(urls.UNWANTED_PATTERNS), "pattern string").withColumn("action", F.lit(urls.BLOCK))
+    sites = _constant_rows(spark, SITE_RULES, "action", "host", "path")
+    patterns = _constant_rows(spark, [(urls.BLOCK, each) for each in urls.UNWANTED_PATTERNS], "action", "pattern")
     rules = urls.site_rules(sites).union(urls.pattern_rules(patterns))
     site, pattern = (F.when(F.col("rule_kind") == kind, F.col("rule")) for kind in ("site", "pattern"))
     judged = urls.judge_urls(corpus_table(spark, folder, "pages"), rules)

@@ -81,9 +81,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     precedence = F.struct(F.col("rule_kind") == "site", F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
     winners = candidates.where(F.regexp_like("target", "expression")).groupBy("target")
     winners = winners.agg(F.max_by(F.struct("rule", "rule_kind", "verdict"), precedence).alias("winner"))
-    located = pages.withColumns({"host": url_host(url), "path": url_path(url), "verdict": target})
-    judged = Lookup(winners.select("target", "winner.*"), "target").join(located, F.col("verdict"))
-    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+    judged = Lookup(winners.select("target", "winner.*"), "target").join(pages, target)
+    verdict = F.coalesce("verdict", F.lit(default))
+    return judged.withColumns({"host": url_host(url), "path": url_path(url), "verdict": verdict})
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
