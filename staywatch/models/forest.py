@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import all_finite, double_literal
@@ -63,16 +63,20 @@ class Forest(Model):
             raise LookupError(f"{self.folder} has no scale for the forest {self.name!r}")
         return FeatureScale(tuple(saved.feature_std))
 
+    @cached_property
+    def _mean_share(self) -> Column:
+        """The score as an expression over the slots. It is built once, however many batches are scored."""
+        shares = [_descent(tree, lambda at, leaf: double_literal(leaf.leave_share)) for tree in self.trees]
+        # The lambda also keeps this step out of whole-stage code generation. That would put all trees into
+        # one method, too long for the JVM to compile, and run about five times slower.
+        return _parsed(self.spark, f"IF(exists(array(_known), known -> known), {_sum(shares)} / {len(shares)}, NULL)")
+
     def score(self, rows: DataFrame) -> DataFrame:
         return self.score_features(self._with_scaled(rows), "_scaled").drop("_scaled")
 
     def score_features(self, rows: DataFrame, features: str = "features") -> DataFrame:
-        shares = [_descent(tree, lambda at, leaf: double_literal(leaf.leave_share)) for tree in self.trees]
-        # The lambda also keeps this step out of whole-stage code generation. That would put all trees into
-        # one method, too long for the JVM to compile, and run about five times slower.
-        mean = F.expr(f"IF(exists(array(_known), known -> known), {_sum(shares)} / {len(shares)}, NULL)")
         slots = _with_slots(rows, features).withColumn("_known", F.col(features).isNotNull())
-        scored = with_column_once(slots.withColumn("_mean", mean), "p_leave", F.col("_mean"))
+        scored = with_column_once(slots.withColumn("_mean", self._mean_share), "p_leave", F.col("_mean"))
         return scored.drop("_known", "_mean", *_SLOTS).withColumn("prediction", predicted_class())
 
     def with_contributions(self, rows: DataFrame) -> DataFrame:
@@ -112,6 +116,12 @@ class Forest(Model):
         return [[Node(*node) for node in tree.nodes] for tree in saved]
 
 
+def _parsed(spark: SparkSession, sql: str) -> Column:
+    """Like ``expr``, which however keeps the text and has Spark parse it again for every use."""
+    expression = spark._jsparkSession.sessionState().sqlParser().parseExpression(sql)
+    return Column(getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column(expression))
+
+
 def _with_slots(rows: DataFrame, features: str) -> DataFrame:
     """One column per slot. They can't be null, which spares every comparison a check."""
     return rows.selectExpr(
