@@ -18,9 +18,10 @@ from staywatch.llm.columns import url_host, whole_text
 from staywatch.llm.joins import Lookup
 from staywatch.llm.markup import Element, Page
 
-# A container gets this share of the text of those inside it, so it wins only if none of them holds most of it.
-_INHERITED = 0.6
-_ARTICLE_BONUS = 3
+# A container gets this share of the weight of those inside it, so it wins only if the text is well spread over them.
+_INHERITED = 0.4
+_LANDMARK_BONUS = 3
+_MOST_LINK_SHARE = 0.8
 _MOST_PATHS = 8
 
 
@@ -77,59 +78,70 @@ def _path(container: Element | None) -> str | None:
     return container and ">".join(container.path)
 
 
+def _prose(page: Page) -> list[tuple[Element, str, int]]:
+    return [block for block in page.blocks if block[0].furniture is None]
+
+
 def _headed(page: Page) -> set[Element]:
     """The containers, other than the outermost, that directly hold a main headline."""
-    headlines = (element for element, _, _ in page.blocks if element.tag == "h1" and element.furniture is None)
-    return {element.container for element in headlines if len(element.path) > 1}
+    return {element.container for element, _, _ in _prose(page) if element.tag == "h1" and len(element.path) > 1}
 
 
 def _weights(page: Page) -> dict[Element, float]:
     """Each container's characters outside links and furniture, with its share of those of the containers in it."""
     weights = defaultdict(float)
-    for element, text, linked in page.blocks:
-        if element.furniture is None:
-            weights[element.container] += len(text) - linked
+    for element, text, linked in _prose(page):
+        weights[element.container] += len(text) - linked
     for container in page.containers[:0:-1]:
         weights[container.parent.container] += _INHERITED * weights[container]
     return weights
 
 
 def _best_container(page: Page) -> Element | None:
-    """The heaviest container, widened to the article or the headline that it belongs to."""
-    weights, headed = _weights(page), _headed(page)
-    best = max(page.containers, key=lambda one: weights[one] * (_ARTICLE_BONUS if one.in_article else 1))
-    outer = best
-    while outer and outer.tag != "article" and outer not in headed:
+    """The heaviest container, widened to the article that it is in, or to a parent that adds little but a headline."""
+    weights = _weights(page)
+    best = outer = max(page.containers, key=lambda one: weights[one] * _LANDMARK_BONUS ** len(one.landmarks))
+    while "article" in outer.landmarks:
+        if outer.tag == "article":
+            return outer
         outer = outer.parent
-    return outer or best if weights[best] else None
+    parent = best.parent and best.parent.container
+    if parent in _headed(page) and weights[parent] < (_INHERITED + 0.1) * weights[best]:
+        return parent
+    return best if weights[best] else None
 
 
 def _article_parts(page: Page, alike: set[Element]) -> set[Element]:
     """Which containers of one path hold the article: those with a headline, or else all.
 
-    A ``div`` or cell without a class may be anything, so of those the slight ones are left out.
+    Of numbered ones other than sections, such as ``col-8`` and ``col-4``, it is only the heaviest. A ``div`` or cell
+    without a class may be anything, so of those the slight ones are left out.
     """
     if len(alike) < 2 or alike & _headed(page):
         return alike & _headed(page) or alike
     weights = _weights(page)
-    least = 0.1 * max(weights[container] for container in alike)
-    return {one for one in alike if weights[one] >= least or one.path[-1] not in ("div", "td")}
+    heaviest = max((one for one in page.containers if one in alike), key=weights.__getitem__)
+    if "#" in heaviest.path[-1] and heaviest.tag != "section":
+        return {heaviest}
+    return {one for one in alike if weights[one] >= 0.1 * weights[heaviest] or one.path[-1] not in ("div", "td")}
 
 
 def _main_text(page: Page, winning_paths: Sequence[str]) -> tuple[str, str | None]:
-    """The text under the first winning path that the page has, and that path."""
+    """The text under the first winning path that the page has, with the headline just outside it, and that path."""
     paths = {container: _path(container) for container in page.containers if container.furniture is None}
     present = set(paths.values())
     path = next((path for path in winning_paths if path in present), None)
     path = _path(_best_container(page)) if path is None else path
-    chosen = _article_parts(page, {container for container in paths if paths[container] == path})
+    parts = _article_parts(page, {container for container in paths if paths[container] == path})
+    inside, around = set(parts), {part.parent.container for part in parts - _headed(page) if len(part.path) > 2}
     for container in page.containers[1:]:
-        if container.parent.container in chosen:
-            chosen.add(container)
-    blocks = [block for block in page.blocks if block[0].furniture is None and block[0].container in chosen]
-    # A container inside the article that has almost nothing but links is a menu without a telling name.
-    prose = defaultdict(float)
-    for element, text, linked in blocks:
-        prose[element.container] += 0.8 * len(text) - linked
-    kept = (text for element, text, _ in blocks if prose[element.container] > 0 or paths[element.container] == path)
-    return "\n\n".join(kept), path
+        if container.parent.container in inside:
+            inside.add(container)
+    blocks, unlinked = [], defaultdict(float)
+    for element, text, linked in _prose(page):
+        if element.container in inside or element.tag == "h1" and element.container in around:
+            blocks.append((element.section, text))
+            unlinked[element.section] += _MOST_LINK_SHARE * len(text) - linked
+    # A list or container in the article that has almost nothing but links is a menu without a telling name.
+    menus = {section for section in unlinked if unlinked[section] <= 0} - parts - around
+    return "\n\n".join(text for section, text in blocks if section not in menus), path

@@ -17,7 +17,8 @@ _TOKENS = re.compile(
 _ATTRIBUTES = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NUMBERS = re.compile(r"\d+")
+# Digits that number a page, as in ``post-17`` or ``p2048``, but not those that tell ``col1`` from ``col2``.
+_NUMBERS = re.compile(r"(?<![a-z\d])\d+|\d{3,}")
 
 # HTML's elements, by the part that they play here.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,35 +39,42 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# A name that starts with one of these describes the element's state or topic, as in ``has-sidebar``.
-_QUALIFIERS = set("has no with without category tag".split())
+# A name with one of these describes the element's state or topic, as in ``has-sidebar`` or ``comments-open``.
+_QUALIFIERS = set("has no with without open closed enabled category tag".split())
 
 _PATH_STEPS = 6
 
 
 class Element:
-    """An open or closed element. ``furniture`` is the innermost menu, advert or the like that holds it, if any."""
+    """An element, with the innermost ones around it, itself included, that matter for extraction.
 
-    __slots__ = ("tag", "parent", "depth", "path", "container", "furniture", "in_link", "in_article")
+    Those are its ``container``, its ``section`` (container or list) and its ``furniture`` (a menu, an advert or the
+    like), if any. ``landmarks`` tells whether it lies in the page's ``main`` part and in an ``article``.
+    """
+
+    __slots__ = ("tag", "parent", "path", "container", "section", "furniture", "in_link", "landmarks")
 
     def __init__(self, tag: str = "", attributes: str = "", parent: "Element | None" = None):
         self.tag, self.parent = tag, parent
         if parent is None:
-            self.depth, self.path, self.container, self.furniture = 0, (), self, None
-            self.in_link = self.in_article = False
+            self.container = self.section = self
+            self.path, self.furniture, self.in_link, self.landmarks = (), None, False, frozenset()
             return
         named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTES.findall(attributes)} if attributes else {}
-        self.depth, self.path, self.container = parent.depth + 1, parent.path, parent.container
+        role = "main" if named.get("role") == "main" else tag
+        self.path, self.container = parent.path, parent.container
+        self.section = self if tag in _CONTAINERS or tag in ("ul", "ol") else parent.section
+        self.furniture = None if role == "main" else self if self._is_furniture(named) else parent.furniture
         self.in_link = parent.in_link or tag == "a" and "href" in named
-        self.in_article = parent.in_article or tag == "article"
-        self.furniture = None if tag == "main" else self if self._is_furniture(named) else parent.furniture
+        self.landmarks = parent.landmarks | {role} if role in ("main", "article") else parent.landmarks
         if tag in _CONTAINERS:
-            classes = sorted(set(_NUMBERS.sub("#", named.get("class", "").lower()).split()))
+            names = named.get("class") or named.get("id", "")
+            classes = sorted(set(_NUMBERS.sub("#", names.lower()).split()))
             self.path, self.container = (*parent.path, ".".join([tag, *classes]))[-_PATH_STEPS:], self
 
     def _is_furniture(self, named: dict[str, str]) -> bool:
         # An article's own header holds its headline.
-        own_parts = {"header"} if self.in_article else set()
+        own_parts = {"header"} if self.parent.landmarks else set()
         if self.tag in _FURNITURE and self.tag not in own_parts:
             return True
         if not named or self.tag in ("html", "body"):
@@ -75,7 +83,7 @@ class Element:
             return True
         for name in f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".split():
             parts = [part.lower() for part in _NAME_PARTS.findall(name)]
-            if _FURNITURE_NAMES.intersection(parts) - own_parts and parts[0] not in _QUALIFIERS:
+            if _FURNITURE_NAMES.intersection(parts) - own_parts and _QUALIFIERS.isdisjoint(parts):
                 return True
         return False
 

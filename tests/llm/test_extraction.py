@@ -34,6 +34,11 @@ SINGLE_PAGES = {
     <section class="comments"><article>{STORY} {STORY}</article></section></article>
     <div role="complementary">{STORY}</div></div>""": f"Head\n\n{STORY}\n\nmore text",
     f"<body><div><h1>Head</h1><div><p>{STORY}</div></div><div>unmarked</div>": f"Head\n\n{STORY}",
+    f"""<body><div class="c1">{STORY[:60]}</div><div class="c2"><h1>Head</h1><div class="c3"><p>{STORY}<p>end
+    <ul><li><a href="/1">next story</a></ul></div><div class="c4">{f"<div>{STORY[:99]}</div>" * 4}</div></div>""": (
+        f"Head\n\n{STORY}\n\nend"
+    ),
+    f'<div class="col-8 comments-open">{STORY}</div><div class="col-4">{STORY[:99]}</div>': STORY,
     f"<form><main><p>{STORY}</p></main>sign up</form>": STORY,
     f"<div><section>{STORY}</section><section>{STORY}</section></div><div>unmarked</div>": f"{STORY}\n\n{STORY}",
     f"{'<div>' * 20_000}{prose(1, 100_000)}": prose(1, 100_000),
