@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.llm.batches import slices
@@ -32,10 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialized(links)
         ends = links.select(F.stack(F.lit(2), "high", "low", "low", F.lit(None)).alias("node", "parent"))
         nodes = ends.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("degree"))
-        progress = Observation()
-        children = nodes.where("parent IS NOT NULL").observe(progress, F.max("degree").alias("degree"))
-        parents = materialized(children.drop("degree"))
-        if (progress.get.get("degree") or 1) == 1:
+        children = materialized(nodes.where("parent IS NOT NULL"))
+        parents = children.drop("degree")
+        if children.where("degree > 1").isEmpty():
             return parents.toDF("id", "component")
         lifted = links.join(parents.toDF("high", "above_high"), "high")
         lifted = lifted.join(parents.toDF("low", "above_low"), "low", "left")

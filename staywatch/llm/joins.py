@@ -1,6 +1,6 @@
 """Joins with a side whose size is known only once it has been computed."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.projection import unused_name
@@ -19,11 +19,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: str):
-        measured = Observation()
-        size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD).alias("bytes")
         self.key = key
-        self.table = materialized(table.where(F.col(key).isNotNull()).observe(measured, size))
-        self.bytes = measured.get.get("bytes") or 0
+        self.table = materialized(table.where(F.col(key).isNotNull()))
+        self.bytes = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)).first()[0] or 0
 
     def join(self, rows: DataFrame, on: Column, how: str = "left") -> DataFrame:
         """Join the rows whose ``on`` equals the key. The table's other columns replace any of the same names."""

@@ -227,7 +227,9 @@ def _difference_moments(pairs: DataFrame, features: np.ndarray) -> np.ndarray:
     return moments[:size, :size] / max(moments[size, size], 1)
 
 
-def _solve(examples: pa.Table, importance: np.ndarray, penalty: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def _solve(
+    examples: pa.Table, importance: np.ndarray, penalty: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Minimise weighted log loss + ``costs @ w + w @ penalty @ w`` over weights w >= 0, by coordinate descent.
 
     No weight is negative, so padding a text with harmless words can't hide abuse.
