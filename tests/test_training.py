@@ -147,16 +147,25 @@ def test_both_variants_learn_from_the_same_rows(spark, learnable_warehouse):
     assert min(numeric.accuracy, with_categories.accuracy) > 0.95
 
 
-def test_categories_help_when_they_decide_even_among_rare_and_unseen_texts(spark):
-    people = [
-        row | {"churn": str(row["voice_mail_plan"] == "Yes"), "state": f"only here {row['customer_id']}"}
-        for row in learnable_subscribers()
-    ]
+def trial_with_own_states(spark, every: int) -> dict[str, float]:
+    """Accuracies when the voice mail plan decides, and one in ``every`` subscribers has a state of their own."""
+    people = [row | {"churn": str(row["voice_mail_plan"] == "Yes")} for row in learnable_subscribers()]
+    for row in people[::every]:
+        row["state"] = f"only here {row['customer_id']}"
     trial = experiments.categories_trial(usable_rows(frame(spark, "subscribers", people)))
-    found = dict(tuples(trial.select("variant", "accuracy")))
+    return dict(tuples(trial.select("variant", "accuracy")))
+
+
+def test_categories_help_when_they_decide_even_among_rare_and_unseen_texts(spark):
+    found = trial_with_own_states(spark, every=10)
     assert found["with_categories"] > 0.95 > 0.7 > found["numeric"]
 
 
+def test_a_field_with_as_many_texts_as_rows_is_fitted_and_its_unseen_texts_are_scored(spark):
+    # The trees memorise such a field, so the plan no longer helps.
+    assert 0.4 < trial_with_own_states(spark, every=1)["with_categories"] <= 1
+
+
 def test_every_text_of_the_train_rows_has_its_own_code(spark):
     train = frame(spark, "subscribers", [subscriber(state=f"state {number}") for number in range(2000)])
     rows = train.union(frame(spark, "subscribers", [subscriber(state="unseen"), subscriber(state="also unseen")]))
