@@ -75,13 +75,13 @@ def near_duplicate_groups(
     sketches = materialized(with_results(texts, F.col("text"), schema, sketch).drop("text"))
     originals, copies = _split_off_copies(sketches.where("n_shingles > 0 AND id IS NOT NULL"))
 
-    shared = materialized(shared_keys(originals, width))
-    buckets = shared.withColumns({"load": F.lit(1 / block_rows), "centrality": F.xxhash64("id")})
+    shared = materialized(candidate_groups(originals, width))
+    buckets = shared.withColumn("load", F.lit(1 / block_rows))
     is_close = _within_distance(2 * chunks - 1)
     close = connected_components(links_within_groups(buckets, originals.select("id", "payload"), is_close))
 
     # A text that others were copied from shares more of its keys than they do, and so makes the best pivot.
-    centralities = shared.groupBy("id").agg(F.count("*").alias("centrality"))
+    centralities = shared.groupBy("id").agg(F.sum("centrality").alias("centrality"))
     members = close.select(F.explode(F.array("id", "component")).alias("id"), F.col("component").alias("group"))
     neighbours = Lookup(members.distinct().join(centralities, "id"), "id").join(texts, F.col("id"), "inner")
     sets = with_results(neighbours, F.col("text"), "payload array<bigint>", lambda part: [sets_of(part).to_arrow()])
@@ -120,16 +120,25 @@ def _split_off_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return placed.where(is_original), placed.where(~is_original).select("id", "original")
 
 
-def shared_keys(signatures: DataFrame, width: int) -> DataFrame:
-    """``group`` and ``id`` for every index key that more than one signature has. Hot keys are salted."""
+def candidate_groups(signatures: DataFrame, width: int) -> DataFrame:
+    """``group`` and ``id``, such that any two signatures with a common index key are in a common group.
+
+    Near copies share most of their keys, so the buckets that have the same smallest id are merged and compared once.
+    ``centrality`` counts a member's buckets in the group. Hot keys are aggregated where they lie, and never sorted.
+    """
     without_one_symbol = F.lit((~(np.int64(0xFF) << 8 * np.arange(width))).tolist()).cast("array<bigint>")
     chunks = signatures.select("id", F.posexplode("payload").alias("place", "chunk"))
     variants = chunks.withColumn("mask", F.explode(without_one_symbol))
-    keys = variants.select(F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("group"), "id")
-    is_hot = hot_key_test(keys, ["group"])
-    salted = keys.withColumn("salt", F.lit(None).cast("bigint") if is_hot is None else F.when(is_hot, F.col("id")))
-    counted = salted.withColumn("sharers", F.count("*").over(Window.partitionBy("group", "salt")))
-    return counted.where("sharers > 1 OR salt IS NOT NULL").select("group", "id")
+    keys = variants.select(F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("key"), "id")
+    is_hot, bucket = hot_key_test(keys, ["key"]), Window.partitionBy("key")
+    cold = keys if is_hot is None else keys.where(~is_hot)
+    placed = cold.withColumns({"group": F.min("id").over(bucket), "sharers": F.count("*").over(bucket)})
+    shared = placed.where("sharers > 1").select("group", "id")
+    if is_hot is not None:
+        # There is a fixed bound on the number of keys that count as hot.
+        smallest = F.broadcast(keys.where(is_hot).groupBy("key").agg(F.min("id").alias("group")))
+        shared = shared.union(keys.join(smallest, "key").select("group", "id"))
+    return shared.groupBy("group", "id").agg(F.count("*").alias("centrality"))
 
 
 def _within_distance(distance: int) -> Matcher:

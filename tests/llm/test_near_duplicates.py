@@ -3,7 +3,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from staywatch.llm import joins, near_duplicates
 from staywatch.llm.components import connected_components, links_within_groups
@@ -98,8 +97,8 @@ def test_all_signatures_within_the_distance_share_an_index_key(spark):
         for chunk in range(chunks):
             symbols[1, chunk, chance.choice(width, 2 - (chunk == pair // 2 and pair % 2 == 0), replace=False)] ^= 0x81
         rows += [(2 * pair + side, symbols[side].view("<i8").ravel().tolist()) for side in (0, 1)]
-    shared = near_duplicates.shared_keys(small_frame(spark, rows, "id bigint, payload array<bigint>"), width)
-    assert {row[0] for row in shared.select(F.expr("id DIV 2")).collect()} == set(range(0, 60, 2))
+    shared = near_duplicates.candidate_groups(small_frame(spark, rows, "id bigint, payload array<bigint>"), width)
+    assert_same_rows(shared, [(first, first + side, 1) for first in range(0, 120, 4) for side in (0, 1)])
 
 
 def test_chunks_shorten_as_the_threshold_falls():
