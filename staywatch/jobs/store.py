@@ -138,10 +138,11 @@ def compact(spark: SparkSession, store: str, output: str) -> DataFrame:
     stored = source.read()
     if "copies" not in stored.columns:
         stored = stored.withColumns({"copies": F.lit(1), "last_stored_at": F.col("stored_at")})
-    times = [name for name in (*_WRITE_TIMES, "record_id") if name in stored.columns]
-    content = stored.drop("doc_id", *times, "copies", "last_stored_at").columns
+    times = [name for name in _WRITE_TIMES if name in stored.columns]
+    ids = [name for name in ("doc_id", "record_id") if name in stored.columns]
+    content = stored.drop(*ids, *times, "copies", "last_stored_at").columns
     merged = stored.groupBy(*content).agg(
-        earliest_id("stored_at", "doc_id").alias("doc_id"),
+        *(earliest_id("stored_at", "doc_id", name).alias(name) for name in ids),
         F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
         F.max(F.coalesce("last_stored_at", "stored_at")).alias("last_stored_at"),
         *(F.min(name).alias(name) for name in times),

@@ -14,16 +14,12 @@ from staywatch.operators.skew import HOT_KEY_ROWS, hot_key_test
 from staywatch.sources.workspace import checkpointed
 
 
-def earliest_id(moment: str, row_id: str) -> Column:
-    """Aggregate: the smallest id among the rows with the earliest timestamp.
+def earliest_id(moment: str, row_id: str, value: str | None = None) -> Column:
+    """Aggregate: the smallest id among the rows with the earliest timestamp, or that row's ``value``.
 
     Both are packed into one decimal. With a struct, Spark would have to sort the groups instead of hashing them.
     """
-
-    def shifted(timestamp: str) -> str:
-        return f"CAST(unix_micros({timestamp}) AS DECIMAL(18, 0)) * {2**64}BD"
-
-    return F.expr(f"bigint(min({shifted(moment)} + {row_id}) - {shifted(f'min({moment})')})")
+    return F.expr(f"min_by({value or row_id}, CAST(unix_micros({moment}) AS DECIMAL(18, 0)) * {2**64}BD + {row_id})")
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
