@@ -81,7 +81,8 @@ def test_no_pairing_of_all_rows_and_no_python(plan_of_query, name):
 
 def test_cleaning_does_not_read_the_numbers_of_a_csv_row_again(spark, tmp_path, plan_of):
     write_csv_file(tmp_path / "1.csv", [])
-    assert plan_of(usable_rows(read_csv(spark, str(tmp_path)))).count("try_cast(total_day_minutes") == 1
+    plan = plan_of(usable_rows(read_csv(spark, str(tmp_path))))
+    assert plan.count("from_csv(") == len(re.findall(r"try_cast\(\S*total_day_minutes", plan)) == 1
 
 
 def test_a_message_is_parsed_and_scored_once_whatever_follows(spark, empty_warehouse, plan_of):
