@@ -10,12 +10,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywatch.llm.batches import slices, with_results
 from staywatch.llm.columns import whole_text
 from staywatch.llm.hashing import letters, tallied
+from staywatch.session import small_frame
+from staywatch.sources.tables import Table
 from staywatch.sources.workspace import materialized
 
 UNDETERMINED = "und"
@@ -34,6 +36,18 @@ class LanguageFilter:
         self.slots = slots
         self.false_positive_rates = np.array([bits.mean() ** _PROBES for bits in self._bit_slices(slots)])
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "LanguageFilter":
+        """The filter that ``save`` wrote."""
+        languages, widths, shape, slots = Table(spark, location).read().first()
+        return cls(languages, widths, np.frombuffer(slots, np.uint8).reshape(shape))
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the filter as a table of one row."""
+        row = self.languages, self.widths, self.slots.shape, self.slots.tobytes()
+        schema = "languages array<string>, widths array<int>, shape array<int>, slots binary"
+        Table(spark, location).replace(small_frame(spark, [row], schema))
+
     def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``lang_pred`` and ``score``, the share of the whole text's n-grams that this language has.
 

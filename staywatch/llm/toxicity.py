@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.projection import unused_name
@@ -18,6 +18,8 @@ from staywatch.llm.batches import slices, with_results
 from staywatch.llm.columns import whole_text
 from staywatch.llm.hashing import Sequences, Words, places_in, ranges, tallied
 from staywatch.llm.joins import Lookup
+from staywatch.session import small_frame
+from staywatch.sources.tables import Table
 from staywatch.sources.workspace import materialized
 
 # Identity terms that can stand in for each other. Each group ends with neutral words of the same kind.
@@ -39,6 +41,10 @@ _MARKS = 2**18
 # The chi-squared value that chance exceeds once in a hundred times.
 _LEAST_EVIDENCE = 6.63
 
+# The two penalties on the weight of a feature with fair evidence. They fall with the square of the evidence.
+_LASSO, _RIDGE = 0.1, 0.15
+_FAIR_EVIDENCE = 3 * _LEAST_EVIDENCE
+
 # A missed toxic example costs this many false alarms.
 _TOXIC_WEIGHT = 3
 
@@ -51,6 +57,18 @@ class ToxicityModel:
         self.weights = weights
         self.bias = bias
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
+        """The classifier that ``save`` wrote."""
+        features, weights, bias = Table(spark, location).read().first()
+        return cls(np.array(features, np.int64).view(np.uint64), np.array(weights), bias)
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the classifier as a table of one row."""
+        row = self.features.view(np.int64), self.weights, self.bias
+        schema = "features array<bigint>, weights array<double>, bias double"
+        Table(spark, location).replace(small_frame(spark, [row], schema))
+
     def score(
         self, docs: DataFrame, threshold: float = 0.7, text_column: str = "text", output_column: str = "score"
     ) -> DataFrame:
@@ -110,8 +128,8 @@ def fit_toxicity(
     table = table.drop("text").toArrow().sort_by([("digest", "ascending"), ("label", "ascending")])
     importance = np.where(table["label"].to_numpy() == 1, _TOXIC_WEIGHT, 1.0)
     penalty = fairness * importance.sum() * _difference_moments(counterfactuals(examples, identity_terms), features)
-    doubt = shrinkage * (3 * _LEAST_EVIDENCE / evidence) ** 2
-    weights, bias = _solve(table, importance, penalty + np.diag(0.15 * doubt), 0.1 * doubt)
+    doubt = shrinkage * (_FAIR_EVIDENCE / evidence) ** 2
+    weights, bias = _solve(table, importance, penalty + np.diag(_RIDGE * doubt), _LASSO * doubt)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -153,7 +171,8 @@ def _features(texts: pa.Array) -> list[Sequences]:
 def _feature_matrix(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of every feature that a text has, in the order of the rows.
 
-    The value is the damped density of the feature in the passage of the text that has it most often.
+    The value is the damped density of the feature in the passage of the text that has it most often: its count per
+    200 words, with 100 words added to the passage so that one word in a tiny text doesn't count for too much.
     """
     kinds, width = _features(texts), max(len(features), 1)
     words = kinds[0]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from staywatch.llm.toxicity import counterfactuals, fit_toxicity
+from staywatch.llm.toxicity import ToxicityModel, counterfactuals, fit_toxicity
 from staywatch.session import small_frame
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 
@@ -53,6 +53,12 @@ def test_odd_texts_are_scored_and_kept(spark, model):
     assert_clashes_survive(rows + kept)
 
 
+def test_a_saved_classifier_scores_the_same(spark, at, model):
+    model.save(spark, at("model"))
+    texts = ["grolniks", "You snarp", None]
+    assert scores(spark, ToxicityModel.load(spark, at("model")), texts) == scores(spark, model, texts)
+
+
 def test_only_identity_terms_are_swapped_and_within_their_group(spark):
     pairs = counterfactuals(documents(spark, ["Red cats, red hats! No colour. Tired dogs"]), ["red blue", "cats dogs"])
     assert {tuple(row) for row in pairs.collect()} == {
