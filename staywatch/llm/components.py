@@ -1,5 +1,6 @@
 """Finding links among the members of groups of any size, and the connected components of links."""
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -15,6 +16,8 @@ from staywatch.sources.workspace import materialized
 # Takes the payloads of some rows. Returns a test of which of the rows ``others`` are linked to the row ``one``.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+_LINKS_PER_FILE = 250_000
+
 _PIVOT, _OPEN, _SETTLED = range(3)
 _TILE_RESULT = "group bigint, id bigint, root bigint, load double, is_settled boolean"
 
@@ -24,22 +27,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``component`` is the smallest id that can be reached. In each pass a node takes its smallest neighbour as its
     parent, the link to it jumps to the grandparent, and all other links move up to the parents of their ends. Paths
-    shrink geometrically, links never multiply, and every pass is written to the shared folder. Both sides of the
-    joins are plain shuffles, so adaptive execution splits the partition of a node with very many links.
+    shrink geometrically, links never multiply, and every pass is written to the shared folder, in as many files as it
+    can fill. Both sides of the joins are plain shuffles, so adaptive execution splits the partition of a busy node.
     """
-    links = _ordered(links, *map(F.col, links.columns))
+    links = materialized(_ordered(links, *map(F.col, links.columns)))
+    files = math.ceil(max(links.count(), 1) / _LINKS_PER_FILE)
     while True:
-        links = materialized(links)
         ends = links.select(F.stack(F.lit(2), "high", "low", "low", F.lit(None)).alias("node", "parent"))
         nodes = ends.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("degree"))
-        children = materialized(nodes.where("parent IS NOT NULL"))
+        children = materialized(nodes.where("parent IS NOT NULL").coalesce(files))
         parents = children.drop("degree")
         if children.where("degree > 1").isEmpty():
             return parents.toDF("id", "component")
         lifted = links.join(parents.toDF("high", "above_high"), "high")
         lifted = lifted.join(parents.toDF("low", "above_low"), "low", "left")
         one = F.when(F.col("low") == F.col("above_high"), F.col("high")).otherwise(F.col("above_high"))
-        links = _ordered(lifted, one, F.coalesce("above_low", "low"))
+        links = materialized(_ordered(lifted, one, F.coalesce("above_low", "low")).coalesce(files))
 
 
 def _ordered(rows: DataFrame, one: Column, other: Column) -> DataFrame:
