@@ -13,13 +13,14 @@ from staywatch.llm.batches import slices
 from staywatch.llm.joins import Lookup
 from staywatch.sources.workspace import materialized
 
-# Takes the payloads of some rows. Returns a test of which of the rows ``others`` are linked to the row ``one``.
-Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Tells which of the rows ``others`` are linked to the row ``one``. A matcher makes one from the payloads of the rows.
+LinkTest = Callable[[int, np.ndarray], np.ndarray]
+Matcher = Callable[[pa.Array], LinkTest]
 
 _LINKS_PER_FILE = 250_000
 
 _PIVOT, _OPEN, _SETTLED = range(3)
-_TILE_RESULT = "group bigint, id bigint, root bigint, load double, is_settled boolean"
+_TILE_RESULT = "group bigint, load double, root bigint, is_settled boolean"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -54,18 +55,21 @@ def links_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matche
     """Links that connect the same ids as all the pairs that share a group and that ``matcher`` accepts.
 
     ``members`` has ``group``, ``id``, ``load`` (the share of a block that the member fills) and ``centrality``;
-    ``payloads`` has ``id`` and ``payload``. Pairs are never listed: a task returns one link per member.
+    ``payloads`` has ``id`` and ``payload``. Where an id has several payloads, both tables have further integer
+    columns that tell them apart. Pairs are never listed: a task returns one link per member.
 
     A group whose load is over 1 is split into blocks, each with a copy of its most central member, the pivot.
     Members that reach the pivot within their block are settled, since they are all connected. Only the others are
     then compared with the rest of the group, two blocks at a time. So no link is missed, no task holds more than
     about two blocks, and a huge group of near copies takes work in proportion to its size.
     """
-    groups = members.groupBy("group").agg(_blocks(F.col("load"), "blocks"), F.max_by("id", "centrality").alias("pivot"))
+    member = F.struct(*_identity(payloads))
+    pivot = F.max_by(member, "centrality").alias("pivot")
+    groups = members.groupBy("group").agg(_blocks(F.col("load"), "blocks"), pivot)
     split = Lookup(groups.where("blocks > 1"), "group")
     placed = split.join(members, F.col("group"))
-    is_pivot = F.col("id") == F.col("pivot")
-    tiles = F.when(is_pivot, _numbers_below("blocks")).otherwise(F.array(F.coalesce(_block("blocks"), F.lit(0))))
+    is_pivot, own = member == F.col("pivot"), F.coalesce(_block(payloads, "blocks"), F.lit(0))
+    tiles = F.when(is_pivot, _numbers_below("blocks")).otherwise(F.array(own))
     role = F.when(is_pivot, _PIVOT).otherwise(_OPEN)
     found = materialized(_link_tiles(placed, tiles, role, payloads, matcher))
     if split.bytes:
@@ -80,7 +84,7 @@ def _link_unsettled(members: DataFrame, payloads: DataFrame, matcher: Matcher) -
     counts = _blocks(F.when(~settled, load), "open"), _blocks(F.when(settled, load), "rest")
     groups = members.groupBy("group").agg(*counts)
     sized = Lookup(groups.where("open > 0").withColumn("blocks", F.col("open") + F.col("rest")), "group")
-    own = F.when(settled, F.col("open") + _block("rest")).otherwise(_block("open"))
+    own = F.when(settled, F.col("open") + _block(payloads, "rest")).otherwise(_block(payloads, "open"))
     partners = F.when(settled, _numbers_below("open")).otherwise(F.array_remove(_numbers_below("blocks"), own))
     tiles = F.transform(partners, lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
     role = F.when(settled, _SETTLED).otherwise(_OPEN)
@@ -91,8 +95,12 @@ def _blocks(load: Column, name: str) -> Column:
     return F.ceil(F.sum(load)).alias(name)
 
 
-def _block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("id"), F.col(blocks))
+def _identity(payloads: DataFrame) -> list[str]:
+    return [name for name in payloads.columns if name != "payload"]
+
+
+def _block(payloads: DataFrame, blocks: str) -> Column:
+    return F.pmod(F.xxhash64(*_identity(payloads)), F.col(blocks))
 
 
 def _numbers_below(count: str) -> Column:
@@ -101,30 +109,34 @@ def _numbers_below(count: str) -> Column:
 
 def _link_tiles(members: DataFrame, tiles: Column, role: Column, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """Find the components of each tile. Members of a tile with a pivot all come back, and others only if linked."""
+    identity = _identity(payloads)
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
             ids, roles, starts = rows["id"].to_numpy(), rows["role"].to_numpy(), _tile_starts(rows)
             is_linked, labels = matcher(rows["payload"]), np.arange(len(ids))
             for start, end in pairwise([*starts.tolist(), len(ids)]):
-                labels[start:end] = start + _labels(roles[start:end], start, is_linked)
+                labels[start:end] = start + _labels(ids[start:end], roles[start:end], start, is_linked)
             roots = ids.copy()
             np.minimum.at(roots, labels, ids)
             firsts = np.repeat(starts, np.diff(starts, append=len(ids)))
             has_pivot = roles[firsts] == _PIVOT
             is_settled = pa.array(labels == labels[firsts], mask=~has_pivot)
-            found = {"group": rows["group"], "id": ids, "root": roots[labels], "load": rows["load"]}
+            found = {name: rows[name] for name in (*identity, "group", "load")} | {"root": roots[labels]}
             yield pa.record_batch(found | {"is_settled": is_settled}).filter(has_pivot | (roots[labels] != ids))
 
-    placed = members.select("group", F.explode(tiles).alias("tile"), role.alias("role"), "id", "load")
-    loaded = placed.join(payloads, "id").repartition("group", "tile")
-    return loaded.sortWithinPartitions("group", "tile", "role", "id").mapInArrow(link_tiles, _TILE_RESULT)
+    placed = members.select("group", F.explode(tiles).alias("tile"), role.alias("role"), *identity, "load")
+    loaded = placed.join(payloads, identity).repartition("group", "tile")
+    schema = ", ".join([*(f"{name} bigint" for name in identity), _TILE_RESULT])
+    return loaded.sortWithinPartitions("group", "tile", "role", *identity).mapInArrow(link_tiles, schema)
 
 
-def _labels(roles: np.ndarray, start: int, is_linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+def _labels(ids: np.ndarray, roles: np.ndarray, start: int, is_linked: LinkTest) -> np.ndarray:
     """One label per component of a tile. Members that are connected already aren't compared."""
     unsettled = np.count_nonzero(roles != _SETTLED)
     labels = np.minimum(np.arange(len(roles)), unsettled)
+    if roles[0] == _PIVOT:
+        labels[ids == ids[0]] = 0
     for one in range(min(unsettled, len(roles) - 1)):
         others = (labels[one:] != labels[one]).nonzero()[0] + one
         if not len(others):

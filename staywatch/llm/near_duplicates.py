@@ -74,11 +74,13 @@ def near_duplicate_groups(
     schema = "n_shingles bigint, fingerprint binary, payload array<bigint>"
     sketches = materialized(with_results(texts, F.col("text"), schema, sketch).drop("text"))
     originals, copies = _split_off_copies(sketches.where("n_shingles > 0 AND id IS NOT NULL"))
+    repeated_ids = Lookup(sketches.groupBy("id").count().where("count > 1").select("id"), "id")
 
-    shared = materialized(candidate_groups(originals, width))
+    signatures = _told_apart(originals.select("id", "payload"), repeated_ids)
+    shared = materialized(candidate_groups(signatures, width))
     buckets = shared.withColumn("load", F.lit(1 / block_rows))
     is_close = _within_distance(2 * chunks - 1)
-    close = connected_components(links_within_groups(buckets, originals.select("id", "payload"), is_close))
+    close = connected_components(links_within_groups(buckets, signatures, is_close))
 
     # A text that others were copied from shares more of its keys than they do, and so makes the best pivot.
     centralities = shared.groupBy("id").agg(F.sum("centrality").alias("centrality"))
@@ -87,7 +89,8 @@ def near_duplicate_groups(
     sets = with_results(neighbours, F.col("text"), "payload array<bigint>", lambda part: [sets_of(part).to_arrow()])
     load = F.greatest(F.least(F.size("payload") / _BLOCK_SHINGLES, F.lit(0.5)), F.lit(1 / block_rows))
     sets = materialized(sets.drop("text").where(F.size("payload") > 0).withColumn("load", load))
-    links = links_within_groups(sets.drop("payload"), sets.select("id", "payload"), _similar(threshold))
+    sets = _told_apart(sets, repeated_ids)
+    links = links_within_groups(sets.drop("payload"), sets.drop("group", "load", "centrality"), _similar(threshold))
 
     grouped = Lookup(connected_components(links.union(copies)), "id").join(sketches, F.col("id"))
     component, kept = F.coalesce("component", "id").alias("component_id"), F.isnull("component").alias("kept")
@@ -120,25 +123,38 @@ def _split_off_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return placed.where(is_original), placed.where(~is_original).select("id", "original")
 
 
+def _told_apart(rows: DataFrame, repeated_ids: Lookup) -> DataFrame:
+    """Each ``payload`` of an id once, under a ``variant`` of its own if any id is repeated.
+
+    A join on the id alone would pair every row of a repeated id with all the others. Only such rows are shuffled.
+    """
+    if not repeated_ids.bytes:
+        return rows
+    single, several = (repeated_ids.join(rows, F.col("id"), how) for how in ("left_anti", "left_semi"))
+    several = materialized(several.distinct().withColumn("variant", F.xxhash64("payload")))
+    return several.unionByName(single.withColumn("variant", F.lit(0)))
+
+
 def candidate_groups(signatures: DataFrame, width: int) -> DataFrame:
-    """``group`` and ``id``, such that any two signatures with a common index key are in a common group.
+    """``group`` and all columns but ``payload``, such that signatures with a common index key share a group.
 
     Near copies share most of their keys, so the buckets that have the same smallest id are merged and compared once.
     ``centrality`` counts a member's buckets in the group. Hot keys are aggregated where they lie, and never sorted.
     """
     without_one_symbol = F.lit((~(np.int64(0xFF) << 8 * np.arange(width))).tolist()).cast("array<bigint>")
-    chunks = signatures.select("id", F.posexplode("payload").alias("place", "chunk"))
-    variants = chunks.withColumn("mask", F.explode(without_one_symbol))
-    keys = variants.select(F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("key"), "id")
+    member = signatures.drop("payload").columns
+    chunks = signatures.select(*member, F.posexplode("payload").alias("place", "chunk"))
+    masked = chunks.withColumn("mask", F.explode(without_one_symbol))
+    keys = masked.select(F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("key"), *member)
     is_hot, bucket = hot_key_test(keys, ["key"]), Window.partitionBy("key")
     cold = keys if is_hot is None else keys.where(~is_hot)
     placed = cold.withColumns({"group": F.min("id").over(bucket), "sharers": F.count("*").over(bucket)})
-    shared = placed.where("sharers > 1").select("group", "id")
+    shared = placed.where("sharers > 1").select("group", *member)
     if is_hot is not None:
         # There is a fixed bound on the number of keys that count as hot.
         smallest = F.broadcast(keys.where(is_hot).groupBy("key").agg(F.min("id").alias("group")))
-        shared = shared.union(keys.join(smallest, "key").select("group", "id"))
-    return shared.groupBy("group", "id").agg(F.count("*").alias("centrality"))
+        shared = shared.union(keys.join(smallest, "key").select("group", *member))
+    return shared.groupBy("group", *member).agg(F.count("*").alias("centrality"))
 
 
 def _within_distance(distance: int) -> Matcher:

@@ -87,6 +87,33 @@ def test_null_and_repeated_ids_and_other_columns(spark):
     assert_clashes_survive(kept)
 
 
+def test_an_id_with_a_third_of_the_rows_is_neither_paired_with_itself_nor_held_by_one_task(spark, monkeypatch):
+    similar = near_duplicates._similar
+
+    def in_small_blocks(threshold):
+        matcher = similar(threshold)
+
+        def watched(lists):
+            is_linked = matcher(lists)
+
+            def checked(one, others):
+                if len(others) > 256:
+                    raise ValueError(f"a block of {len(others)} rows")
+                return is_linked(one, others)
+
+            return checked
+
+        return watched
+
+    monkeypatch.setattr(near_duplicates, "_similar", in_small_blocks)
+    resent, versions = prose(0, 60), [prose(seed, 60) for seed in range(1, 601)]
+    rows = [*[(1, resent)] * 600, (2, f"{resent} more"), (3, prose(-1000, 60))]
+    rows += [*((7, text) for text in versions), (5, f"{versions[17]} more"), (9, f"{versions[400]} more")]
+    components = {1: 1, 2: 1, 3: 3, 5: 5, 7: 5, 9: 5}
+    found = near_duplicate_groups(documents(spark, rows), block_rows=64).select("doc_id", "component_id")
+    assert_same_rows(found, [(number, components[number]) for number, _ in rows])
+
+
 def test_all_signatures_within_the_distance_share_an_index_key(spark):
     chunks, width = signature_layout(0.8)
     chance, rows = np.random.default_rng(0), []
