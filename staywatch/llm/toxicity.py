@@ -107,7 +107,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the classifier on the documents whose id has the label 0 or 1 in ``labels``.
 
-    At most ``most_examples`` of them are used, chosen by a hash of the id. Spark picks the ``most_features`` features
+    At most ``most_examples`` of their texts are used, chosen by hash. Spark picks the ``most_features`` features
     with the best evidence and builds the counterfactuals. Only the examples' counts of those features, which these
     two numbers bound, are collected for the solver. ``shrinkage`` scales an elastic-net penalty, which is heavier
     on features with less evidence. ``fairness`` weighs the mean squared logit difference of the counterfactual pairs
@@ -160,7 +160,11 @@ def _examples(
     marks = marks.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
     chosen = marks.join(texts.select("id").distinct(), "id").orderBy(F.xxhash64("id"), "id").limit(most)
     examples = Lookup(chosen, "id").join(texts, F.col("id"), "inner")
-    return materialized(examples.select(F.xxhash64("text").alias("digest"), "label", "text").distinct())
+    examples = materialized(examples.select(F.xxhash64("text").alias("digest"), "label", "text").distinct())
+    # One id may have any number of texts, so the bound on the ids isn't yet one on the examples.
+    draw = F.xxhash64("digest", "label")
+    last = examples.select(draw.alias("draw")).orderBy("draw").limit(most).agg(F.max("draw")).first()[0]
+    return examples.where(draw <= F.lit(last))
 
 
 def _features(texts: pa.Array) -> list[Sequences]:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from staywatch.llm import toxicity
 from staywatch.llm.toxicity import ToxicityModel, counterfactuals, fit_toxicity
 from staywatch.session import small_frame
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
@@ -71,5 +72,13 @@ def test_the_sample_is_bounded_and_may_be_empty(spark, biased):
     assert scores(spark, fit_toxicity(*biased, most_examples=0), ["snarp", None]) == [0.5, 0.5]
 
 
+def test_the_bound_holds_when_one_id_has_many_texts(spark, monkeypatch):
+    solve, sizes = toxicity._solve, []
+    monkeypatch.setattr(toxicity, "_solve", lambda table, *rest: sizes.append(len(table)) or solve(table, *rest))
+    docs = documents(spark, [(min(n, 1), prose(n, 8)) for n in range(300)])
+    fit_toxicity(docs, small_frame(spark, [(0, 1), (1, 0)], LABELS), most_examples=25)
+    assert sizes == [25]
+
+
 def test_clean_labels_alone_flag_nothing(spark, biased):
     assert scores(spark, fit_toxicity(biased[0], biased[1].where("doc_id > 200")), ["snarp"])[0] < 0.01
