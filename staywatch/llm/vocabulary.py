@@ -18,7 +18,9 @@ _BLANK = "▁"
 # A model that spells this text as it stands normalises nothing.
 _PROBE = " A  ﬁ\t é "
 
-_MOST_REMEMBERED = 400_000
+# A memo's room is counted in characters, and an entry takes this many beside those of its pre-token.
+_MEMO_ROOM = 12_000_000
+_ENTRY_OVERHEAD = 20
 
 
 class Vocabulary:
@@ -97,14 +99,23 @@ class Vocabulary:
 
 
 class Memo:
-    """What a task has worked out for the pre-tokens that it has met. It starts afresh when it is full."""
+    """What a task has worked out for the pre-tokens that it has met. It starts afresh when it is full.
 
-    def __init__(self, work_out: Callable[[str], object]):
+    Entries are weighed by their length, since text without cuts, such as a gene sequence, is one long pre-token.
+    """
+
+    def __init__(self, work_out: Callable[[str], object], room: int = _MEMO_ROOM):
         self._work_out = work_out
         self._known: dict[str, object] = {}
+        self._room, self._used = room, 0
 
     def __call__(self, pre_tokens: Sequence[str]) -> list:
         known = self._known
-        if len(known) > _MOST_REMEMBERED:
+        if self._used > self._room:
             known.clear()
-        return [known.get(text) or known.setdefault(text, self._work_out(text)) for text in pre_tokens]
+            self._used = 0
+        return [known.get(text) or self._learn(text) for text in pre_tokens]
+
+    def _learn(self, text: str) -> object:
+        self._used += len(text) + _ENTRY_OVERHEAD
+        return self._known.setdefault(text, self._work_out(text))

@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 
 from staywatch.llm import pieces
 from staywatch.llm.token_counts import count_tokens, whole_tokens
-from staywatch.llm.vocabulary import Vocabulary
+from staywatch.llm.vocabulary import Memo, Vocabulary
 from staywatch.session import small_frame
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 
@@ -79,3 +79,11 @@ def test_whole_tokens_are_the_words_that_the_library_leaves_whole(vocabulary, li
     words = [piece for piece in vocabulary.ids if piece.startswith(" ") and piece != " "]
     whole = set(whole_tokens(vocabulary))
     assert [word in whole for word in words] == [len(library.encode(word[1:])) == 1 for word in words]
+
+
+def test_a_few_long_pre_tokens_fill_the_memo():
+    worked_out = []
+    memo = Memo(lambda text: worked_out.append(text) or len(text), room=1000)
+    assert memo(["one", "three"]) == memo(["one", "three"]) == [3, 5]
+    assert memo(["acgt" * 300]) == [1200] and memo(["one"]) == [3]
+    assert worked_out == ["one", "three", "acgt" * 300, "one"]
