@@ -41,6 +41,12 @@ _FURNITURE_NAMES = set(
 )
 # A name with one of these describes the element's state or topic, as in ``has-sidebar`` or ``comments-open``.
 _QUALIFIERS = set("has no with without open closed enabled category tag".split())
+# Furniture with names of both these kinds may frame the whole page, as in ``content-sidebar-wrap`` or ``widget Blog``.
+_LAYOUT_NAMES = {"side", "sidebar", "widget"}
+_FRAME_NAMES = re.compile("wrap|layout|content|container|blog|post|article", re.IGNORECASE)
+
+# A frame has a headline and this many characters of prose, and this many times as much as the rest of the page.
+_LEAST_FRAMED, _FRAMED_RATIO = 200, 4
 
 _PATH_STEPS = 6
 
@@ -50,12 +56,13 @@ class Element:
 
     Those are its ``container``, its ``section`` (container or list) and its ``furniture`` (a menu, an advert or the
     like), if any. ``landmarks`` tells whether it lies in the page's ``main`` part and in an ``article``.
+    ``may_frame`` marks furniture of a kind that some sites put around everything.
     """
 
-    __slots__ = ("tag", "parent", "path", "container", "section", "furniture", "in_link", "landmarks")
+    __slots__ = ("tag", "parent", "path", "container", "section", "furniture", "in_link", "landmarks", "may_frame")
 
     def __init__(self, tag: str = "", attributes: str = "", parent: "Element | None" = None):
-        self.tag, self.parent = tag, parent
+        self.tag, self.parent, self.may_frame = tag, parent, False
         if parent is None:
             self.container = self.section = self
             self.path, self.furniture, self.in_link, self.landmarks = (), None, False, frozenset()
@@ -65,6 +72,8 @@ class Element:
         self.path, self.container = parent.path, parent.container
         self.section = self if tag in _CONTAINERS or tag in ("ul", "ol") else parent.section
         self.furniture = None if role == "main" else self if self._is_furniture(named) else parent.furniture
+        if self.furniture is self and (parent.furniture is None or parent.furniture.may_frame):
+            self.may_frame = self._may_frame(named)
         self.in_link = parent.in_link or tag == "a" and "href" in named
         self.landmarks = parent.landmarks | {role} if role in ("main", "article") else parent.landmarks
         if tag in _CONTAINERS:
@@ -79,13 +88,29 @@ class Element:
             return True
         if not named or self.tag in ("html", "body"):
             return False
-        if "hidden" in named or named.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(named.get("style", "")):
-            return True
-        for name in f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".split():
-            parts = [part.lower() for part in _NAME_PARTS.findall(name)]
-            if _FURNITURE_NAMES.intersection(parts) - own_parts and _QUALIFIERS.isdisjoint(parts):
-                return True
-        return False
+        return _is_hidden(named) or bool(_furniture_names(named) - own_parts)
+
+    def _may_frame(self, named: dict[str, str]) -> bool:
+        if _is_hidden(named) or not _furniture_names(named) <= _LAYOUT_NAMES:
+            return False
+        return self.tag == "form" or self.tag in _CONTAINERS and bool(_FRAME_NAMES.search(_names(named)))
+
+
+def _names(named: dict[str, str]) -> str:
+    return f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}"
+
+
+def _furniture_names(named: dict[str, str]) -> set[str]:
+    found = set()
+    for name in _names(named).split():
+        parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+        if _QUALIFIERS.isdisjoint(parts):
+            found |= _FURNITURE_NAMES.intersection(parts)
+    return found
+
+
+def _is_hidden(named: dict[str, str]) -> bool:
+    return "hidden" in named or named.get("aria-hidden") == "true" or bool(_HIDDEN_STYLE.search(named.get("style", "")))
 
 
 class Page:
@@ -106,6 +131,22 @@ class Page:
             elif tag:
                 self._start(tag.lower(), attributes)
         self._break_block()
+        if frame := self._frame():
+            for element in (*self.containers, *(block[0] for block in self.blocks)):
+                element.furniture = None if element.furniture is frame else element.furniture
+
+    def _frame(self) -> Element | None:
+        """The form or layout box that only looks like furniture, since the headline and the prose are all in it."""
+        headed = [element.furniture for element, _, _ in self.blocks if element.tag == "h1"]
+        if None in headed or not (frames := [one for one in headed if one.may_frame]):
+            return None
+        prose = Counter()
+        for element, text, linked in self.blocks:
+            if element.furniture is None and element.landmarks:
+                return None
+            prose[element.furniture] += len(text) - linked
+        frame = max(frames, key=prose.__getitem__)
+        return frame if prose[frame] >= max(_LEAST_FRAMED, _FRAMED_RATIO * prose[None]) else None
 
     def _add_text(self, text: str) -> None:
         if self._open.furniture is self._block.furniture:

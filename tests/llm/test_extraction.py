@@ -39,6 +39,14 @@ SINGLE_PAGES = {
         f"Head\n\n{STORY}\n\nend"
     ),
     f'<div class="col-8 comments-open">{STORY}</div><div class="col-4">{STORY[:99]}</div>': STORY,
+    f"<form><nav>menu</nav><div><h1>Head</h1><p>{STORY}<p>{STORY}</div><footer>small print</footer></form>": (
+        f"Head\n\n{STORY}\n\n{STORY}"
+    ),
+    f"""<body><a href="#top">skip</a><div class="content-sidebar-wrap"><article><h1>Head</h1><p>{STORY} {STORY}
+    </article><div class="sidebar">{STORY}</div></div>""": f"Head\n\n{STORY} {STORY}",
+    f"<article>short</article><form><h1>Sign up</h1><p>{STORY} {STORY}</form>": "short",
+    f'<div class="cookie-wrapper"><h1>Cookies</h1><p>{STORY} {STORY}</div>': "",
+    f"<aside><form><h1>Sign up</h1><p>{STORY} {STORY}</form></aside>": "",
     f"<form><main><p>{STORY}</p></main>sign up</form>": STORY,
     f"<div><section>{STORY}</section><section>{STORY}</section></div><div>unmarked</div>": f"{STORY}\n\n{STORY}",
     f"{'<div>' * 20_000}{prose(1, 100_000)}": prose(1, 100_000),
