@@ -11,7 +11,7 @@ from staywatch.llm.decontamination import drop_contaminated
 from staywatch.llm.lines import drop_repeated_lines
 from staywatch.llm.near_duplicates import drop_near_duplicates
 from staywatch.llm.pieces import encode_and_decode
-from staywatch.llm.queries import corpus_table, toxicity_model, with_token_digests
+from staywatch.llm.queries import corpus_table, corpus_texts, toxicity_model, with_token_digests
 from staywatch.llm.vocabulary import Vocabulary
 from staywatch.sources.workspace import materialized
 
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each one's result is written to the shared folder and read back."""
-    docs = corpus_table(spark, sf_dir, "documents")
+    docs = corpus_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs

@@ -18,6 +18,7 @@ from staywatch.llm.search import quantized, top_k_search
 from staywatch.llm.token_counts import count_tokens
 from staywatch.llm.toxicity import ToxicityModel, fit_toxicity
 from staywatch.llm.vocabulary import Vocabulary
+from staywatch.sources import files
 
 # The crawl's site rules: action, host and path.
 SITE_RULES = (
@@ -31,12 +32,26 @@ SITE_RULES = (
 _LANGUAGE_HOLD_OUT = (2, 4)
 _TOXICITY_HOLD_OUT = (1, 3)
 
+# The sizes of a file that is worth sharing out, up to that of a full Parquet row group.
+_ONE_ROW_GROUP = range(2**20, 128 * 2**20)
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
 
 
+def corpus_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """Like ``corpus_table``, for work that costs far more than reading.
+
+    Spark can't split a row group, so the rows of a table that is one modest file are dealt out to all cores.
+    Larger tables are read in parallel as they are, and never shuffled.
+    """
+    rows, entry = corpus_table(spark, folder, name), f"{name}.parquet"
+    is_modest = sum(files.sizes(spark, folder, entry).values()) in _ONE_ROW_GROUP and len(rows.inputFiles()) == 1
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_modest else rows
+
+
 def _constant_rows(spark: SparkSession, rows: Iterable[tuple], *names: str) -> DataFrame:
     cells = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     return spark.range(1, numPartitions=1).select(F.inline(cells)).toDF(*names)
@@ -60,13 +75,13 @@ def with_token_digests(encoded: DataFrame) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded with an end id and decoded again, as digests that two runs or tokenizers can compare."""
-    encoded = encode_and_decode(corpus_table(spark, folder, "documents"), Vocabulary())
+    encoded = encode_and_decode(corpus_texts(spark, folder), Vocabulary())
     return with_token_digests(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents is held out of the training."""
-    docs = corpus_table(spark, folder, "documents").withColumn("held_out", in_fold("doc_id", *_LANGUAGE_HOLD_OUT))
+    docs = corpus_texts(spark, folder).withColumn("held_out", in_fold("doc_id", *_LANGUAGE_HOLD_OUT))
     model = fit_language_filter(docs.where("NOT held_out"))
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -88,13 +103,13 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 4,096 tokens."""
-    counted = count_tokens(corpus_table(spark, folder, "documents"), Vocabulary(), limit=4096)
+    counted = count_tokens(corpus_texts(spark, folder), Vocabulary(), limit=4096)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the one that it holds most completely."""
-    found = find_benchmark_items(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+    found = find_benchmark_items(corpus_texts(spark, folder), corpus_table(spark, folder, "benchmark"))
     items = F.col("benchmark_items")
     containment = F.array_max(items["containment"])
     return found.select(
@@ -114,7 +129,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, without what surrounds it."""
-    extracted = extract_main_text(corpus_table(spark, folder, "pages"))
+    extracted = extract_main_text(corpus_texts(spark, folder, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
@@ -126,5 +141,5 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, and whether it reaches 0.7. A third of the labels is held out of the training."""
-    scored = toxicity_model(spark, folder).score(corpus_table(spark, folder, "documents"), threshold=0.7)
+    scored = toxicity_model(spark, folder).score(corpus_texts(spark, folder), threshold=0.7)
     return scored.select("doc_id", in_fold("doc_id", *_TOXICITY_HOLD_OUT).alias("held_out"), "score", "predicted")
