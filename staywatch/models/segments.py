@@ -35,7 +35,7 @@ def leaver_segments(predictions: DataFrame, segments: int = 5) -> DataFrame:
         return leavers.selectExpr("customer_id", "doc_id", "0 AS segment", "0D AS distance")
     points = scale.apply(leavers).withColumn("point", array_to_vector("features"))
     clustering = KMeans(k=segments, maxIter=50, tol=0.001, seed=SEED, featuresCol="point", predictionCol="segment")
-    assigned = clustering.fit(ready_for_fitting(points.select("point"))).transform(points)
+    assigned = clustering.fit(ready_for_fitting(points.select("point"), leavers.count())).transform(points)
     axes = [F.col("features")[axis] for axis in range(len(USAGE))]
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, axes)).alias("mean"))
     squares = [(value - F.col("mean")[axis]) ** 2 for axis, value in enumerate(axes)]
