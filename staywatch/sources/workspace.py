@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="staywatch-")
+        folder = files.make_temporary_folder(spark, tempfile.gettempdir(), "staywatch")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
