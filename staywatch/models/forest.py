Speed up partial_dependence by scoring without feature arrays

Symptom: partial_dependence used 4113 CPU seconds a GB, nearly all in the stage that scores each subscriber under every setting.
Evidence: That stage took 126 of 142 CPU seconds on 1.5M subscribers. Before reaching the trees, each tried row packed its scaled features into an array, unpacked them, and ran an interpreted lambda over a second array.
Fix: A saved forest now takes each scaled feature straight from its column, and runs the lambda only for rows without a score. Scores are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2663 -> 1760 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 119 -> 81 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 15311 -> 8861 s, shuffle 7.31 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.20 GB, longest task 809 -> 651 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 3018 -> 1604 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 142 -> 64 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -67,15 +67,23 @@ class Forest(Model):
     def _mean_share(self) -> Column:
         """The score as an expression over the slots. It is built once, however many batches are scored."""
         shares = [_descent(tree, lambda at, leaf: double_literal(leaf.leave_share)) for tree in self.trees]
-        # The lambda also keeps this step out of whole-stage code generation. That would put all trees into
-        # one method, too long for the JVM to compile, and run about five times slower.
-        return _parsed(self.spark, f"IF(exists(array(_known), known -> known), {_sum(shares)} / {len(shares)}, NULL)")
+        # A lambda keeps this step out of whole-stage code generation. That would put all trees into one method,
+        # too long for the JVM to compile, and run about five times slower. Lambdas are interpreted, so this one
+        # only supplies the null of a row without a score.
+        no_score = "aggregate(array(), double(NULL), (score, unused) -> score)"
+        return _parsed(self.spark, f"coalesce(IF(_known, {_sum(shares)} / {len(shares)}, NULL), {no_score})")
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return self.score_features(self._with_scaled(rows), "_scaled").drop("_scaled")
+        return self.score_features(rows, self.scale.scaled(), known=all_finite(FEATURES))
 
-    def score_features(self, rows: DataFrame, features: str = "features") -> DataFrame:
-        slots = _with_slots(rows, features).withColumn("_known", F.col(features).isNotNull())
+    def score_features(
+        self, rows: DataFrame, features: Column | str = "features", known: Column | None = None
+    ) -> DataFrame:
+        """Score scaled features in the rows where ``known`` holds, by default wherever the array isn't null.
+
+        Given as an ``array(...)`` expression, the features are used one by one and no array is built.
+        """
+        slots = _with_slots(rows, features).withColumn("_known", F.isnotnull(features) if known is None else known)
         scored = with_column_once(slots.withColumn("_mean", self._mean_share), "p_leave", F.col("_mean"))
         return scored.drop("_known", "_mean", *_SLOTS).withColumn("prediction", predicted_class())
 
@@ -122,11 +130,10 @@ def _parsed(spark: SparkSession, sql: str) -> Column:
     return Column(getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column(expression))
 
 
-def _with_slots(rows: DataFrame, features: str) -> DataFrame:
+def _with_slots(rows: DataFrame, features: Column | str) -> DataFrame:
     """One column per slot. They can't be null, which spares every comparison a check."""
-    return rows.selectExpr(
-        "*", *(f"coalesce(get(`{features}`, {slot}), 0D) AS {name}" for slot, name in enumerate(_SLOTS))
-    )
+    zero = F.lit(0.0)
+    return rows.select("*", *(F.coalesce(F.get(features, slot), zero).alias(name) for slot, name in enumerate(_SLOTS)))
 
 
 def _descent(tree: Tree, leaf_value: Callable[[int, Node], str], at: int = 0) -> str:

@@ -14,6 +14,7 @@ from staywatch.operators.cleaning import scorable_rows, usable_rows
 from staywatch.operators.scaling import FeatureScale
 from staywatch.plans import inputs
 from staywatch.schemas import FEATURES
+from staywatch.session import small_frame
 from tests.comparing import assert_same_rows, tuples
 from tests.warehouses import INFINITY, NAN, frame, learnable_subscribers, subscriber, write_table
 
@@ -155,3 +156,19 @@ def test_followers_reload_only_after_a_deployment(spark, at, empty_warehouse):
     assert first.name == "live" and deployed() is first
     registry.deploy(f"{empty_warehouse}#candidate")
     assert deployed().name == "candidate"
+
+
+def test_a_saved_forest_scores_only_finite_rows_and_keeps_all(spark, empty_warehouse):
+    leaver = subscriber(customer_id=None, customer_service_calls=4.0)
+    rows = frame(spark, "subscribers", [subscriber(), leaver, leaver, *UNSCORABLE, {}])
+    scored = Forest(spark, empty_warehouse, "live").score(rows)
+    assert scored.columns == [*rows.columns, "p_leave", "prediction"]
+    expected = [(1, 0.25, 0.0), *[(None, 0.75, 1.0)] * 2, *[(-1, None, None)] * 3, (None, None, None)]
+    assert_same_rows(scored.select("customer_id", "p_leave", "prediction"), expected)
+
+
+def test_a_saved_forest_gives_no_score_to_a_null_array_and_takes_gaps_for_zero(spark, empty_warehouse):
+    arrays = [None, [], [None] * len(FEATURES), [4.0] * len(FEATURES)]
+    rows = small_frame(spark, enumerate(arrays), "id int, features array<double>")
+    scored = Forest(spark, empty_warehouse, "live").score_features(rows)
+    assert_same_rows(scored.select("id", "p_leave"), [(0, None), (1, 0.25), (2, 0.25), (3, 0.75)])

@@ -9,7 +9,7 @@ from staywatch.operators import messages
 from staywatch.operators.cleaning import usable_rows
 from staywatch.plans import inputs
 from staywatch.plans.catalog import named_queries
-from staywatch.schemas import NUMBER_TYPES
+from staywatch.schemas import FEATURES, NUMBER_TYPES
 from staywatch.sources.csv_files import read_csv
 from tests.sessions import configured
 from tests.warehouses import write_csv_file
@@ -93,3 +93,23 @@ def test_a_message_is_parsed_and_scored_once_whatever_follows(spark, empty_wareh
     assert [plan.count(work) for work in ("tryValidateUTF8String", "0.75")] == [1, 1]
     assert plan.count("try_cast") == len(NUMBER_TYPES)
     assert steps(plan, "Exchange") == 0
+
+
+def test_trying_settings_builds_no_array_of_features(spark, awkward_warehouse, plan_of):
+    with configured(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        plan = plan_of(named_queries()["partial_dependence"](spark, awkward_warehouse))
+    assert not re.search(r"array\(\(?(cast\()?account_length", plan)
+    trees = Forest(spark, awkward_warehouse, "live").trees
+    split_on = {FEATURES[node.slot] for tree in trees for node in tree if node.slot >= 0}
+    assert sorted(re.findall(r"\((\w+)#\d+ / ", plan)) == sorted(split_on)
+
+
+@pytest.mark.parametrize("features", ["raw", "never null", "nullable"])
+def test_the_trees_stay_out_of_whole_stage_code_generation(spark, awkward_warehouse, capsys, features):
+    forest, rows = Forest(spark, awkward_warehouse, "live"), inputs.subscribers(spark, awkward_warehouse)
+    scaled = forest.scale.apply(rows)
+    if features == "nullable":
+        scaled = scaled.selectExpr("IF(area_code > 1, features, NULL) AS features")
+    (forest.score(rows) if features == "raw" else forest.score_features(scaled)).select("p_leave").explain()
+    (step,) = (line for line in capsys.readouterr().out.splitlines() if re.search(r"_slot\d+#\d+ <=", line))
+    assert step.lstrip(" +-").startswith("Project")
