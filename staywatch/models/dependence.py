Sum the scores of partial_dependence under whole-number keys

Symptom: partial_dependence still used 2752 CPU seconds a GB, and a scoring task took 17 MB to hold 127 sums.
Evidence: The sums were keyed by the feature's value. Round doubles share their low bits, so they collide in Spark's fast aggregation map and fall through to the general one.
Fix: A setting is keyed by its place among the feature's deciles, and gets its value from the existing 144-row join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2663 -> 1760 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 119 -> 81 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 15311 -> 8861 s, shuffle 7.31 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.20 GB, longest task 809 -> 651 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 3018 -> 1604 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 142 -> 64 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -21,15 +21,22 @@ def partial_dependence(model: Model, scorable: DataFrame) -> DataFrame:
     """
     rows = materialized(scorable.select(*FEATURES))
     cuts = exact_quantiles(rows, 10)
-    deciles = [(name, number, float(value)) for name in cuts for number, value in enumerate(cuts[name], 1)]
-    settings = sorted({(FEATURES.index(name), value) for name, _, value in deciles}) or [(0, 0.0)]
-    listed = ", ".join(f"struct({slot} AS slot, {double_literal(value)} AS feature_value)" for slot, value in settings)
-    changed = (f"IF(slot = {slot}, feature_value, {name}) AS {name}" for slot, name in enumerate(FEATURES))
-    tried = rows.selectExpr("*", f"inline(array({listed}))").selectExpr("slot", "feature_value", *changed)
-    responses = model.score(tried).groupBy("slot", "feature_value").agg(
+    # A setting is known by its place among the feature's cuts. As keys, round doubles collide in Spark's hash map.
+    deciles = [
+        (name, number, float(value), values.index(value))
+        for name, values in cuts.items()
+        for number, value in enumerate(values, 1)
+    ]
+    settings = sorted({(FEATURES.index(name), place, value) for name, _, value, place in deciles}) or [(0, 0, 0.0)]
+    listed = ", ".join(
+        f"struct({slot} AS slot, {place} AS place, {double_literal(value)} AS value)" for slot, place, value in settings
+    )
+    changed = (f"IF(slot = {slot}, value, {name}) AS {name}" for slot, name in enumerate(FEATURES))
+    tried = rows.selectExpr("*", f"inline(array({listed}))").selectExpr("slot", "place", *changed)
+    responses = model.score(tried).groupBy("slot", "place").agg(
         F.count("*").alias("total"), F.avg("p_leave").alias("mean_p_leave"), F.count_if(leaves()).alias("leavers")
     )
     # Nine rows per feature, so they can be broadcast.
-    named = small_frame(rows.sparkSession, deciles, "feature string, decile int, feature_value double")
-    joined = responses.withColumn("feature", slot_name()).join(F.broadcast(named), ["feature", "feature_value"])
-    return joined.select(*named.columns, "total", "mean_p_leave", "leavers")
+    named = small_frame(rows.sparkSession, deciles, "feature string, decile int, feature_value double, place int")
+    joined = responses.withColumn("feature", slot_name()).join(F.broadcast(named), ["feature", "place"])
+    return joined.select("feature", "decile", "feature_value", "total", "mean_p_leave", "leavers")

@@ -104,6 +104,11 @@ def test_trying_settings_builds_no_array_of_features(spark, awkward_warehouse, p
     assert sorted(re.findall(r"\((\w+)#\d+ / ", plan)) == sorted(split_on)
 
 
+def test_the_tried_rows_are_summed_under_whole_number_keys(spark, awkward_warehouse, plan_of):
+    plan = plan_of(named_queries()["partial_dependence"](spark, awkward_warehouse))
+    assert set(re.findall(r"Keys \[\d+\]: (.*)", re.sub(r"#\d+", "", plan))) == {"[slot, place]"}
+
+
 @pytest.mark.parametrize("features", ["raw", "never null", "nullable"])
 def test_the_trees_stay_out_of_whole_stage_code_generation(spark, awkward_warehouse, capsys, features):
     forest, rows = Forest(spark, awkward_warehouse, "live"), inputs.subscribers(spark, awkward_warehouse)
