@@ -30,18 +30,38 @@ def load_documents(spark: SparkSession, source: str, store: str) -> DataFrame:
     documents = open_store(spark, source).read()
     table = store_table(spark, store)
     if table.is_written():
-        # The bounds reach the Parquet scans, so a small load reads little of a large store.
-        first, last = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
+        # Whole documents are read only between the first and the last new id, so not at all in a repeated load.
+        new_ids = _ids_to_load(documents, table)
+        first, last, lacks_id = new_ids.agg(F.min("doc_id"), F.max("doc_id"), F.bool_or(F.isnull("doc_id"))).first()
         in_bounds = F.col("doc_id").between(F.lit(first), F.lit(last))
+        documents = documents.where((in_bounds | F.isnull("doc_id")) if lacks_id else in_bounds)
         if first is not None and first < STREAM_IDS.stop:
             scored = table.read().where(in_bounds & F.col("unreadable").isNull())
             if not scored.join(documents, "doc_id", "left_semi").isEmpty():
                 raise ValueError(f"{source} has ids below {STREAM_IDS.stop}, which the scorers of {store} use")
-        documents = documents.join(_known_ids(table).where(in_bounds), "doc_id", "left_anti")
+        known = _known_ids(table).where(in_bounds)
+        if not known.isEmpty():
+            documents = documents.join(known, "doc_id", "left_anti")
     table.append(predictions.from_documents(documents))
     return table.read()
 
 
+def _ids_to_load(documents: DataFrame, store: Table) -> DataFrame:
+    """The documents' ids that are new to the store, and those in the scorers' ranges, which need a closer look."""
+    ids, known = documents.select("doc_id"), _known_ids(store).where(F.col("doc_id") >= STREAM_IDS.stop)
+    # Bounds reach the Parquet scans, so a small load reads little of a large store. Finding them takes a pass
+    # over the load, which doesn't pay once its files are half as large as the store.
+    if not documents.inputFiles() or 2 * _planned_bytes(documents) < _planned_bytes(store.read()):
+        first, last = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
+        known = known.where(F.col("doc_id").between(F.lit(first), F.lit(last)))
+    return ids.join(known, "doc_id", "left_anti")
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark estimates from the lengths of the files, without reading them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _ids_before_compaction(store: Table) -> Table:
     return Table(store.spark, posixpath.join(store.location, "_compacted"))
 

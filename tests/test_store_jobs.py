@@ -36,6 +36,60 @@ def test_loading_again_adds_only_new_documents(spark, at, loaded):
     assert_same_rows(found.select("doc_id", "unreadable"), [(0, 0), (1, 0), (2, 1), (3, 0)])
 
 
+@pytest.fixture
+def appended_plans(loaded, monkeypatch, capsys) -> list[str]:
+    """The plans of the rows that are appended to any table after the first load."""
+    plans, append = [], Table.append
+
+    def explained(table, rows, commit=None):
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        append(table, rows, commit)
+
+    monkeypatch.setattr(Table, "append", explained)
+    return plans
+
+
+def test_a_repeated_load_reads_no_whole_document(spark, at, loaded, appended_plans):
+    store.load_documents(spark, at("documents"), loaded.location)
+    (plan,) = appended_plans
+    assert "Scan parquet" not in plan
+
+
+def test_documents_with_later_ids_are_added_without_a_join(spark, at, loaded, appended_plans):
+    write_table(at("documents"), "prediction_docs", [document(7), document(9)])
+    found = store.load_documents(spark, at("documents"), loaded.location)
+    (plan,) = appended_plans
+    assert "GreaterThanOrEqual(doc_id,7)" in plan and "Join" not in plan
+    assert_same_rows(found.select("doc_id"), zip([1, 2, 3, 7, 9]))
+
+
+@pytest.mark.parametrize(("source", "is_bounded"), [("few", True), ("many", False)])
+def test_only_a_small_load_takes_a_pass_to_bound_the_scan_of_the_store(spark, at, capsys, source, is_bounded):
+    write_table(at("many"), "prediction_docs", [document(number) for number in range(8)], files=8)
+    write_table(at("few"), "prediction_docs", [document(7)])
+    store.load_documents(spark, at("many"), at("store"))
+    store._ids_to_load(spark.read.parquet(at(source)), store_table(spark, at("store"))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert ("LessThanOrEqual(doc_id,7)" in plan) == is_bounded
+    assert plan.count("ReadSchema:") == plan.count("ReadSchema: struct<doc_id:bigint>") == 2
+
+
+def test_loads_keep_null_and_repeated_ids_and_fill_gaps_between_known_ones(spark, at):
+    def load(*ids):
+        write_table(at("documents"), "prediction_docs", [document(number) for number in ids])
+        return store.load_documents(spark, at("documents"), at("store")).select("doc_id")
+
+    lowest = -(2**63)
+    assert load().isEmpty() and load().isEmpty()
+    assert_same_rows(load(2, 2, 4), zip([2, 2, 4]))
+    assert_same_rows(load(1, 3, 3, 5), zip([1, 2, 2, 3, 3, 4, 5]))
+    assert_same_rows(load(None), zip([1, 2, 2, 3, 3, 4, 5, None]))
+    # A document without an id can't be recognised, so every load adds it.
+    assert_same_rows(load(lowest), zip([lowest, 1, 2, 2, 3, 3, 4, 5, None, None]))
+    assert_same_rows(load(6), zip([lowest, 1, 2, 2, 3, 3, 4, 5, 6, None, None, None]))
+
+
 def test_catching_up_leaves_earlier_rows_alone_and_happens_once(spark, at, loaded, empty_warehouse):
     people = [subscriber(customer_id=number) for number in (1, 3, 4, 4, None)]
     write_table(at("subscribers"), "subscribers", [*people, subscriber(customer_id=4, state=None)])
