Hash text in small slices for the language identification query

Symptom: document_languages spent four fifths of its CPU in Python, hashing n-grams and probing the filter.
Evidence: Python took 215 and 269 seconds a GB in two runs, the JVM 51 and 60. Each step made arrays of 4 to 8 MB, which miss the processor's caches and are paged in anew for every slice.
Fix: Texts are hashed and probed 64 KB at a time, with the probes combined in place. The character table is built once per worker, so small slices don't repeat it. Hashes and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 544 -> 456 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3478 -> 2548 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 334 -> 282 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -1,6 +1,8 @@
 """The letters, words and shingles of a slice of texts, as 64-bit hashes in flat arrays."""
 
+import sys
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +11,9 @@ import pyarrow.compute as pc
 
 from staywatch.llm.columns import BLANKS
 
+# The first two planes of Unicode, which hold all but rare characters.
+_COMMON_CODES = 0x20000
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers scrambled one to one, by the output function of SplitMix64."""
@@ -100,12 +105,16 @@ class Sequences:
         return ordered.where(is_new)
 
 
+@cache
+def _code_table(is_kept: Callable[[str], bool], size: int) -> np.ndarray:
+    """Each of the first ``size`` code points plus one, or 0 if it isn't kept. A process builds a table only once."""
+    return np.fromiter((code + 1 if is_kept(chr(code)) else 0 for code in range(size)), np.uint64, size)
+
+
 def _code_points(texts: list[str], is_kept: Callable[[str], bool]) -> Sequences:
     """Each text between two blanks, as code points plus one. Characters that aren't kept are 0."""
     codes = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), np.uint32)
-    table = np.bincount(codes).astype(np.uint64)
-    for code in np.flatnonzero(table).tolist():
-        table[code] = code + 1 if is_kept(chr(code)) else 0
+    table = _code_table(is_kept, _COMMON_CODES if codes.max(initial=0) < _COMMON_CODES else sys.maxunicode + 1)
     return Sequences(table.take(codes), np.array([len(text) + 2 for text in texts], np.int64))
 
 
@@ -122,6 +131,10 @@ def letters(texts: pa.Array) -> Sequences:
     return Sequences(mixed(kept.values), kept.counts)
 
 
+def _is_not_blank(char: str) -> bool:
+    return char not in BLANKS
+
+
 class Words:
     """The words of a slice of texts. A word is a longest run of characters that pass ``is_kept``."""
 
@@ -140,7 +153,7 @@ class Words:
     @classmethod
     def between_blanks(cls, texts: pa.Array) -> "Words":
         """Whatever ASCII white space separates, with A to Z lower-cased."""
-        return cls(pc.ascii_lower(texts).to_pylist(), lambda char: char not in BLANKS)
+        return cls(pc.ascii_lower(texts).to_pylist(), _is_not_blank)
 
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> "Words":

@@ -26,6 +26,9 @@ _PROBES = 3
 _HASH_BITS = 31
 _MOST_FILTER_BYTES = 128 * 2**20
 
+# Every letter becomes several 8-byte hashes. In small slices those stay in the processor's caches and reuse memory.
+_SLICE_BYTES = 2**16
+
 
 class LanguageFilter:
     """A fitted filter. ``slots`` has one row per slot, in which bit ``i`` belongs to ``languages[i]``."""
@@ -55,7 +58,8 @@ class LanguageFilter:
         A text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned.
         All input columns are kept, except those with the name of a result.
         """
-        return with_results(docs, whole_text(text_column), "lang_pred string, score double", self._identify)
+        schema = "lang_pred string, score double"
+        return with_results(docs, whole_text(text_column), schema, self._identify, _SLICE_BYTES)
 
     def _identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         if not self.languages:
@@ -74,9 +78,13 @@ class LanguageFilter:
 
     def _masks(self, grams: np.ndarray) -> np.ndarray:
         """For each n-gram, the bits of the languages that seem to have it."""
-        first, step = grams.astype(np.uint32), (grams >> np.uint64(64 - _HASH_BITS)).astype(np.uint32)
-        last = np.uint32(len(self.slots) - 1)
-        return np.bitwise_and.reduce([self.slots.take((first + step * probe) & last, 0) for probe in range(_PROBES)])
+        place, step = grams.astype(np.int64), (grams >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+        last = len(self.slots) - 1
+        masks = self.slots.take(place & last, 0)
+        for _ in range(1, _PROBES):
+            place += step
+            masks &= self.slots.take(place & last, 0)
+        return masks
 
     def _bit_slices(self, masks: np.ndarray) -> Iterator[np.ndarray]:
         return (masks[:, language // 8] >> language % 8 & 1 for language in range(len(self.languages)))
@@ -118,10 +126,12 @@ def _count_ngrams(numbered: DataFrame, widths: Sequence[int]) -> DataFrame:
         for batch in batches:
             for language in pc.unique(batch["language"]):
                 texts = batch["text"].filter(pc.equal(batch["language"], language))
-                for part in slices(texts, 2**20):
-                    spelled = letters(texts[part])
+                # Counts cover many slices at once, so that fewer rows go back to Spark.
+                for span in (texts[part] for part in slices(texts, 2**20)):
+                    spelled = [letters(span[part]) for part in slices(span, _SLICE_BYTES)]
                     for width in widths:
-                        grams, counts = tallied(spelled.ngrams(width).values.view(np.int64))
+                        hashes = np.concatenate([part.ngrams(width).values for part in spelled])
+                        grams, counts = tallied(hashes.view(np.int64))
                         yield pa.record_batch({"language": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
     counted = numbered.mapInArrow(count_slices, "language bigint, gram bigint, n bigint")

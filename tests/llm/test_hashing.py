@@ -36,6 +36,24 @@ def test_prefixes_and_letters_ignore_case_and_punctuation(texts):
     assert_one_to_one(list(letters(pa.array(texts))), [" ".join(["", *own, ""]) for own in words])
 
 
+def test_letters_of_every_plane_are_kept_whatever_else_the_slice_holds():
+    texts = ["a\U0001d49c\U0001ffffb", "\U00020000", "a\U0010ffffb"]
+    alone = [letters(pa.array([text]))[0] for text in texts]
+    assert_one_to_one([*alone, *letters(pa.array(texts))], [" a\U0001d49c b ", " \U00020000 ", " a b "] * 2)
+
+
+def test_characters_are_not_classified_again_for_each_slice():
+    asked = []
+
+    def is_kept(char):
+        asked.append(char)
+        return char.isalpha()
+
+    for text in ("a b", "b a"):
+        assert Words([text], is_kept).hashes().counts.tolist() == [2]
+    assert asked.count("a") == 1
+
+
 def test_slices_cover_all_values_and_stay_small():
     values = pa.array(["x" * 300, None, *["y" * 36] * 10, "z" * 5000, ""])
     parts = [values[part] for part in slices(values, 400)]
