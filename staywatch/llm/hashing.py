Count n-grams before scrambling them when fitting the language filter

Symptom: The counting stage of document_languages took 55 to 64 task seconds on 0.51 GB, most of it hashing in Python.
Evidence: Every occurrence of an n-gram was scrambled before it was counted, although that step is one to one. Building the n-grams also copied and zeroed arrays that it didn't need.
Fix: Only the distinct n-grams are scrambled, after counting. They are summed without a padded copy, from 4-byte code points. Hashes and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 544 -> 456 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3478 -> 2548 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 334 -> 282 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -83,16 +83,19 @@ class Sequences:
 
     def ngrams(self, width: int) -> "Sequences":
         """The hash of every ``width`` consecutive values. A shorter row has one hash, and an empty row none."""
-        total = len(self.values)
-        padded = np.concatenate([self.values, np.zeros(width, np.uint64)])
-        sums, is_start = np.zeros(total, np.uint64), np.ones(total, bool)
-        for place, factor in enumerate(odd_factors(width)):
-            terms = padded[place : place + total] * factor
-            if place:
-                terms[self.starts[(self.counts > 0) & (self.counts <= place)]] = 0
-                is_start[self.offsets[1:][self.counts > place] - place] = False
-            sums += terms
-        return Sequences(mixed(sums[is_start]), np.maximum(self.counts - width + 1, self.counts > 0))
+        sums = self.ngram_sums(width)
+        return Sequences(mixed(sums.values), sums.counts)
+
+    def ngram_sums(self, width: int) -> "Sequences":
+        """The n-grams before they are ``mixed``. That step is one to one, so these can be counted in their place."""
+        first, *factors = odd_factors(width)
+        sums, is_start = self.values * first, np.ones(len(self.values), bool)
+        for place, factor in enumerate(factors, 1):
+            terms = self.values[place:] * factor
+            terms[self.starts[(self.counts > 0) & (self.counts <= place) & (self.starts < len(terms))]] = 0
+            is_start[self.offsets[1:][self.counts > place] - place] = False
+            sums[: len(terms)] += terms
+        return Sequences(sums[is_start], np.maximum(self.counts - width + 1, self.counts > 0))
 
     def distinct(self) -> "Sequences":
         """Each row as an ascending set."""
@@ -108,7 +111,7 @@ class Sequences:
 @cache
 def _code_table(is_kept: Callable[[str], bool], size: int) -> np.ndarray:
     """Each of the first ``size`` code points plus one, or 0 if it isn't kept. A process builds a table only once."""
-    return np.fromiter((code + 1 if is_kept(chr(code)) else 0 for code in range(size)), np.uint64, size)
+    return np.fromiter((code + 1 if is_kept(chr(code)) else 0 for code in range(size)), np.uint32, size)
 
 
 def _code_points(texts: list[str], is_kept: Callable[[str], bool]) -> Sequences:
@@ -125,7 +128,7 @@ def letters(texts: pa.Array) -> Sequences:
     """
     codes = _code_points([text.lower() for text in texts.to_pylist()], str.isalpha)
     keep = codes.values > 0
-    keep[1:] |= codes.values[:-1] > 0
+    keep[1:] = keep[1:] | keep[:-1]
     keep[codes.starts] = True
     kept = codes.where(keep)
     return Sequences(mixed(kept.values), kept.counts)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staywatch.llm.batches import slices, with_results
 from staywatch.llm.columns import whole_text
-from staywatch.llm.hashing import letters, tallied
+from staywatch.llm.hashing import letters, mixed, tallied
 from staywatch.session import small_frame
 from staywatch.sources.tables import Table
 from staywatch.sources.workspace import materialized
@@ -130,8 +130,8 @@ def _count_ngrams(numbered: DataFrame, widths: Sequence[int]) -> DataFrame:
                 for span in (texts[part] for part in slices(texts, 2**20)):
                     spelled = [letters(span[part]) for part in slices(span, _SLICE_BYTES)]
                     for width in widths:
-                        hashes = np.concatenate([part.ngrams(width).values for part in spelled])
-                        grams, counts = tallied(hashes.view(np.int64))
+                        sums, counts = tallied(np.concatenate([part.ngram_sums(width).values for part in spelled]))
+                        grams = mixed(sums).view(np.int64)
                         yield pa.record_batch({"language": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
     counted = numbered.mapInArrow(count_slices, "language bigint, gram bigint, n bigint")

@@ -1,11 +1,12 @@
 import re
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staywatch.llm.batches import slices
-from staywatch.llm.hashing import Words, letters
+from staywatch.llm.hashing import Sequences, Words, letters, mixed, odd_factors
 
 TEXTS = st.lists(st.text("aAbéÉ. \n\xa0\x00", max_size=25), min_size=1, max_size=6)
 
@@ -36,6 +37,18 @@ def test_prefixes_and_letters_ignore_case_and_punctuation(texts):
     assert_one_to_one(list(letters(pa.array(texts))), [" ".join(["", *own, ""]) for own in words])
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1), max_size=7), max_size=5), st.integers(1, 6))
+def test_an_ngram_is_the_mixed_sum_of_its_weighted_values_even_in_short_and_empty_rows(rows, width):
+    factors = odd_factors(width).tolist()
+    windows = [row[n : n + width] for row in rows for n in range(max(len(row) - width + 1, bool(row)))]
+    sums = [sum(value * factor for value, factor in zip(window, factors)) % 2**64 for window in windows]
+    values = np.array([value for row in rows for value in row], np.uint64)
+    sequences = Sequences(values, np.array([len(row) for row in rows], np.int64))
+    assert sequences.ngram_sums(width).values.tolist() == sums
+    assert sequences.ngrams(width).values.tolist() == mixed(np.array(sums, np.uint64)).tolist()
+
+
 def test_letters_of_every_plane_are_kept_whatever_else_the_slice_holds():
     texts = ["a\U0001d49c\U0001ffffb", "\U00020000", "a\U0010ffffb"]
     alone = [letters(pa.array([text]))[0] for text in texts]
